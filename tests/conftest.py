@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
+from tests.site import Site
 from tests.support import write_tables
 from tillhouse.session import start_session
 
@@ -40,6 +41,11 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -52,4 +58,5 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(seed=0), []))
+    tables = {table: [] for table in awkward_tables(seed=0)}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)

@@ -5,10 +5,11 @@ import inspect
 import logging
 import sys
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+import tillhouse
 from tillhouse.plans import analysis, audits, backlog, cleaning, publishing
 from tillhouse.plans.ingestion import InboxLoader, run_inbox
 from tillhouse.plans.workspace import open_warehouse
@@ -29,3 +30,108 @@ JOBS = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "tables"]
 }
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command. Returns 1 if a file or a report failed and 0 otherwise."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    failures = options.command(spark or start_session(options.master), options)
+    for name, reason in failures.items():
+        print(f"failed: {name}: {reason.splitlines()[0]}", file=sys.stderr)
+    return 1 if failures else 0
+
+
+def _start(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
+    """start a warehouse from exported Parquet tables, without copying them"""
+    open_warehouse(spark, options.tables, options.warehouse, *STORED_TABLES)
+    return {}
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
+    """load and archive the pending files in order of name, then write the reports"""
+    folders = options.inbox, options.warehouse, options.history, options.output
+    result = run_inbox(spark, *folders, options.now, options.multiline_sales)
+    print(f"archived {result.archived} files")
+    return result.failed_files | result.failed_reports
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
+    """load and archive files in the order in which they land"""
+    inbox = Inbox(spark, options.inbox, options.history)
+    loader = InboxLoader(inbox, Warehouse(spark, options.warehouse), options.multiline_sales)
+    watcher = InboxWatcher(loader, clock=lambda: options.now or datetime.now())
+    if not options.every:
+        return watcher.drain()
+    watcher.start(options.every).awaitTermination()
+    return watcher.failed_files
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
+    """write the reports from the warehouse as it stands"""
+    tables = Warehouse(spark, options.warehouse).snapshot()
+    output = Folder(spark, options.output)
+    return publishing.publish_reports(tables, output, options.now or datetime.now())
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
+    """run one of the table jobs, and show or save its result"""
+    job = JOBS[options.name]
+    given = {
+        name: value
+        for name in list(inspect.signature(job).parameters)[2:]
+        if (value := getattr(options, name)) is not None
+    }
+    result = job(spark, options.tables, **given)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=False)
+    return {}
+
+
+_CLOCK = {"type": datetime.fromisoformat, "metavar": "TIME"}
+_DAY = {"type": date.fromisoformat, "metavar": "DAY"}
+_OPTIONS = {
+    "inbox": {"help": "folder of pending CSV files"},
+    "history": {"help": "folder for consumed files"},
+    "warehouse": {"help": "folder of the warehouse"},
+    "output": {"help": "folder for the reports"},
+    "tables": {"help": "a folder of <table>.parquet exports, or a warehouse"},
+    "save": {"help": "new folder for the result as Parquet"},
+    "now": {"help": "the run clock, such as 2025-11-29T00:00", **_CLOCK},
+    "every": {"help": "keep watching at an interval such as '5 minutes'"},
+    "multiline_sales": {"help": "allow quoted line breaks in sales files", "action": "store_true"},
+    "first_day": {"help": "first day of the deliveries to withdraw", **_DAY},
+    "last_day": {"help": "last day of the deliveries to withdraw", **_DAY},
+    "start": {"help": "first day to forecast", **_DAY},
+    "cut_off": {"help": "last batch date to learn from", **_DAY},
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description=tillhouse.__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True)
+
+    def add(group, name: str, purpose: str, required: Sequence[str], optional: Sequence[str] = ()):
+        command = group.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        for option in (*required, *optional):
+            flag = "--" + option.replace("_", "-")
+            command.add_argument(flag, required=option in required, **_OPTIONS[option])
+        return command
+
+    loading = ("inbox", "history", "warehouse")
+    for name, command, required, optional in (
+        ("start", _start, ("tables", "warehouse"), ()),
+        ("run", _run, (*loading, "output"), ("now", "multiline_sales")),
+        ("watch", _watch, loading, ("every", "now", "multiline_sales")),
+        ("report", _report, ("warehouse", "output"), ("now",)),
+    ):
+        add(commands, name, command.__doc__, required, optional).set_defaults(command=command)
+
+    jobs = add(commands, "job", _job.__doc__, ()).add_subparsers(required=True, metavar="NAME")
+    for name, job in JOBS.items():
+        optional = [*list(inspect.signature(job).parameters)[2:], "save"]
+        add(jobs, name, job.__doc__, ("tables",), optional).set_defaults(command=_job, name=name)
+    return parser

@@ -22,6 +22,16 @@ def without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
 
 
+def without_line_ends(text: Column) -> Column:
+    """`without_line_end` for every line of a whole file."""
+    stripped = F.regexp_replace(text, r"\r(?<!\r\r)\r*+(?=\n|\z)", "")
+    return F.when(text.contains("\r"), stripped).otherwise(text)
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
     return F.ltrim(line, F.lit(" \t")) == ""
@@ -39,6 +49,13 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
 
 
+def split_records(text: Column, multiline: bool) -> Column:
+    """The records of a whole file. Blank lines are none, and an unclosed quote spans no lines."""
+    field = rf'(?:"{_QUOTED_BODY}"[^,\n]*+|"[^\n]*+|[^,\n]*+)'
+    record = f"{field}(?:,{field})*+" if multiline else r"[^\n]++"
+    return F.regexp_extract_all(text, F.lit(rf"(?dm)^(?![ \t]*+$){record}"), 0)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record as they are written, with their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CLOSED_FIELD}),"))

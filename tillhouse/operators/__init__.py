@@ -1 +1,9 @@
 """Transformations from DataFrames to DataFrames; they do not know where tables are stored."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+# An operator that needs an intermediate table takes a function like `Scratch.keep`, which stores
+# rows durably and returns them with a known size and without their lineage.
+type Keep = Callable[[DataFrame], DataFrame]

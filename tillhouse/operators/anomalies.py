@@ -41,9 +41,11 @@ def charge_bursts(facts: DataFrame, gap_seconds: int = 120) -> DataFrame:
     )
     by_time = Window.partitionBy(*charge).orderBy("slot")
     pause = F.timestamp_diff("MICROSECOND", F.lag("last_time").over(by_time), F.col("first_time"))
+    is_alone = F.lag("slot").over(by_time).isNull() & F.lead("slot").over(by_time).isNull()
     excess = F.col("amount") * (F.col("charge_count") - 1)
     return (
-        slots.withColumn("follows_pause", pause > gap)
+        slots.withColumns({"follows_pause": pause > gap, "is_alone": is_alone})
+        .where("charge_count > 1 OR NOT is_alone")
         .withColumn("burst", F.count_if("follows_pause").over(by_time))
         .groupBy("store_token", "receipt_token", "amount", "burst")
         .agg(

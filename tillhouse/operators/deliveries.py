@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import clock
 from tillhouse.functions.file_names import SALES, batch_date
+from tillhouse.operators import Keep
 from tillhouse.operators.merge import earliest, latest
 from tillhouse.operators.validation import SALES_RULES, is_accepted, validate
 from tillhouse.tables import BATCH_LOG, FACT_SALES, SALE_KEY
@@ -72,7 +73,7 @@ def delivery_counts(raw_sales: DataFrame, log: DataFrame) -> DataFrame:
     return counts.join(logged, "file_name", "left").withColumn("redelivered", again).drop("logged")
 
 
-def redelivery_diffs(raw_sales: DataFrame) -> DataFrame:
+def redelivery_diffs(raw_sales: DataFrame, keep: Keep) -> DataFrame:
     """Count the sales that each delivery adds, drops, changes and repeats against the one before.
 
     Only the rows of names that came more than once are validated and shuffled.
@@ -88,10 +89,10 @@ def redelivery_diffs(raw_sales: DataFrame) -> DataFrame:
         )
         .where(F.col("older").isNotNull())
     )
-    members = pairs.withColumn("delivered_at", F.explode(F.array("older", "newer")))
+    members = keep(pairs.withColumn("delivered_at", F.explode(F.array("older", "newer"))))
     rows = validate(raw_sales.join(members, DELIVERY), SALES_RULES)
 
-    def last_in(side: str):
+    def last_in(side: str) -> Column:
         counted = is_accepted() & (F.col("delivered_at") == F.col(side))
         return latest(FACT_SALES.replaced, F.when(counted, F.col("arrival_no")))
 

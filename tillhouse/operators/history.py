@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import Keep
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.merge import collapse, earliest, latest
-from tillhouse.operators.sequences import versions, with_blocks
+from tillhouse.operators.sequences import versions
 from tillhouse.operators.validation import SALES_RULES, STORE_RULES, accepted, validate
 from tillhouse.tables import FACT_SALES, SALE_KEY
 
@@ -34,12 +35,15 @@ def preview_changes(facts: DataFrame, raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def corrections(facts: DataFrame, raw_sales: DataFrame) -> DataFrame:
+def corrections(facts: DataFrame, raw_sales: DataFrame, keep: Keep) -> DataFrame:
     """Every delivered row that overwrites the amount or time that its sale had until then."""
-    tracked = FACT_SALES.replaced
-    rows = accepted(validate(with_blocks(raw_sales, "arrival_no"), SALES_RULES))
-    arrivals = rows.select(*SALE_KEY, *tracked, "arrival_no", "block", "file_name")
-    changes = versions(facts.select(*SALE_KEY, *tracked), arrivals, SALE_KEY, tracked)
+    columns = (*SALE_KEY, *FACT_SALES.replaced)
+
+    def arrivals(raw: DataFrame) -> DataFrame:
+        return accepted(validate(raw, SALES_RULES)).select(*columns, "arrival_no", "file_name")
+
+    stored = facts.select(*columns)
+    changes = versions(stored, raw_sales, arrivals, SALE_KEY, FACT_SALES.replaced, keep)
     return changes.where("version_no > 1").select(
         "arrival_no",
         "file_name",
@@ -50,15 +54,15 @@ def corrections(facts: DataFrame, raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def name_versions(stores: DataFrame, raw_stores: DataFrame) -> DataFrame:
+def name_versions(stores: DataFrame, raw_stores: DataFrame, keep: Keep) -> DataFrame:
     """Each name that a store has had, with the period in which it was the current one."""
-    rows = accepted(validate(with_blocks(raw_stores, "arrival_no"), STORE_RULES))
-    names = versions(
-        stores.select("store_token", "store_name", F.col("updated_at").alias("since")),
-        rows.selectExpr("store_token", "store_name", "delivered_at AS since", "arrival_no", "block"),
-        key=["store_token"],
-        tracked=["store_name"],
-    )
+
+    def arrivals(raw: DataFrame) -> DataFrame:
+        rows = accepted(validate(raw, STORE_RULES))
+        return rows.selectExpr("store_token", "store_name", "delivered_at AS since", "arrival_no")
+
+    stored = stores.selectExpr("store_token", "store_name", "updated_at AS since")
+    names = versions(stored, raw_stores, arrivals, ["store_token"], ["store_name"], keep)
     # A version opens its own period and closes the one before. Grouping the two halves, unlike
     # looking ahead in a window, spreads the versions of a much-renamed store over all tasks.
     halves = names.withColumn("opens", F.explode(F.array(F.lit(True), F.lit(False))))

@@ -1,24 +1,21 @@
 """Finding shops that are registered under several tokens, as connected components."""
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import Keep
 from tillhouse.operators.joins import join_summary
 
 # Faulty tills send this id for unrelated sales.
 NIL_ID = "00000000-0000-0000-0000-000000000000"
 
-type Keep = Callable[[DataFrame], DataFrame]
-
 
 def token_families(facts: DataFrame, keep: Keep) -> DataFrame:
     """Every store token with the smallest token and the size of its family.
 
     Tokens that hold the same transaction id are linked, and a family is closed under links.
-    ``keep`` must store a DataFrame durably and return it without its lineage.
     """
     members = keep(components(_links(facts, keep), keep))
     families = members.groupBy("label").agg(

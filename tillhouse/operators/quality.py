@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import header_names, is_blank, without_line_end
+from tillhouse.functions import csv_fields
 from tillhouse.functions.file_names import SALES, STORES, batch_date, file_kind, named_date
 from tillhouse.functions.values import is_missing
 from tillhouse.operators.validation import Rule, apply_rules
@@ -33,11 +33,11 @@ def rule_violations(rows: DataFrame, rules: Sequence[Rule], per: str) -> DataFra
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """The distinct headers of store and sales files, with the columns each lacks or adds."""
-    header = without_line_end(F.regexp_replace("header_line", "^\ufeff", ""))
+    header = csv_fields.without_line_end(csv_fields.without_byte_order_mark(F.col("header_line")))
     headed = (
         files.select("file_name", file_kind(F.col("file_name")).alias("kind"), header.alias("line"))
-        .where(F.col("kind").isin(STORES, SALES) & ~is_blank(F.col("line")))
-        .withColumn("names", header_names(F.col("line")))
+        .where(F.col("kind").isin(STORES, SALES) & ~csv_fields.is_blank(F.col("line")))
+        .withColumn("names", csv_fields.header_names(F.col("line")))
     )
     names = F.col("names")
     required = F.when(F.col("kind") == STORES, F.lit(list(STORE_FIELDS))).otherwise(

@@ -1,11 +1,11 @@
 """Segments of stores with similar trading hours and ticket size, by k-means."""
 
-from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import Keep
 from tillhouse.operators.aggregates import dated, sale_day
 
 FEATURES = ("morning_share", "evening_share", "weekend_share", "log_amount")
@@ -37,15 +37,12 @@ def store_features(facts: DataFrame, min_sales: int = 20) -> DataFrame:
     )
 
 
-def segment(
-    features: DataFrame, keep: Callable[[DataFrame], DataFrame], segments: int = 5
-) -> DataFrame:
+def segment(features: DataFrame, keep: Keep, segments: int = 5) -> DataFrame:
     """Add a ``segment`` from 0 to `store_features`; low numbers tend to have small tickets.
 
     Lloyd's algorithm starts from equal-count bands of ticket size, where MLlib's would start at
     random. So reruns agree, and since every pass lowers the cost, the result is never worse
-    than those bands. A pass is one aggregation that returns a row per segment. ``keep`` must
-    store a DataFrame durably and return it without its lineage.
+    than those bands. A pass is one aggregation that returns a row per segment.
     """
     by_ticket = features.orderBy("log_amount", "store_token")
     points = keep(

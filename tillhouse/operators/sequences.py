@@ -1,65 +1,97 @@
 """Following a key's values in order of arrival, without giving a busy key to one task."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators import Keep
 
-def with_blocks(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``block``, which cuts the rows into equally long stretches of a numeric order.
-
-    There are as many blocks as shuffle partitions. Finding the cuts takes one pass over the
-    ``order`` column; where they fall affects only the balance of the work, never a result.
-    """
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile(order, [step / count for step in range(count)], 0.25 / count)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    blocks = Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
-    return blocks.withColumn("block", F.col("block").cast("int"))
+_SAMPLED_PER_TASK = 100
 
 
 def versions(
-    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], tracked: Sequence[str]
+    stored: DataFrame,
+    raw: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    tracked: Sequence[str],
+    keep: Keep,
 ) -> DataFrame:
     """The entries at which a key's ``tracked`` columns take new values.
 
-    A key's entries are its row in ``stored``, if any, and then its ``arrivals`` by
-    ``arrival_no``; these must come through `with_blocks`. The first entry and every one that
-    differs from the entry before start a version. Adds ``version_no``, from 1, and
-    ``previous``, a struct of the tracked columns before the entry.
+    A key's entries are its row in ``stored``, if any, and then its rows of ``prepare(raw)`` by
+    ``arrival_no``. The first entry and every one that differs from the entry before start a
+    version. Adds ``version_no``, from 1, and ``previous``, a struct of the tracked columns
+    before the entry.
+
+    Ordinary keys take one window. A key with more than half a task's share of the rows is cut
+    into blocks, which are worked through side by side and then chained together.
+    """
+    arrivals = prepare(raw)
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy_keys, cuts = _plan_blocks(raw, prepare, key, tasks)
+    if not busy_keys:
+        return _changes(stored.unionByName(arrivals, allowMissingColumns=True), key, tracked)
+
+    entries = stored.unionByName(keep(arrivals), allowMissingColumns=True)
+    is_busy = F.xxhash64(*key).isin(busy_keys)
+    blocks = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="block")
+    place = F.coalesce(F.col("arrival_no").cast("double"), F.lit(-math.inf))
+    busy = blocks.transform(entries.where(is_busy).withColumn("place", place))
+    in_blocks = _changes(busy.repartition(tasks, *key, "block"), [*key, "block"], tracked)
+    chained = _chain_blocks(in_blocks, key, tracked)
+    ordinary = _changes(entries.where(~is_busy), key, tracked)
+    return ordinary.unionByName(chained.select(*ordinary.columns))
+
+
+def _plan_blocks(
+    raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: Sequence[str], tasks: int
+) -> tuple[list[int], list[float]]:
+    """The hashes of the busy keys, and arrival numbers that cut their rows into equal blocks.
 
-    Each block of a key is worked through on its own. One summary row per block then carries
-    the last value and the number of versions over to the blocks after it.
+    As in Spark's range partitioning, a sample of bounded size decides how the work is shared
+    out. It has no bearing on the result.
     """
-    entries = stored.withColumn("block", F.lit(-1)).unionByName(arrivals, allowMissingColumns=True)
-    value, before = F.col("value"), F.col("before")
-    in_block = Window.partitionBy(*key, "block").orderBy("arrival_no")
-    steps = (
-        entries.withColumn("value", F.struct(*tracked))
-        .withColumn("before", F.lag("value").over(in_block))
-        .where(~value.eqNullSafe(before))
-        .withColumn("step", F.row_number().over(in_block).cast("bigint"))
+    fraction = min(1.0, _SAMPLED_PER_TASK * tasks / max(raw.count(), 1))
+    sample = prepare(raw.sample(fraction, seed=0)).select(F.xxhash64(*key), "arrival_no").collect()
+    counts = Counter(key_hash for key_hash, _ in sample)
+    busy = {key_hash for key_hash, count in counts.items() if 2 * tasks * count > len(sample)}
+    numbers = sorted(float(number) for key_hash, number in sample if key_hash in busy)
+    return sorted(busy), sorted(set(numbers[:: len(numbers) // (4 * tasks) + 1]))
+
+
+def _changes(entries: DataFrame, group: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """`versions` within each group; a stored row has no arrival number and so sorts first."""
+    by_arrival = Window.partitionBy(*group).orderBy("arrival_no")
+    value = F.struct(*tracked)
+    return (
+        entries.withColumn("previous", F.lag(value).over(by_arrival))
+        .where(~value.eqNullSafe(F.col("previous")))
+        .withColumn("version_no", F.row_number().over(by_arrival).cast("bigint"))
     )
 
+
+def _chain_blocks(changes: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Carry the last value and the number of versions from each block of a key to the next."""
+    value = F.struct(*tracked)
     across = Window.partitionBy(*key).orderBy("block")
-    summaries = steps.groupBy(*key, "block").agg(
-        F.min_by("value", "step").alias("opening"),
-        F.max_by("value", "step").alias("closing"),
-        F.count("*").alias("steps"),
+    summaries = changes.groupBy(*key, "block").agg(
+        F.min_by(value, "version_no").alias("opening"),
+        F.max_by(value, "version_no").alias("closing"),
+        F.count("*").alias("versions"),
     )
     continues = F.col("opening").eqNullSafe(F.col("carried")).cast("bigint")
-    offset = F.sum(F.col("steps") - continues).over(across) - F.col("steps")
+    offset = F.sum(F.col("versions") - continues).over(across) - F.col("versions")
     carries = summaries.withColumn("carried", F.lag("closing").over(across)).select(
         *key, "block", "carried", offset.alias("offset")
     )
-
     return (
-        steps.join(carries, [*key, "block"])
-        .withColumn("previous", F.coalesce(before, F.col("carried")))
+        changes.join(carries, [*key, "block"])
+        .withColumn("previous", F.coalesce("previous", "carried"))
         .where(~value.eqNullSafe(F.col("previous")))
-        .select(*entries.columns, (F.col("offset") + F.col("step")).alias("version_no"), "previous")
-        .drop("block")
+        .withColumn("version_no", F.col("offset") + F.col("version_no"))
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import computed_once
 from tillhouse.functions.values import is_missing, normalize_uuid
 from tillhouse.operators.aggregates import dated, dated_and_priced, sale_day, with_stores
-from tillhouse.operators.validation import where_computed
 
 # 2^14 HyperLogLog registers take 16 KB at most and have a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -69,10 +69,10 @@ def heavy_stores(raw_sales: DataFrame, share: float = 0.005) -> DataFrame:
     listed, and none that has less than 0.8 times the share.
     """
     listed = round(25 / share)
-    tokens = raw_sales.select(normalize_uuid(F.col("store_token")).alias("token"))
+    tokens = raw_sales.select(computed_once(normalize_uuid(F.col("store_token")).alias("token")))
     frequent = F.call_function("approx_top_k", F.col("token"), F.lit(listed), F.lit(4 * listed))
     sketches = (
-        where_computed(tokens, F.col("token").isNotNull())
+        tokens.where(F.col("token").isNotNull())
         .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_no"))
         .agg(F.count("*").alias("rows"), frequent.alias("frequent"))
     )

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import values
+from tillhouse.functions.evaluation import computed_once
 from tillhouse.functions.file_names import batch_date
 
 
@@ -19,6 +21,14 @@ class Rule:
     clean: Callable[[Column], Column]
     is_broken: Callable[[Column, Column], Column]
 
+    @cached_property
+    def cleaned(self) -> Column:
+        return self.clean(F.col(self.column))
+
+    @cached_property
+    def broken(self) -> Column:
+        return self.is_broken(F.col(self.column), F.col(f"clean_{self.column}"))
+
 
 def required(column: str, parse: Callable[[Column], Column]) -> Rule:
     """A value that must be present and must parse."""
@@ -52,12 +62,8 @@ STORE_RULES = (
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``clean_<column>`` and ``broken_<column>`` for every rule."""
-    cleaned = {f"clean_{rule.column}": rule.clean(F.col(rule.column)) for rule in rules}
-    broken = {
-        f"broken_{rule.column}": rule.is_broken(F.col(rule.column), F.col(f"clean_{rule.column}"))
-        for rule in rules
-    }
-    return rows.withColumns(cleaned).withColumns(broken)
+    cleaned = rows.withColumns({f"clean_{rule.column}": rule.cleaned for rule in rules})
+    return cleaned.withColumns({f"broken_{rule.column}": rule.broken for rule in rules})
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -68,8 +74,10 @@ def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     ruled = [rule.column for rule in rules]
     reason = F.coalesce(*(F.when(F.col(f"broken_{name}"), name) for name in ruled))
     judged = apply_rules(rows, rules).withColumn("reject_reason", reason)
-    cleaned = {name: F.when(is_accepted(), F.col(f"clean_{name}")).alias(name) for name in ruled}
-    return judged.select(*(cleaned.get(name, name) for name in rows.columns), "reject_reason")
+    usable = is_accepted()
+    cleaned = [F.when(usable, F.col(f"clean_{name}")).alias(name) for name in ruled]
+    others = [name for name in rows.columns if name not in ruled]
+    return judged.select(*others, computed_once(*cleaned, "reject_reason"))
 
 
 def validate_sales(rows: DataFrame, today: date) -> DataFrame:
@@ -90,14 +98,4 @@ def is_accepted() -> Column:
 
 def accepted(validated: DataFrame) -> DataFrame:
     """The validated rows that can be loaded."""
-    return where_computed(validated, is_accepted()).drop("reject_reason")
-
-
-def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, without computing them twice.
-
-    Spark pushes a plain filter below the projection and repeats the parsing inside it, which
-    makes validation nearly three times slower. Exploding to zero or one rows is not pushed down.
-    """
-    marker = F.explode(F.when(condition, F.array(F.lit(True))))
-    return rows.withColumn("_passes", marker).drop("_passes")
+    return validated.where(is_accepted()).drop("reject_reason")

@@ -9,8 +9,8 @@ from tillhouse.operators.aggregates import store_days
 from tillhouse.operators.reports import DAILY_FIGURES, daily_top_stores
 from tillhouse.plans.summaries import DAILY_SALES
 from tillhouse.plans.workspace import open_warehouse
+from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.folders import Location
-from tillhouse.sources.frames import read_table, read_tables
 from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.tables import DIM_STORES, FACT_SALES, Table
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import anomalies, lateness, linking, reconciliation
 from tillhouse.plans.workspace import EXPORT_CLOCK
+from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.folders import Location
-from tillhouse.sources.frames import read_table, read_tables
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES, RAW_STORES
 

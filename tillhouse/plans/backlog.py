@@ -16,16 +16,16 @@ from tillhouse.plans import loading
 from tillhouse.plans.summaries import DAILY_SALES, keep_summaries
 from tillhouse.plans.workspace import EXPORT_CLOCK, open_warehouse
 from tillhouse.session import run_together
+from tillhouse.sources.datasets import read_sales_backlog, read_table, read_tables
 from tillhouse.sources.folders import Location
-from tillhouse.sources.frames import read_table, read_tables
 from tillhouse.sources.scratch import Scratch, materialize
-from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES, RAW_SALES, RAW_STORES, SALES_FIELDS
+from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES, RAW_STORES, SALES_FIELDS
 
 _BY_ARRIVAL = ["arrival_no"]
 
 
 def _accepted_sales(spark: SparkSession, tables: Location, now: date) -> DataFrame:
-    return accepted(validate_sales(read_table(spark, tables, RAW_SALES), now))
+    return accepted(validate_sales(read_sales_backlog(spark, tables), now))
 
 
 def _accepted_stores(spark: SparkSession, tables: Location) -> DataFrame:
@@ -73,7 +73,7 @@ def append_batch_log(
     now: datetime = EXPORT_CLOCK,
 ) -> DataFrame:
     """Extend the load log by the first delivery of every file name that it does not have."""
-    counts = deliveries.row_counts(validate_sales(read_table(spark, tables, RAW_SALES), now))
+    counts = deliveries.row_counts(validate_sales(read_sales_backlog(spark, tables), now))
     target = open_warehouse(spark, tables, warehouse, BATCH_LOG)
     with loading.load(target) as change:
         loading.log_files(change, counts, ["delivered_at"], now)
@@ -93,9 +93,9 @@ def load_whole_files_or_none(
     """
     target = open_warehouse(spark, tables, warehouse, FACT_SALES, BATCH_LOG)
     is_loaded = F.col("first_bad_row").isNull()
-    with Scratch(spark) as scratch, loading.load(target) as change:
-        checked = scratch.keep(validate_sales(read_table(spark, tables, RAW_SALES), now))
-        verdicts = scratch.keep(deliveries.strict_verdicts(checked))
+    with loading.load(target) as change:
+        checked = change.scratch.keep(validate_sales(read_sales_backlog(spark, tables), now))
+        verdicts = change.scratch.keep(deliveries.strict_verdicts(checked))
         applied = checked.where(is_accepted()).join(verdicts.where(~is_loaded), DELIVERY, "anti")
 
         growth = deliveries.new_fact_counts(change.read(FACT_SALES), applied)
@@ -136,23 +136,25 @@ def back_out_deliveries(
         withdrawn = history.delivered_between(first_day, last_day)
         fixes = materialize(history.repairs(read_table(spark, tables, FACT_SALES), rows, withdrawn))
     with loading.load(target) as change:
-        change.rewrite(FACT_SALES, fixes, history.apply_repairs)
+        change.merge(FACT_SALES, fixes, history.apply_repairs)
     return fixes
 
 
 def preview_sales_changes(spark: SparkSession, tables: Location) -> DataFrame:
     """A dry run of `upsert_sales`: inserts, updates and unchanged sales, before and after."""
-    return history.preview_changes(*read_tables(spark, tables, FACT_SALES, RAW_SALES))
+    facts = read_table(spark, tables, FACT_SALES)
+    return history.preview_changes(facts, read_sales_backlog(spark, tables))
 
 
 def sale_correction_history(spark: SparkSession, tables: Location) -> DataFrame:
     """The audit trail of every amount or time that loading the backlog overwrites."""
-    return history.corrections(*read_tables(spark, tables, FACT_SALES, RAW_SALES))
+    facts = read_table(spark, tables, FACT_SALES)
+    return history.corrections(facts, read_sales_backlog(spark, tables), materialize)
 
 
 def store_name_history(spark: SparkSession, tables: Location) -> DataFrame:
     """The names that the dimension overwrites, as versions with periods of validity."""
-    return history.name_versions(*read_tables(spark, tables, DIM_STORES, RAW_STORES))
+    return history.name_versions(*read_tables(spark, tables, DIM_STORES, RAW_STORES), materialize)
 
 
 def ignored_group_changes(spark: SparkSession, tables: Location) -> DataFrame:

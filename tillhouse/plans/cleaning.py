@@ -13,8 +13,8 @@ from tillhouse.operators import deliveries, quality, sketches, validation
 from tillhouse.operators.aggregates import sale_day
 from tillhouse.plans.workspace import EXPORT_CLOCK, open_warehouse
 from tillhouse.session import run_together
+from tillhouse.sources.datasets import read_sales_backlog, read_table
 from tillhouse.sources.folders import Location
-from tillhouse.sources.frames import read_table
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
@@ -71,7 +71,7 @@ def validate_sales_rows(
     now: date = EXPORT_CLOCK,
 ) -> DataFrame:
     """Store the loadable sales rows and quarantine the others; return each row's verdict."""
-    raw = _with_original(read_table(spark, tables, RAW_SALES), SALES_FIELDS)
+    raw = _with_original(read_sales_backlog(spark, tables), SALES_FIELDS)
     checked = _sort_out(
         validation.validate_sales(raw, now),
         open_warehouse(spark, tables, warehouse),
@@ -121,7 +121,7 @@ def count_rule_violations(
     spark: SparkSession, tables: Location, now: date = EXPORT_CLOCK
 ) -> DataFrame:
     """Per batch date and column: rows that break its rule, and rows that break no other."""
-    raw = read_table(spark, tables, RAW_SALES)
+    raw = read_sales_backlog(spark, tables)
     dated = raw.withColumn("batch_date", batch_date(F.col("file_name"), now))
     return quality.rule_violations(dated, validation.SALES_RULES, per="batch_date")
 
@@ -129,13 +129,13 @@ def count_rule_violations(
 def count_delivery_rows(spark: SparkSession, tables: Location) -> DataFrame:
     """Row counts of every delivery, including the repeated ones that the load log never shows."""
     return deliveries.delivery_counts(
-        read_table(spark, tables, RAW_SALES), read_table(spark, tables, BATCH_LOG)
+        read_sales_backlog(spark, tables), read_table(spark, tables, BATCH_LOG)
     )
 
 
 def diff_redelivered_files(spark: SparkSession, tables: Location) -> DataFrame:
     """What changed each time that a sales file came again under the same name."""
-    return deliveries.redelivery_diffs(read_table(spark, tables, RAW_SALES))
+    return deliveries.redelivery_diffs(read_table(spark, tables, RAW_SALES), materialize)
 
 
 def audit_header_layouts(spark: SparkSession, tables: Location) -> DataFrame:

@@ -47,4 +47,4 @@ def log_files(change: Change, counts: DataFrame, order: Sequence[str], now: date
 
 
 def _merge(change: Change, table: Table, rows: DataFrame, order: Sequence[str]) -> None:
-    change.rewrite(table, rows, partial(upsert, table=table, order=order))
+    change.merge(table, rows, partial(upsert, table=table, order=order))

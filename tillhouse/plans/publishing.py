@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES
-from tillhouse.plans.workspace import EXPORT_CLOCK, open_warehouse, output_folder
+from tillhouse.plans.workspace import EXPORT_CLOCK, output_folder
 from tillhouse.session import run_together
+from tillhouse.sources.datasets import Dataset
 from tillhouse.sources.folders import Folder, Location
 from tillhouse.sources.report_files import read_report, read_report_records, write_report
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Snapshot
-from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES, STORED_TABLES, Table
+from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES
 
 log = logging.getLogger(__name__)
 
+type Tables = Snapshot | Dataset
+
 
 @dataclass(frozen=True)
 class Report:
@@ -28,8 +31,7 @@ class Report:
 
     name: str
     schema: str
-    reads: tuple[Table, ...]
-    build: Callable[[Snapshot, date], DataFrame]
+    build: Callable[[Tables, date], DataFrame]
     date_column: str
     then_by: tuple[str, ...] = ()
 
@@ -45,19 +47,19 @@ class ReportsFailed(Exception):
         self.failures = failures
 
 
-def current_batches(tables: Snapshot, today: date) -> DataFrame:
+def current_batches(tables: Tables, today: date) -> DataFrame:
     """The load quality report."""
     return reports.batches_report(tables.read(BATCH_LOG), today)
 
 
-def current_daily_sales(tables: Snapshot, today: date) -> DataFrame:
+def current_daily_sales(tables: Tables, today: date) -> DataFrame:
     """The daily sales report, from the stored figures if the warehouse keeps them."""
     if tables.has(DAILY_SALES):
         return reports.daily_sales_report(tables.read(DAILY_SALES), today)
     return reports.daily_sales_report(reports.all_daily_figures(tables.read(FACT_SALES)), today)
 
 
-def current_top_stores(tables: Snapshot, today: date) -> DataFrame:
+def current_top_stores(tables: Tables, today: date) -> DataFrame:
     """The top stores report, from the stored ranking if the warehouse keeps it."""
     if tables.has(TOP_STORES):
         return reports.stamp(tables.read(TOP_STORES), today)
@@ -68,7 +70,6 @@ BATCHES_REPORT = Report(
     "output_1_batches",
     "snapshot_date date, batch_date date, total_processed bigint, valid_rows bigint,"
     " ignored_rows bigint",
-    reads=(BATCH_LOG,),
     build=current_batches,
     date_column="batch_date",
 )
@@ -76,7 +77,6 @@ DAILY_SALES_REPORT = Report(
     "output_2_daily_sales",
     "snapshot_date date, transaction_date date, active_stores bigint, total_sales decimal(22,2),"
     " avg_sales decimal(16,6), mtd_sales_accumulated decimal(32,2)",
-    reads=(FACT_SALES,),
     build=current_daily_sales,
     date_column="transaction_date",
 )
@@ -84,7 +84,6 @@ TOP_STORES_REPORT = Report(
     "output_3_top_stores",
     "snapshot_date date, t_date date, rnk bigint, total decimal(22,2), store_token string,"
     " store_name string",
-    reads=(FACT_SALES, DIM_STORES),
     build=current_top_stores,
     date_column="t_date",
     then_by=("rnk", "store_token"),
@@ -93,7 +92,7 @@ REPORTS = (BATCHES_REPORT, DAILY_SALES_REPORT, TOP_STORES_REPORT)
 
 
 def publish_reports(
-    tables: Snapshot, output: Folder, today: date, chosen: Sequence[Report] = REPORTS
+    tables: Tables, output: Folder, today: date, chosen: Sequence[Report] = REPORTS
 ) -> dict[str, str]:
     """Write the reports side by side, and return those that failed, with the reason.
 
@@ -127,8 +126,7 @@ def published_rows(output: Folder) -> DataFrame:
 def _publish_one(
     spark: SparkSession, tables: Location, report: Report, output: Location | None, today: date
 ) -> DataFrame:
-    snapshot = open_warehouse(spark, tables, None, *report.reads).snapshot()
-    rows = materialize(report.build(snapshot, today))
+    rows = materialize(report.build(Dataset(spark, tables), today))
     write_report(rows, report.order(), output_folder(spark, output), report.name)
     return rows
 
@@ -162,7 +160,6 @@ def export_reports(
     Raises `ReportsFailed` once all have been tried, if any could not be written.
     """
     folder = output_folder(spark, output)
-    snapshot = open_warehouse(spark, tables, None, *STORED_TABLES).snapshot()
-    if failures := publish_reports(snapshot, folder, now):
+    if failures := publish_reports(Dataset(spark, tables), folder, now):
         raise ReportsFailed(failures)
     return read_report_records(folder, [report.name for report in REPORTS])

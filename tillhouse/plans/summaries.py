@@ -71,12 +71,6 @@ def refresh_summaries(change: Change) -> None:
         _refresh_top_stores(change)
 
 
-def _signed(change: Change, table: Table) -> DataFrame:
-    """The rows that the change wrote, with ``sign`` 1, and those that they supersede, with -1."""
-    added = change.added(table).withColumn("sign", F.lit(1))
-    return added.unionByName(change.removed(table).withColumn("sign", F.lit(-1)))
-
-
 def _net(rows: DataFrame, key: tuple[str, ...], count: str, total: str) -> DataFrame:
     """Add figures and their movements up. A row whose ``count`` falls to zero disappears."""
     priced = F.sum("priced_count")
@@ -91,7 +85,7 @@ def _net(rows: DataFrame, key: tuple[str, ...], count: str, total: str) -> DataF
 def _refresh_store_days(change: Change) -> None:
     sign, amount = F.col("sign"), F.col("amount")
     movements = (
-        _signed(change, FACT_SALES)
+        change.effect(FACT_SALES)
         .groupBy("store_token", aggregates.sale_day().alias("t_date"))
         .agg(
             F.sum(sign).alias("sale_count"),
@@ -100,7 +94,7 @@ def _refresh_store_days(change: Change) -> None:
         )
         .where("sale_count != 0 OR priced_count != 0 OR total != 0")
     )
-    change.rewrite(
+    change.merge(
         STORE_DAYS,
         movements,
         lambda stored, moved: _net(stored.unionByName(moved), STORE_DAYS.key, "sale_count", "total"),
@@ -108,7 +102,7 @@ def _refresh_store_days(change: Change) -> None:
 
 
 def _refresh_daily_sales(change: Change) -> None:
-    movements = _signed(change, STORE_DAYS).selectExpr(
+    movements = change.effect(STORE_DAYS).selectExpr(
         "t_date AS transaction_date",
         "sign AS active_stores",
         "sign * priced_count AS priced_count",
@@ -134,9 +128,10 @@ def _on_moved_day(change: Change) -> Column:
 
     The days, a calendar's worth at most, are spelled out so that Parquet can skip all others.
     """
-    moved = _signed(change, STORE_DAYS).select("t_date")
+    moved = change.effect(STORE_DAYS).select("t_date")
     if change.alters(DIM_STORES):
-        new = change.added(DIM_STORES).join(change.removed(DIM_STORES), "store_token", "left_anti")
+        balance = change.effect(DIM_STORES).groupBy("store_token").agg(F.sum("sign").alias("net"))
+        new = balance.where("net != 0")
         their_days = change.read(STORE_DAYS).join(new, "store_token", "left_semi")
         moved = moved.unionByName(their_days.select("t_date"))
     days = [day for (day,) in moved.distinct().select(F.col("t_date").cast("string")).collect()]

@@ -1,6 +1,6 @@
-"""Defaults for the jobs that run on a folder of exported tables.
+"""Defaults for the jobs that run on a `Dataset`.
 
-Such a job takes the folder as ``tables`` and never changes it. What it stores goes to the
+Such a job takes its folder as ``tables`` and never changes it. What it stores goes to the
 ``warehouse`` or ``output`` folder that it is given, or else to a new one in the shared folder.
 """
 
@@ -8,8 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from tillhouse.plans.loading import load
+from tillhouse.sources.datasets import Dataset
 from tillhouse.sources.folders import Folder, Location
-from tillhouse.sources.frames import table_path
 from tillhouse.sources.scratch import fresh_path
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
@@ -21,12 +22,17 @@ EXPORT_CLOCK = datetime(2025, 11, 29)
 def open_warehouse(
     spark: SparkSession, tables: Location, root: Location | None, *needed: Table
 ) -> Warehouse:
-    """A warehouse in which the ``needed`` tables start from the export unless it has its own."""
+    """A warehouse in which the ``needed`` tables start from the dataset unless it has its own."""
+    dataset = Dataset(spark, tables)
     warehouse = Warehouse(spark, root or fresh_path(spark, "warehouse"))
-    with warehouse.change() as change:
+    with load(warehouse) as change:
         for table in needed:
-            if not change.files_of(table):
-                change.adopt(table, table_path(tables, table))
+            if change.files_of(table):
+                continue
+            if (files := dataset.whole_files(table)) is None:
+                change.replace(table, dataset.read(table))
+            else:
+                change.adopt(table, files)
     return warehouse
 
 

@@ -1,0 +1,175 @@
+"""Numbering the records of CSV files that are too large for one task.
+
+The files are read as text, split by split. A first pass sums up each split in one row, these
+rows tell each split how many records lie before it, and a second pass numbers the records. That
+works even if quoted fields span lines, where Spark's ``multiLine`` reader would give a whole file
+to one task.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tillhouse.functions.csv_fields import ends_in_quotes, is_blank, without_line_end
+from tillhouse.sources.folders import FileInfo, literal_path
+
+# A row per split holds a path and a few numbers, so this many take some tens of megabytes.
+BROADCAST_SPLITS = 100_000
+
+_SPLIT = ["source", "split"]
+
+type Describe = Callable[[DataFrame], DataFrame]
+
+
+class SplitFiles:
+    """Large files, whose records get the columns ``source``, ``row_no`` and ``record_text``."""
+
+    def __init__(self, spark: SparkSession, files: Sequence[FileInfo], keep_returns: bool):
+        self._split_bound = _pin_splits(spark, files)
+        text = F.col("value") if keep_returns else without_line_end(F.col("value"))
+        scan = spark.read.text([literal_path(file.path) for file in files], lineSep="\n")
+        self._lines = scan.select(
+            F.col("_metadata.file_path").alias("source"),
+            F.col("_metadata.file_block_start").alias("split"),
+            text.alias("text"),
+        )
+
+    def by_line(self, describe: Describe, header_mark: str) -> DataFrame:
+        """One record per line, without shuffling the lines.
+
+        Only lines with ``header_mark`` are set aside as possible headers. That keeps the first
+        pass a small hash aggregation, whereas picking the first of all lines would sort them.
+        """
+        lines = _in_sequence(self._lines.where(~is_blank(F.col("text"))))
+        marked = F.when(F.col("text").contains(header_mark), F.col("text")).alias("marked")
+        groups = lines.groupBy(*_SPLIT, marked).agg(
+            F.count("*").alias("records"), F.min("sequence").alias("first")
+        )
+        in_file = Window.partitionBy("source").orderBy("split", "first")
+        placed = groups.select(
+            *_SPLIT,
+            (_sum_before("records", in_file) - F.col("first")).alias("shift"),
+            F.first("marked").over(in_file).alias("header"),
+            (F.lag("split", default=-1).over(in_file) != F.col("split")).alias("starts_split"),
+        )
+        splits = describe(placed.where("starts_split").drop("starts_split"))
+        return (
+            lines.join(self._lookup(splits), _SPLIT)
+            .withColumn("row_no", F.col("sequence") + F.col("shift"))
+            .withColumnRenamed("text", "record_text")
+            .drop("split", "sequence", "shift")
+        )
+
+    def spanning(self, describe: Describe) -> DataFrame:
+        """Records whose quoted fields may span lines, and so may span splits.
+
+        A split cannot know whether it begins inside quotes, so it is summed up both ways, and
+        the splits before it decide which way applies.
+        """
+        in_split = Window.partitionBy(*_SPLIT).orderBy("sequence")
+        in_file = Window.partitionBy("source").orderBy("split")
+        outside, inside, actual = F.lit(False), F.lit(True), F.col("begins_inside")
+
+        def starts_record(begins_inside: Column) -> Column:
+            return ~_open_before(begins_inside) & ~F.col("blank")
+
+        lines = _trace_quotes(self._quote_steps(), in_split)
+        summaries = lines.groupBy(*_SPLIT).agg(
+            F.max_by(_open_after(outside), "sequence").alias("opens"),
+            F.max_by(_open_after(inside), "sequence").alias("stays_open"),
+            F.count_if(starts_record(outside)).alias("records_if_outside"),
+            F.count_if(starts_record(inside)).alias("records_if_inside"),
+        )
+        records = F.when(actual, F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
+        splits = (
+            _trace_quotes(summaries, in_file)
+            .withColumn("begins_inside", _open_before(outside))
+            .select(*_SPLIT, actual, _sum_before(records, in_file).alias("records_before"))
+        )
+
+        started = F.count_if(starts_record(actual)).over(_through(in_split, Window.currentRow))
+        numbered = (
+            lines.join(self._lookup(splits), _SPLIT)
+            .withColumn("row_no", F.col("records_before") + started - 1)
+            .where(_open_before(actual) | ~F.col("blank"))
+        )
+        parts = F.sort_array(F.collect_list(F.struct("split", "sequence", "text")))
+        joined = numbered.groupBy("source", "row_no").agg(
+            F.array_join(parts["text"], "\n").alias("record_text")
+        )
+        headers = joined.where("row_no = 0").select("source", F.col("record_text").alias("header"))
+        return joined.join(self._lookup(describe(headers)), "source")
+
+    def _lookup(self, per_split: DataFrame) -> DataFrame:
+        """Broadcast a table that has a row per split or per file, if there are few enough."""
+        return F.broadcast(per_split) if self._split_bound <= BROADCAST_SPLITS else per_split
+
+    def _quote_steps(self) -> DataFrame:
+        """Lines, with whether each ends inside quotes if it begins outside and inside them.
+
+        A quote that nothing in the rest of the file closes does not count as opening, so it
+        spoils its own line only.
+        """
+        text, position = F.col("text"), F.struct("split", "sequence")
+        lines = _in_sequence(self._lines).withColumn("stays_open", ends_in_quotes(text, True))
+        last_closing = (
+            lines.where(~F.col("stays_open"))
+            .groupBy(*_SPLIT)
+            .agg(F.max("sequence").alias("sequence"))
+            .groupBy("source")
+            .agg(F.max(position).alias("last_closing"))
+        )
+        closed_later = F.coalesce(position < F.col("last_closing"), F.lit(False))
+        return lines.join(self._lookup(last_closing), "source", "left").withColumns(
+            {"opens": closed_later & ends_in_quotes(text, False), "blank": is_blank(text)}
+        )
+
+
+def _pin_splits(spark: SparkSession, files: Sequence[FileInfo]) -> int:
+    """Make every pass cut the files alike, and return an upper bound on the number of splits.
+
+    Unless ``minPartitionNum`` is set, Spark sizes splits by the cores that are alive when a scan
+    starts, so losing an executor between two passes would shift them.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    full_splits = sum(file.size_bytes for file in files) // split_bytes
+    return len(files) + max(full_splits, int(spark.conf.get(setting)))
+
+
+def _in_sequence(lines: DataFrame) -> DataFrame:
+    """Add ``sequence``, which rises by one from line to line within a split."""
+    return lines.withColumn("sequence", F.monotonically_increasing_id())
+
+
+def _through(order: WindowSpec, last_row: int) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, last_row)
+
+
+def _sum_before(count: Column | str, order: WindowSpec) -> Column:
+    return F.coalesce(F.sum(count).over(_through(order, -1)), F.lit(0))
+
+
+def _trace_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Prepare a run of lines, or of splits, for `_open_before`.
+
+    A step either leaves the quote state alone, flips it, or settles it whatever it was. The
+    state before a step is thus the last settled one, flipped once for every flip since.
+    """
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    flips = F.count_if(opens & ~stays_open).over(_through(order, -1))
+    unflipped = F.when(opens == stays_open, opens != F.col("flipped"))
+    return steps.withColumn("flipped", flips % 2 == 1).withColumn(
+        "settled", F.last(unflipped, ignorenulls=True).over(_through(order, -1))
+    )
+
+
+def _open_before(run_begins_inside: Column) -> Column:
+    return F.coalesce(F.col("settled"), run_begins_inside) != F.col("flipped")
+
+
+def _open_after(run_begins_inside: Column) -> Column:
+    return F.when(_open_before(run_begins_inside), F.col("stays_open")).otherwise(F.col("opens"))

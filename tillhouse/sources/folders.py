@@ -49,6 +49,13 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def can_open(self, name: str) -> bool:
+        try:
+            self._fs.open(self._at(name)).close()
+        except FILE_ERRORS:
+            return False
+        return True
+
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
@@ -89,6 +96,7 @@ class Folder:
         """Rename a file of the same file system to a name that must be free."""
         if self.exists(name):
             raise FileExistsError(self.child(name))
+        self.create(name.rpartition("/")[0])
         if not self._fs.rename(self._new_path(source), self._at(name)):
             raise OSError(f"cannot move {source} to {self.child(name)}")
 

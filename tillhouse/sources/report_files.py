@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.csv_records import CsvFiles
+from tillhouse.sources.csv_records import read_records
 from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.scratch import Scratch
 
@@ -43,7 +43,7 @@ def read_report_records(output: Folder, names: Sequence[str]) -> DataFrame:
     """The written reports as they stand: ``report``, ``record_no`` from 0 and ``record_text``."""
     file_names = {f"{name}.csv" for name in names}
     files = [file for file in output.files() if file.file_name in file_names]
-    records = CsvFiles(output.spark, files, keep_returns=True).spanning_records()
+    records = read_records(output.spark, files, multiline=True, keep_returns=True)
     return records.select(
         F.regexp_extract("source", r"([^/]+)\.csv$", 1).alias("report"),
         F.col("row_no").alias("record_no"),

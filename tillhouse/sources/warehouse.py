@@ -7,22 +7,26 @@ neither changed nor removed. There is one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.file_names import plain_path
+from tillhouse.session import run_together
 from tillhouse.sources.folders import FileInfo, Folder, Location
 from tillhouse.sources.frames import read_parquet
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import STORED_TABLES, Table
 
+# Merges fold all files below this size into their output, so frequent loads do not pile them up.
 SMALL_FILE_BYTES = 16 << 20
 SMALL_FILES_TOLERATED = 16
+# Spark's hash table of this many 64-bit key hashes takes about a quarter of a gigabyte.
+BROADCAST_KEYS = 4_000_000
 
 type FileSizes = dict[str, int]
 
@@ -56,101 +60,131 @@ class Snapshot:
 class Change(Snapshot):
     """The next snapshot in the making. It reads its own writes; nobody else sees them yet.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. ``scratch`` lasts until the commit.
     """
 
-    def __init__(self, base: Snapshot, root: Folder, small_file_bytes: int):
+    def __init__(self, base: Snapshot, root: Folder, scratch: Scratch):
         super().__init__(base.spark, base.version + 1, dict(base.files), dict(base.progress))
-        self.base = base
+        self.scratch = scratch
         self._root = root
-        self._small_file_bytes = small_file_bytes
+        self._effects: dict[str, list[tuple[DataFrame, FileSizes]]] = {}
 
-    def adopt(self, table: Table, source: Location) -> None:
-        """Start an empty table from an existing Parquet file or flat folder, without copying."""
+    def adopt(self, table: Table, files: FileSizes) -> None:
+        """Start an empty table from existing Parquet files, which are neither copied nor changed."""
         if self.files_of(table):
             raise ValueError(f"{table.name} holds data already")
-        found = _data_files(Folder(self.spark, source).files(recursive=True))
-        if any("/" in file.file_name for file in found):
-            raise ValueError(f"{source} is partitioned; read it with Spark and use replace()")
-        self.files[table.name] = {file.path: file.size_bytes for file in found}
+        self.files[table.name] = dict(files)
+        self._note_effect(table, self._read(table, []), files)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._swap(table, self.files_of(table), rows)
+        self._swap(table, self.files_of(table), self.read(table), rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, taking the table's small files along once there are too many of them."""
         small = self._small_files(table)
         folded = small if len(small) > SMALL_FILES_TOLERATED else []
-        stored = read_parquet(self.spark, table, folded)
-        self._swap(table, folded, stored.unionByName(rows.select(*table.columns)).hint("rebalance"))
+        stored = self._read(table, folded)
+        joined = stored.unionByName(rows.select(*table.columns))
+        self._swap(table, folded, stored, joined.hint("rebalance"))
 
-    def rewrite(
-        self, table: Table, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    def merge(
+        self,
+        table: Table,
+        incoming: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        """Merge ``incoming`` into the files that hold one of its keys; keep all other files.
+        """Merge ``incoming`` by key, rewriting only small files and those that hold its keys.
+
+        ``combine`` gets stored rows, among them all with an incoming key, and the incoming rows.
+        It returns what takes the place of both, and must leave rows of other keys as they are.
 
-        ``merge`` gets every row of these files and the incoming rows, and returns the rows that
-        take the files' place. Small files are included unchecked, which also keeps frequent
-        loads from piling them up.
+        If the incoming keys are few enough to broadcast, the other rows of a large file are
+        copied straight to a new one, so that only the merged rows are shuffled.
         """
-        chosen = self._small_files(table)
-        with ExitStack() as cleanup:
-            if large := self.files_of(table).keys() - set(chosen):
-                incoming = cleanup.enter_context(Scratch(self.spark)).keep(incoming)
-                chosen += self._files_holding(table, large, incoming)
-            self._swap(table, chosen, merge(read_parquet(self.spark, table, chosen), incoming))
+        small = self._small_files(table)
+        large = [path for path, size in self.files_of(table).items() if size >= SMALL_FILE_BYTES]
+        are_few = False
+        if len(large) > 1:
+            incoming = self.scratch.keep(incoming)
+            keys = incoming.select(_key_hash(table).alias("key_hash")).distinct()
+            if are_few := incoming.count() <= BROADCAST_KEYS:
+                keys = F.broadcast(keys)
+            large = self._files_holding(table, large, keys)
+
+        def merge_into(of_large: DataFrame) -> None:
+            stored = of_large.unionByName(self._read(table, small))
+            self._swap(table, small + large, stored, combine(stored, incoming))
+
+        rows = self._read(table, large)
+        if not (large and are_few):
+            merge_into(rows)
+            return
+        same_key = _key_hash(table) == F.col("key_hash")
+        copies, _ = run_together(
+            self.spark,
+            lambda: self._write(table, rows.join(keys, same_key, "left_anti")),
+            lambda: merge_into(self.scratch.keep(rows.join(keys, same_key, "left_semi"))),
+        )
+        self.files[table.name] |= copies
 
     def alters(self, table: Table) -> bool:
-        return self.files_of(table) != self.base.files_of(table)
+        return table.name in self._effects
 
-    def added(self, table: Table) -> DataFrame:
-        """The rows of the files that this change brings; less `removed`, its net effect."""
-        paths = self.files_of(table).keys() - self.base.files_of(table).keys()
-        return read_parquet(self.spark, table, paths)
+    def effect(self, table: Table) -> DataFrame:
+        """What the change did to a table: new rows with ``sign`` 1 and superseded ones with -1.
 
-    def removed(self, table: Table) -> DataFrame:
-        """The rows of the files that this change supersedes."""
-        paths = self.base.files_of(table).keys() - self.files_of(table).keys()
+        A row that was merely rewritten may appear with both signs.
+        """
+        effects = self._effects.get(table.name, [])
+        added = [path for _, files in effects for path in files]
+        rows = self._read(table, added).withColumn("sign", F.lit(1))
+        for superseded, _ in effects:
+            rows = rows.unionByName(superseded.select(*table.columns, F.lit(-1).alias("sign")))
+        return rows
+
+    def _read(self, table: Table, paths: Iterable[str]) -> DataFrame:
         return read_parquet(self.spark, table, paths)
 
     def _small_files(self, table: Table) -> list[str]:
-        sizes = self.files_of(table)
-        return [path for path, size in sizes.items() if size < self._small_file_bytes]
-
-    def _files_holding(self, table: Table, paths: Collection[str], keys: DataFrame) -> list[str]:
-        """Find files by key, shuffling two numbers per row; a hash clash only adds a file."""
-        key_hash = F.xxhash64(*table.key).alias("key_hash")
-        path_hash = F.crc32(plain_path(F.col("_metadata.file_path"))).alias("path_hash")
-        stored = read_parquet(self.spark, table, paths).select(key_hash, path_hash)
-        hits = stored.join(keys.select(key_hash).distinct(), "key_hash", "left_semi")
-        found = {row.path_hash for row in hits.select("path_hash").distinct().collect()}
+        return [path for path, size in self.files_of(table).items() if size < SMALL_FILE_BYTES]
+
+    def _files_holding(self, table: Table, paths: list[str], keys: DataFrame) -> list[str]:
+        """Find files by key, moving two numbers per row at most; a hash clash only adds a file."""
+        stored = self._read(table, paths).select(
+            _key_hash(table).alias("key_hash"),
+            F.crc32(plain_path(F.col("_metadata.file_path"))).alias("path_hash"),
+        )
+        hits = stored.join(keys, "key_hash", "left_semi").select("path_hash").distinct()
+        found = {row.path_hash for row in hits.collect()}
         return [path for path in paths if crc32(path.encode()) in found]
 
-    def _swap(self, table: Table, superseded: Collection[str], rows: DataFrame) -> None:
-        typed = rows.select(*(F.col(name).cast(type_) for name, type_ in table.columns.items()))
+    def _swap(self, table: Table, paths: Iterable[str], old: DataFrame, new: DataFrame) -> None:
+        """Put the ``new`` rows in place of the files from which the ``old`` ones came."""
         if table.clustered_by:
-            typed = typed.hint("rebalance", *table.clustered_by)
-        name = f"data/{table.name}/{self.version:010d}-{uuid4().hex[:12]}"
-        typed.write.parquet(self._root.child(name))
+            new = new.hint("rebalance", *table.clustered_by)
+        written, dropped = self._write(table, new), set(paths)
+        kept = {path: size for path, size in self.files_of(table).items() if path not in dropped}
+        self.files[table.name] = kept | written
+        self._note_effect(table, old, written)
 
-        files = dict(self.files_of(table))
-        for path in superseded:
-            del files[path]
-        written = {file.path: file.size_bytes for file in _data_files(self._root.files(name))}
-        self.files[table.name] = files | written
+    def _note_effect(self, table: Table, superseded: DataFrame, added: FileSizes) -> None:
+        self._effects.setdefault(table.name, []).append((superseded, added))
+
+    def _write(self, table: Table, rows: DataFrame) -> FileSizes:
+        name = f"data/{table.name}/{self.version:010d}-{uuid4().hex[:12]}"
+        typed = [f"CAST({column} AS {type_}) AS {column}" for column, type_ in table.columns.items()]
+        rows.selectExpr(*typed).write.parquet(self._root.child(name))
+        return {file.path: file.size_bytes for file in data_files(self._root.files(name))}
 
 
 class Warehouse:
     """The tables under ``root``. A new root starts with the three stored tables, empty."""
 
-    def __init__(
-        self, spark: SparkSession, root: Location, small_file_bytes: int = SMALL_FILE_BYTES
-    ):
+    def __init__(self, spark: SparkSession, root: Location):
         self.spark = spark
         self.root = Folder(spark, root)
         self._commits = Folder(spark, self.root.child("commits"))
-        self._small_file_bytes = small_file_bytes
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest snapshot, or the one that an earlier commit made."""
@@ -166,14 +200,14 @@ class Warehouse:
     def change(self) -> Iterator[Change]:
         """Commit all writes of the block at once, unless it raises or has written nothing."""
         base = self.snapshot()
-        change = Change(base, self.root, self._small_file_bytes)
-        yield change
+        with Scratch(self.spark) as scratch:
+            change = Change(base, self.root, scratch)
+            yield change
         if (change.files, change.progress) == (base.files, base.progress):
             return
         state = {"version": change.version, "files": change.files, "progress": change.progress}
         draft = f"_commit-{uuid4().hex}"
         self.root.write_text(draft, json.dumps(state, indent=1))
-        self._commits.create()
         self._commits.move_in(self.root.child(draft), _commit_name(change.version))
 
     def unused_files(self) -> list[str]:
@@ -181,15 +215,19 @@ class Warehouse:
         if not self.root.exists("data"):
             return []
         used = {path for files in self.snapshot().files.values() for path in files}
-        found = _data_files(self.root.files("data", recursive=True))
+        found = data_files(self.root.files("data", recursive=True))
         return [file.path for file in found if file.path not in used]
 
 
+def _key_hash(table: Table) -> Column:
+    return F.xxhash64(*table.key)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _data_files(files: list[FileInfo]) -> list[FileInfo]:
+def data_files(files: list[FileInfo]) -> list[FileInfo]:
     """Leave out the markers and checksums that Spark writes beside the data."""
     return [
         file

@@ -84,12 +84,12 @@ def _merge_stores(change: Change, raw: DataFrame, now: datetime) -> None:
 
 def _merge(change: Change, table: Table, rows: DataFrame) -> None:
     tracked = with_arrivals(table)
-    change.rewrite(tracked, rows, partial(upsert_unordered, table=tracked))
+    change.merge(tracked, rows, partial(upsert_unordered, table=tracked))
 
 
 def _count_sales(change: Change, raw: DataFrame, now: datetime) -> None:
     entries = log_entries(row_counts(validate_sales(raw, now)), now)
-    change.rewrite(OPEN_BATCH_LOG, entries, accumulate_log)
+    change.merge(OPEN_BATCH_LOG, entries, accumulate_log)
 
 
 _STEPS = (
