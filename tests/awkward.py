@@ -16,8 +16,10 @@ from tillhouse.tables import (
     STORE_FIELDS,
 )
 
+AMOUNTS = ["1", "1", "1", "2", "2.01", "0", "-1", "1500", "9999999999.99"]
 GROUPS = [None, "", "007", "7", "1E3", "north ", "g" * 51]
-NAMES = [None, "", "NA", " Kiosk ", "kiosk", 'The "Best", Ltd', "Two\nlines", "a\r\nb", "N\\S", "茶屋"]
+NAMES = [None, "", "NA", " Kiosk ", "kiosk", "茶屋"]
+NAMES += ['The "Best", Ltd', "Two\nlines", "a\r\nb", "N\\S"]
 ROLES = [None, "", "Clerk", "clerk", "Clerk ", "Lead, nights"]
 FILE_NAMES = [
     "sales_20251001.csv",
@@ -53,7 +55,7 @@ def awkward_tables(seed):
         return datetime(2024, 12, 21, 2) + timedelta(days=day) + step
 
     def amount():
-        return Decimal(pick.choice(["1", "1", "1", "2", "2.01", "0", "-1", "1500", "9999999999.99"]))
+        return Decimal(pick.choice(AMOUNTS))
 
     def maybe(value):
         return None if pick.random() < 0.06 else value
@@ -100,11 +102,11 @@ def awkward_tables(seed):
             if pick.random() < 0.05:
                 row[pick.choice(["receipt_token", "transaction_time", "user_role"])] = "é" * 51
         raw_sales.append(row)
-    only_rejected = {"arrival_no": 5, "file_name": "sales.csv", "delivered_at": datetime(2025, 11, 1)}
+    blank_row = {"arrival_no": 5, "file_name": "sales.csv", "delivered_at": datetime(2025, 11, 1)}
 
     return {
         FACT_SALES: list(facts.values()),
-        RAW_SALES: [*raw_sales, only_rejected],
+        RAW_SALES: [*raw_sales, blank_row],
         DIM_STORES: [
             {
                 "store_token": key(0xA0 + number),

@@ -33,11 +33,12 @@ def test_segments_are_settled_and_beat_bands_of_ticket_size(spark, data_dir, sca
     labels, everyone = np.array([row["segment"] for row in rows]), np.arange(len(rows))
     bands = np.repeat(range(5), [len(band) for band in np.array_split(everyone, 5)])
 
-    distances = squared_distances(points, labels)
+    distances, band_distances = squared_distances(points, labels), squared_distances(points, bands)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.99
-    assert distances[everyone, labels].sum() < squared_distances(points, bands)[everyone, bands].sum()
+    assert distances[everyone, labels].sum() < band_distances[everyone, bands].sum()
 
-    expected = {row.pop("store_token"): row for row in query(data_dir / scale, statement("store_features"))}
+    features = query(data_dir / scale, statement("store_features"))
+    expected = {row.pop("store_token"): row for row in features}
     assert len(rows) == len(expected)
     for row in rows:
         found = {name: row[name] for name in segments.FEATURES}
@@ -53,7 +54,8 @@ def test_segments_do_not_depend_on_the_partitioning(spark, configure, data_dir):
 @pytest.mark.parametrize("stores", [0, 2, 12])
 def test_no_few_or_identical_stores_can_be_segmented(spark, stores):
     facts = [fact(store, sale) for store in range(stores) for sale in range(20)]
-    too_few = [fact(99, sale) for sale in range(19)] + [fact(99, 20, None), fact(99, 21, amount="0")]
+    too_few = [fact(99, sale) for sale in range(19)]
+    too_few += [fact(99, 20, None), fact(99, 21, amount="0")]
     features = segments.store_features(frame(spark, FACT_SALES, facts + too_few))
     labels = values(segments.segment(features, materialize), "segment")
     assert labels == [(0,)] * stores

@@ -67,7 +67,8 @@ def test_heavy_stores(spark, tables):
     )
     exact = {row["store_token"]: row["n"] for row in counted}
     total = sum(exact.values())
-    found = {row["store_token"]: row for row in records(cleaning.approx_heavy_stores(spark, tables))}
+    estimates = records(cleaning.approx_heavy_stores(spark, tables))
+    found = {row["store_token"]: row for row in estimates}
     assert {token for token, count in exact.items() if count >= 0.005 * total} <= found.keys()
     for token, row in found.items():
         assert exact[token] >= 0.004 * total and row["total_rows"] == total

@@ -78,7 +78,7 @@ def test_inbox_files_apply_by_time_of_landing_then_name(site, files_per_commit):
     assert site.pending() == list(failures) == ["sales_cut.csv"]
 
 
-def test_a_restarted_watcher_takes_old_files_and_repeated_names_but_nothing_twice(site, monkeypatch):
+def test_a_restarted_watcher_takes_old_files_and_repeated_names_once(site, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 import tillhouse
 from tillhouse.plans import analysis, audits, backlog, cleaning, publishing
+from tillhouse.plans.file_load import LoadOptions
 from tillhouse.plans.ingestion import InboxLoader, run_inbox
 from tillhouse.plans.workspace import open_warehouse
 from tillhouse.session import start_session
@@ -36,12 +37,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run a command. Returns 1 if a file or a report failed and 0 otherwise."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     failures = options.command(spark or start_session(options.master), options)
     for name, reason in failures.items():
         print(f"failed: {name}: {reason.splitlines()[0]}", file=sys.stderr)
     return 1 if failures else 0
 
 
+def _load_options(options: argparse.Namespace) -> LoadOptions:
+    return LoadOptions(multiline_sales=options.multiline_sales, strict=options.strict)
+
+
 def _start(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
     """start a warehouse from exported Parquet tables, without copying them"""
     open_warehouse(spark, options.tables, options.warehouse, *STORED_TABLES)
@@ -51,7 +57,7 @@ def _start(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str
 def _run(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
     """load and archive the pending files in order of name, then write the reports"""
     folders = options.inbox, options.warehouse, options.history, options.output
-    result = run_inbox(spark, *folders, options.now, options.multiline_sales)
+    result = run_inbox(spark, *folders, options.now, _load_options(options))
     print(f"archived {result.archived} files")
     return result.failed_files | result.failed_reports
 
@@ -59,7 +65,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
     """load and archive files in the order in which they land"""
     inbox = Inbox(spark, options.inbox, options.history)
-    loader = InboxLoader(inbox, Warehouse(spark, options.warehouse), options.multiline_sales)
+    loader = InboxLoader(inbox, Warehouse(spark, options.warehouse), _load_options(options))
     watcher = InboxWatcher(loader, clock=lambda: options.now or datetime.now())
     if not options.every:
         return watcher.drain()
@@ -102,6 +108,7 @@ _OPTIONS = {
     "now": {"help": "the run clock, such as 2025-11-29T00:00", **_CLOCK},
     "every": {"help": "keep watching at an interval such as '5 minutes'"},
     "multiline_sales": {"help": "allow quoted line breaks in sales files", "action": "store_true"},
+    "strict": {"help": "hold back whole files that look damaged", "action": "store_true"},
     "first_day": {"help": "first day of the deliveries to withdraw", **_DAY},
     "last_day": {"help": "last day of the deliveries to withdraw", **_DAY},
     "start": {"help": "first day to forecast", **_DAY},
@@ -124,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     loading = ("inbox", "history", "warehouse")
     for name, command, required, optional in (
         ("start", _start, ("tables", "warehouse"), ()),
-        ("run", _run, (*loading, "output"), ("now", "multiline_sales")),
-        ("watch", _watch, loading, ("every", "now", "multiline_sales")),
+        ("run", _run, (*loading, "output"), ("now", "multiline_sales", "strict")),
+        ("watch", _watch, loading, ("every", "now", "multiline_sales", "strict")),
         ("report", _report, ("warehouse", "output"), ("now",)),
     ):
         add(commands, name, command.__doc__, required, optional).set_defaults(command=command)

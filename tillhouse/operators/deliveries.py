@@ -9,7 +9,7 @@ from tillhouse.functions import clock
 from tillhouse.functions.file_names import SALES, batch_date
 from tillhouse.operators import Keep
 from tillhouse.operators.merge import earliest, latest
-from tillhouse.operators.validation import SALES_RULES, is_accepted, validate
+from tillhouse.operators.validation import SALES_RULES, is_accepted, suggests_damage, validate
 from tillhouse.tables import BATCH_LOG, FACT_SALES, SALE_KEY
 
 DELIVERY = ["file_name", "delivered_at"]
@@ -114,11 +114,8 @@ def redelivery_diffs(raw_sales: DataFrame, keep: Keep) -> DataFrame:
 
 
 def strict_verdicts(validated: DataFrame) -> DataFrame:
-    """`row_counts` with ``first_bad_row``: the first row that holds the whole delivery back.
-
-    A bad amount only costs its own row; any other fault suggests a damaged file.
-    """
-    damaging = F.when(F.col("reject_reason") != "amount", F.col("arrival_no"))
+    """`row_counts` with ``first_bad_row``: the first row that holds the whole delivery back."""
+    damaging = F.when(suggests_damage(), F.col("arrival_no"))
     return validated.groupBy(*DELIVERY).agg(
         F.count("*").alias("total_rows"),
         F.count_if(is_accepted()).alias("valid_rows"),

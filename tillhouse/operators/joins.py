@@ -1,11 +1,17 @@
-"""Joins for keys that may be null, or that may hold a large share of all rows."""
+"""Combining tables, on keys that may be null or may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name; a column is null where a table lacks it."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which null keys match each other, as they do in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -41,7 +41,7 @@ def _links(facts: DataFrame, keep: Keep) -> DataFrame:
     repeated = keep(sales.groupBy("id_hash").count().where("count > 1").select("id_hash"))
     shared = keep(sales.join(repeated, "id_hash", "left_semi").drop("id_hash"))
     anchors = shared.groupBy("transaction_id").agg(F.min("store_token").alias("left"))
-    return join_summary(shared, anchors, "transaction_id").selectExpr("left", "store_token AS right")
+    return join_summary(shared, anchors, "transaction_id").withColumnRenamed("store_token", "right")
 
 
 def components(edges: DataFrame, keep: Keep) -> DataFrame:

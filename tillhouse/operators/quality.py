@@ -66,8 +66,8 @@ def batch_dating(raw_sales: DataFrame, today: date) -> DataFrame:
     the delivery; ``from_name`` is then false.
     """
     name = F.col("file_name")
-    deliveries = raw_sales.groupBy("file_name", "delivered_at").agg(F.count("*").alias("total_rows"))
-    return deliveries.withColumn("batch_date", batch_date(name, today)).select(
+    counts = raw_sales.groupBy("file_name", "delivered_at").agg(F.count("*").alias("total_rows"))
+    return counts.withColumn("batch_date", batch_date(name, today)).select(
         "file_name",
         "delivered_at",
         "batch_date",

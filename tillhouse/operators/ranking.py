@@ -38,10 +38,10 @@ def all_ranks(rows: DataFrame, per: Sequence[str]) -> DataFrame:
     in_band = Window.partitionBy(*per, "band").orderBy(F.desc_nulls_first("total"))
     downwards = Window.partitionBy(*per).orderBy(F.desc_nulls_first("band"))
 
-    sizes = banded.groupBy(*per, "band").count()
-    above = sizes.select(*per, "band", (F.sum("count").over(downwards) - F.col("count")).alias("up"))
+    above = F.sum("count").over(downwards) - F.col("count")
+    bands = banded.groupBy(*per, "band").count().withColumn("above", above)
     placed = banded.withColumn("place", F.row_number().over(in_band))
-    ladder = join_null_safe(placed, above, [*per, "band"]).select(
-        *per, "total", (F.col("up") + F.col("place")).alias("rnk")
+    ladder = join_null_safe(placed, bands, [*per, "band"]).select(
+        *per, "total", (F.col("above") + F.col("place")).alias("rnk")
     )
     return join_null_safe(rows, ladder, [*per, "total"])

@@ -1,5 +1,6 @@
 """Checks that the stored tables and the reports agree with each other."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,8 @@ from tillhouse.functions import clock, money
 from tillhouse.operators.aggregates import dated, sale_day, store_days
 from tillhouse.operators.ranking import latest_dates, top_ranks
 from tillhouse.operators.reports import REPORT_DATES, TOP_RANKS
-from tillhouse.operators.validation import accepted, validate_stores
+from tillhouse.operators.validation import Rule, accepted, apply_rules, validate_stores
+from tillhouse.tables import Table
 
 
 def _count(name: str) -> Column:
@@ -99,6 +101,39 @@ def log_against_facts(log: DataFrame, facts: DataFrame) -> DataFrame:
     return both.withColumn("status", status)
 
 
+def constraint_violations(rows: DataFrame, table: Table, rules: Sequence[Rule]) -> DataFrame:
+    """Count the stored rows that a load could not have written; Parquet enforces nothing.
+
+    A ruled column is violated where its rule would reject or respell the value. The key is
+    violated by every row beyond the first that has it.
+    """
+    texts = [rule for rule in rules if table.columns[rule.column] == "string"]
+    faults = {
+        rule.column: F.col(f"broken_{rule.column}")
+        | ~F.col(rule.column).eqNullSafe(F.col(f"clean_{rule.column}"))
+        for rule in texts
+    } | {rule.column: F.col(rule.column).isNull() for rule in rules if rule not in texts}
+    per_key = (
+        apply_rules(rows, texts)
+        .groupBy(*table.key)
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.count_if(fault).alias(f"bad_{name}") for name, fault in faults.items()),
+        )
+        .withColumn("bad_unique_key", F.col("rows") - 1)
+    )
+    checks = [
+        F.struct(
+            F.lit(name).alias("checked"),
+            _count("rows").alias("total_rows"),
+            _count(f"bad_{name}").alias("violating_rows"),
+        )
+        for name in ("unique_key", *faults)
+    ]
+    tallied = per_key.agg(F.array(checks).alias("checks"))
+    return tallied.select(F.lit(table.name).alias("table_name"), F.inline("checks"))
+
+
 def batch_balances(log: DataFrame, facts: DataFrame) -> DataFrame:
     """Control totals per batch date, for comparing a warehouse with another or with its past."""
     stored = facts.groupBy("batch_date").agg(

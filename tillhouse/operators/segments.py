@@ -12,6 +12,7 @@ FEATURES = ("morning_share", "evening_share", "weekend_share", "log_amount")
 
 # Learning stops once no more than this share of the stores would still change segment.
 _SETTLED_SHARE = 0.01
+_MAX_PASSES = 300
 # Decimal sums do not depend on the order of the rows, so reruns find the same centres.
 _EXACT = "decimal(18,14)"
 
@@ -52,7 +53,7 @@ def segment(features: DataFrame, keep: Keep, segments: int = 5) -> DataFrame:
     )
     labels = _equal_bands(points, segments)
     centres, _ = _measure(points, labels, labels)
-    while centres:
+    for _ in range(_MAX_PASSES if centres else 0):
         nearest = _nearest(centres)
         moved_centres, moving_share = _measure(points, nearest, labels)
         if moving_share <= _SETTLED_SHARE:

@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,6 @@ class Rule:
     clean: Callable[[Column], Column]
     is_broken: Callable[[Column, Column], Column]
 
-    @cached_property
-    def cleaned(self) -> Column:
-        return self.clean(F.col(self.column))
-
-    @cached_property
-    def broken(self) -> Column:
-        return self.is_broken(F.col(self.column), F.col(f"clean_{self.column}"))
-
 
 def required(column: str, parse: Callable[[Column], Column]) -> Rule:
     """A value that must be present and must parse."""
@@ -62,8 +55,19 @@ STORE_RULES = (
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``clean_<column>`` and ``broken_<column>`` for every rule."""
-    cleaned = rows.withColumns({f"clean_{rule.column}": rule.cleaned for rule in rules})
-    return cleaned.withColumns({f"broken_{rule.column}": rule.broken for rule in rules})
+    cleaned, broken = _rule_columns(rows.sparkSession.sparkContext, tuple(rules))
+    return rows.withColumns(cleaned).withColumns(broken)
+
+
+@lru_cache(maxsize=8)
+def _rule_columns(_: SparkContext, rules: tuple[Rule, ...]) -> tuple[dict, dict]:
+    """Built once per application: that takes hundreds of calls into the JVM."""
+    cleaned, broken = {}, {}
+    for rule in rules:
+        text, clean_name = F.col(rule.column), f"clean_{rule.column}"
+        cleaned[clean_name] = rule.clean(text)
+        broken[f"broken_{rule.column}"] = rule.is_broken(text, F.col(clean_name))
+    return cleaned, broken
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -96,6 +100,15 @@ def is_accepted() -> Column:
     return F.col("reject_reason").isNull()
 
 
+def suggests_damage() -> Column:
+    """Whether a validated row makes a strict load hold back its whole file.
+
+    An unreadable amount is an everyday event, and a header that lacks a column will not mend by
+    waiting. Any other fault, such as a broken key or time, hints that the file itself is bad.
+    """
+    return ~F.col("reject_reason").isin("amount", "missing_column")
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """The validated rows that can be loaded."""
     return validated.where(is_accepted()).drop("reject_reason")

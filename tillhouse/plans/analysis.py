@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import forecast, lateness, segments, sketches, trading
 from tillhouse.operators.aggregates import store_days
-from tillhouse.operators.reports import DAILY_FIGURES, daily_top_stores
+from tillhouse.operators.reports import DAILY_FIGURES, all_daily_figures, daily_top_stores
 from tillhouse.plans.summaries import DAILY_SALES
 from tillhouse.plans.workspace import open_warehouse
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.folders import Location
-from tillhouse.sources.scratch import Scratch, materialize
+from tillhouse.sources.scratch import materialize
 from tillhouse.tables import DIM_STORES, FACT_SALES, Table
 
 DAILY_SNAPSHOTS = Table(
@@ -32,6 +32,12 @@ def join_sales_stores(spark: SparkSession, tables: Location) -> DataFrame:
     return trading.sales_with_stores(*read_tables(spark, tables, FACT_SALES, DIM_STORES))
 
 
+def daily_sales_history(spark: SparkSession, tables: Location) -> DataFrame:
+    """The daily report's figures for every sales day, not only the 40 newest."""
+    figures = all_daily_figures(read_table(spark, tables, FACT_SALES))
+    return figures.select("transaction_date", *DAILY_FIGURES)
+
+
 def store_daily_ranks(spark: SparkSession, tables: Location) -> DataFrame:
     """The full daily league table of known stores, with each one's rank on the day before."""
     return trading.league_table(*read_tables(spark, tables, FACT_SALES, DIM_STORES))
@@ -79,8 +85,8 @@ def backfill_daily_snapshots(
     """Store the daily report as it stood on every past batch date, replacing earlier snapshots."""
     contributions = lateness.batch_contributions(read_table(spark, tables, FACT_SALES))
     target = open_warehouse(spark, tables, warehouse)
-    with Scratch(spark) as scratch, target.change() as change:
-        change.replace(DAILY_SNAPSHOTS, lateness.past_reports(scratch.keep(contributions)))
+    with target.change() as change:
+        change.replace(DAILY_SNAPSHOTS, lateness.past_reports(change.scratch.keep(contributions)))
     return target.read(DAILY_SNAPSHOTS)
 
 

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import anomalies, lateness, linking, reconciliation
+from tillhouse.operators.joins import stack
+from tillhouse.operators.validation import SALES_RULES, STORE_RULES
 from tillhouse.plans.workspace import EXPORT_CLOCK
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.folders import Location
@@ -12,6 +14,15 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES, RAW_STORES
 
 
+def check_stored_constraints(spark: SparkSession, tables: Location) -> DataFrame:
+    """Repeated keys, misspelled UUIDs, overlong text and missing values in the stored tables."""
+    rules = {DIM_STORES: STORE_RULES, FACT_SALES: SALES_RULES, BATCH_LOG: ()}
+    return stack(
+        reconciliation.constraint_violations(rows, table, rules[table])
+        for table, rows in zip(rules, read_tables(spark, tables, *rules), strict=True)
+    )
+
+
 def unknown_store_sales(spark: SparkSession, tables: Location) -> DataFrame:
     """Stores that sell but are not in the dimension, and whether the backlog announces them."""
     inputs = read_tables(spark, tables, FACT_SALES, DIM_STORES, RAW_STORES)

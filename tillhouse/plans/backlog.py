@@ -131,7 +131,8 @@ def back_out_deliveries(
     with Scratch(spark) as scratch:
         rows = scratch.keep(_accepted_sales(spark, tables, now))
         if not target.snapshot().files_of(FACT_SALES):
-            with loading.load(open_warehouse(spark, tables, target.root.path, FACT_SALES)) as change:
+            open_warehouse(spark, tables, target.root.path, FACT_SALES)
+            with loading.load(target) as change:
                 loading.apply_sales(change, rows, _BY_ARRIVAL, now)
         withdrawn = history.delivered_between(first_day, last_day)
         fixes = materialize(history.repairs(read_table(spark, tables, FACT_SALES), rows, withdrawn))

@@ -1,8 +1,6 @@
 """Jobs that clean, check and profile a backlog before any of it is loaded."""
 
-from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,32 +9,19 @@ from tillhouse.functions.file_names import batch_date
 from tillhouse.functions.values import normalize_uuid, parse_amount, parse_event_time
 from tillhouse.operators import deliveries, quality, sketches, validation
 from tillhouse.operators.aggregates import sale_day
-from tillhouse.plans.workspace import EXPORT_CLOCK, open_warehouse
-from tillhouse.session import run_together
+from tillhouse.plans.workspace import EXPORT_CLOCK, output_folder
 from tillhouse.sources.datasets import read_sales_backlog, read_table
-from tillhouse.sources.folders import Location
+from tillhouse.sources.folders import Location, literal_path
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import (
     BATCH_LOG,
-    FACT_SALES,
     INBOX_FILES,
     RAW_SALES,
     RAW_STORES,
     SALES_FIELDS,
     STORE_FIELDS,
-    Table,
 )
 
-_REASON = {"reject_reason": "string"}
-ACCEPTED_SALES = Table(
-    "accepted_sales",
-    RAW_SALES.columns | {name: FACT_SALES.columns[name] for name in (*SALES_FIELDS, "batch_date")},
-)
-ACCEPTED_STORES = Table("accepted_stores", RAW_STORES.columns)
-QUARANTINED_SALES = Table("quarantined_sales", RAW_SALES.columns | _REASON)
-QUARANTINED_STORES = Table("quarantined_stores", RAW_STORES.columns | _REASON)
-
 
 def clean_amounts(spark: SparkSession, tables: Location) -> DataFrame:
     """Each delivered amount as an exact two-decimal number, or null if it is unusable."""
@@ -65,56 +50,35 @@ def derive_batch_dates(
 
 
 def validate_sales_rows(
-    spark: SparkSession,
-    tables: Location,
-    warehouse: Location | None = None,
-    now: date = EXPORT_CLOCK,
+    spark: SparkSession, tables: Location, output: Location | None = None, now: date = EXPORT_CLOCK
 ) -> DataFrame:
-    """Store the loadable sales rows and quarantine the others; return each row's verdict."""
-    raw = _with_original(read_sales_backlog(spark, tables), SALES_FIELDS)
-    checked = _sort_out(
-        validation.validate_sales(raw, now),
-        open_warehouse(spark, tables, warehouse),
-        ACCEPTED_SALES,
-        QUARANTINED_SALES,
-    )
+    """Write the loadable sales rows and quarantine the others; return each row's verdict."""
+    raw = read_sales_backlog(spark, tables).withColumn("original", F.struct(*SALES_FIELDS))
+    checked = _write_by_verdict(validation.validate_sales(raw, now), output)
     return checked.select("arrival_no", "batch_date", "reject_reason", *SALES_FIELDS)
 
 
 def validate_store_rows(
-    spark: SparkSession, tables: Location, warehouse: Location | None = None
+    spark: SparkSession, tables: Location, output: Location | None = None
 ) -> DataFrame:
-    """Store the loadable store rows and quarantine the others; return each row's verdict."""
-    raw = _with_original(read_table(spark, tables, RAW_STORES), STORE_FIELDS)
-    checked = _sort_out(
-        validation.validate_stores(raw),
-        open_warehouse(spark, tables, warehouse),
-        ACCEPTED_STORES,
-        QUARANTINED_STORES,
-    )
+    """Write the loadable store rows and quarantine the others; return each row's verdict."""
+    raw = read_table(spark, tables, RAW_STORES).withColumn("original", F.struct(*STORE_FIELDS))
+    checked = _write_by_verdict(validation.validate_stores(raw), output)
     return checked.select("arrival_no", "reject_reason", *STORE_FIELDS)
 
 
-def _with_original(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return raw.withColumn("original", F.struct(*fields))
+def _write_by_verdict(validated: DataFrame, output: Location | None) -> DataFrame:
+    """Write a new Parquet folder in one pass, and read it back.
 
-
-def _sort_out(
-    validated: DataFrame, warehouse: Warehouse, accepted: Table, quarantine: Table
-) -> DataFrame:
-    """Validate once, and commit the accepted rows and the rejected ones' text together."""
-    is_accepted = validation.is_accepted()
-    checked = materialize(validated.withColumn("original", F.when(~is_accepted, F.col("original"))))
-    rejected = checked.where(~is_accepted).select(
-        "arrival_no", "file_name", "delivered_at", "original.*", "reject_reason"
-    )
-    with warehouse.change() as change:
-        run_together(
-            warehouse.spark,
-            partial(change.replace, accepted, checked.where(is_accepted)),
-            partial(change.replace, quarantine, rejected),
-        )
-    return checked
+    ``verdict=accepted`` holds the typed rows, and ``verdict=quarantined`` the rejected ones with
+    their ``original`` text.
+    """
+    spark, is_accepted = validated.sparkSession, validation.is_accepted()
+    path = output_folder(spark, output).path
+    rows = validated.withColumn("original", F.when(~is_accepted, F.col("original")))
+    verdict = F.when(is_accepted, "accepted").otherwise("quarantined")
+    rows.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def count_rule_violations(

@@ -4,12 +4,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
+from tillhouse.operators.joins import stack
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES
 from tillhouse.plans.workspace import EXPORT_CLOCK, output_folder
 from tillhouse.session import run_together
@@ -119,7 +120,7 @@ def published_rows(output: Folder) -> DataFrame:
         .withColumn("report", F.lit(report.name))
         for report in REPORTS
     ]
-    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    rows = stack(parts)
     return rows.select("report", "row_no", *rows.drop("report", "row_no").columns)
 
 

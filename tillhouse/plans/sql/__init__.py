@@ -9,6 +9,7 @@ import re
 from pathlib import Path
 
 FOLDER = Path(__file__).parent
+_STEP = re.compile(r"\{\{(\w+)}}")
 
 
 def statement(name: str, *more_folders: Path) -> str:
@@ -16,5 +17,5 @@ def statement(name: str, *more_folders: Path) -> str:
     for folder in (FOLDER, *more_folders):
         if (path := folder / f"{name}.sql").exists():
             text = path.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)}}", lambda step: f"({statement(step[1], *more_folders)})", text)
+            return _STEP.sub(lambda step: f"({statement(step[1], *more_folders)})", text)
     raise FileNotFoundError(f"{name}.sql")

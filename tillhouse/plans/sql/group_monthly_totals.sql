@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT ['group_month', 'group', 'month', 'all'][grouping(store_group, sales_month) + 1] AS grain,
+    SELECT ['group_month', 'group', 'month', 'all'][grouping(store_group, sales_month) + 1]
+               AS grain,
            store_group, sales_month,
            count(DISTINCT store_token) AS active_stores,
            count(*) AS priced_count,

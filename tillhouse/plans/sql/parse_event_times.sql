@@ -17,7 +17,8 @@ WITH year_first AS (
 ), parsed AS (
     SELECT arrival_no,
            CASE WHEN p.y > '0000' THEN try_cast(
-               format('{}-{}-{} {:0>2}:{:0>2}:{:0>2}', p.y, p.m, p.d, p.hh, p.mm, p.ss) AS TIMESTAMP)
+               format('{}-{}-{} {:0>2}:{:0>2}:{:0>2}', p.y, p.m, p.d, p.hh, p.mm, p.ss)
+               AS TIMESTAMP)
            END AS transaction_time
     FROM split
 )

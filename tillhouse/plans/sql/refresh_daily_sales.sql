@@ -1,6 +1,6 @@
 WITH loaded AS {{upsert_sales}},
-before AS {{daily_figures}},
-after AS (WITH fact_sales AS (FROM loaded) FROM {{daily_figures}})
+before AS {{daily_sales_history}},
+after AS (WITH fact_sales AS (FROM loaded) FROM {{daily_sales_history}})
 SELECT coalesce(n.transaction_date, o.transaction_date) AS transaction_date,
        CASE WHEN o.active_stores IS NULL THEN 'added'
             WHEN n.active_stores IS NULL THEN 'removed' ELSE 'restated' END AS change_kind,

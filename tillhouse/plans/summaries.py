@@ -94,11 +94,11 @@ def _refresh_store_days(change: Change) -> None:
         )
         .where("sale_count != 0 OR priced_count != 0 OR total != 0")
     )
-    change.merge(
-        STORE_DAYS,
-        movements,
-        lambda stored, moved: _net(stored.unionByName(moved), STORE_DAYS.key, "sale_count", "total"),
-    )
+
+    def add(stored: DataFrame, moved: DataFrame) -> DataFrame:
+        return _net(stored.unionByName(moved), STORE_DAYS.key, "sale_count", "total")
+
+    change.merge(STORE_DAYS, movements, add)
 
 
 def _refresh_daily_sales(change: Change) -> None:

@@ -4,6 +4,7 @@ Such a job takes its folder as ``tables`` and never changes it. What it stores g
 ``warehouse`` or ``output`` folder that it is given, or else to a new one in the shared folder.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ from tillhouse.sources.scratch import fresh_path
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
 
+log = logging.getLogger(__name__)
+
 # An export does not age, so its jobs run at a fixed clock unless given one, and reruns agree.
 EXPORT_CLOCK = datetime(2025, 11, 29)
 
@@ -24,7 +27,7 @@ def open_warehouse(
 ) -> Warehouse:
     """A warehouse in which the ``needed`` tables start from the dataset unless it has its own."""
     dataset = Dataset(spark, tables)
-    warehouse = Warehouse(spark, root or fresh_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, root or _new_folder(spark, "warehouse"))
     with load(warehouse) as change:
         for table in needed:
             if change.files_of(table):
@@ -37,4 +40,10 @@ def open_warehouse(
 
 
 def output_folder(spark: SparkSession, output: Location | None) -> Folder:
-    return Folder(spark, output or fresh_path(spark, "reports"))
+    return Folder(spark, output or _new_folder(spark, "output"))
+
+
+def _new_folder(spark: SparkSession, label: str) -> str:
+    path = fresh_path(spark, label)
+    log.info("no %s folder was given; using %s", label, path)
+    return path

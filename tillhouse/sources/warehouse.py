@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.file_names import plain_path
+from tillhouse.operators.joins import stack
 from tillhouse.session import run_together
 from tillhouse.sources.folders import FileInfo, Folder, Location
 from tillhouse.sources.frames import read_parquet
@@ -70,7 +71,7 @@ class Change(Snapshot):
         self._effects: dict[str, list[tuple[DataFrame, FileSizes]]] = {}
 
     def adopt(self, table: Table, files: FileSizes) -> None:
-        """Start an empty table from existing Parquet files, which are neither copied nor changed."""
+        """Start an empty table from existing Parquet files, without copying them."""
         if self.files_of(table):
             raise ValueError(f"{table.name} holds data already")
         self.files[table.name] = dict(files)
@@ -150,11 +151,16 @@ class Change(Snapshot):
         return [path for path, size in self.files_of(table).items() if size < SMALL_FILE_BYTES]
 
     def _files_holding(self, table: Table, paths: list[str], keys: DataFrame) -> list[str]:
-        """Find files by key, moving two numbers per row at most; a hash clash only adds a file."""
-        stored = self._read(table, paths).select(
-            _key_hash(table).alias("key_hash"),
-            F.crc32(plain_path(F.col("_metadata.file_path"))).alias("path_hash"),
-        )
+        """Find files by key, moving two numbers per row at most; a hash clash only adds a file.
+
+        The warehouse's own files carry the hash as a column, so only that one is read.
+        """
+        path_hash = F.crc32(plain_path(F.col("_metadata.file_path"))).alias("path_hash")
+        own = {path for path in paths if path.startswith(self._root.child("data/"))}
+        hashed = self._read(table.extended({"key_hash": "bigint"}), own)
+        adopted = self._read(table, set(paths) - own).withColumn("key_hash", _key_hash(table))
+        parts = [(hashed, len(own)), (adopted, len(paths) - len(own))]
+        stored = stack(rows.select("key_hash", path_hash) for rows, count in parts if count)
         hits = stored.join(keys, "key_hash", "left_semi").select("path_hash").distinct()
         found = {row.path_hash for row in hits.collect()}
         return [path for path in paths if crc32(path.encode()) in found]
@@ -173,8 +179,10 @@ class Change(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> FileSizes:
         name = f"data/{table.name}/{self.version:010d}-{uuid4().hex[:12]}"
-        typed = [f"CAST({column} AS {type_}) AS {column}" for column, type_ in table.columns.items()]
-        rows.selectExpr(*typed).write.parquet(self._root.child(name))
+        typed = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()))
+        if table.key:
+            typed = typed.withColumn("key_hash", _key_hash(table))
+        typed.write.parquet(self._root.child(name))
         return {file.path: file.size_bytes for file in data_files(self._root.files(name))}
 
 

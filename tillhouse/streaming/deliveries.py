@@ -7,7 +7,7 @@ batch load of all rows, however the streams are cut, ordered, interleaved or res
 
 from collections.abc import Callable, Collection
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.file_names import SALES, STORES
 from tillhouse.operators.deliveries import OPEN_BATCH_LOG, accumulate_log, log_entries, row_counts
+from tillhouse.operators.joins import stack
 from tillhouse.operators.merge import upsert_unordered, with_arrivals
 from tillhouse.operators.validation import accepted, validate_sales, validate_stores
 from tillhouse.plans import loading
@@ -66,12 +67,12 @@ def stream_deliveries(
         }
         with loading.load(warehouse) as change:
             if number > change.progress.get(query_id, -1):
-                run_together(spark, *(partial(step, change, rows[kind], now) for kind, step in steps))
+                writes = [partial(step, change, rows[kind], now) for kind, step in steps]
+                run_together(spark, *writes)
                 change.progress[query_id] = number
 
-    tagged = [stream.withColumn("kind", F.lit(kind)) for kind, stream in streams.items()]
-    both = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
-    return start_query(both, warehouse, name, commit, every)
+    tagged = stack(stream.withColumn("kind", F.lit(kind)) for kind, stream in streams.items())
+    return start_query(tagged, warehouse, name, commit, every)
 
 
 def _merge_sales(change: Change, raw: DataFrame, now: datetime) -> None:
