@@ -14,6 +14,7 @@ from tillhouse.plans import publishing
 from tillhouse.plans.sql import statement
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES, keep_summaries
 from tillhouse.plans.workspace import open_warehouse
+from tillhouse.sources import warehouse as storage
 from tillhouse.sources.inbox import Inbox
 from tillhouse.streaming.deliveries import read_delivery_stream, stream_deliveries
 from tillhouse.streaming.inbox import InboxWatcher
@@ -29,7 +30,12 @@ def forget_last_increment(checkpoint: Path):
     (checkpoint / "commits" / f".{last}.crc").unlink(missing_ok=True)
 
 
-def test_shuffled_restarted_and_repeated_increments(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("small_file_bytes", [0, 1 << 30], ids=["large files", "small files"])
+def test_shuffled_restarted_and_repeated_increments(
+    spark, awkward_dir, tmp_path, monkeypatch, configure, small_file_bytes
+):
+    monkeypatch.setattr(storage, "SMALL_FILE_BYTES", small_file_bytes)
+    configure({"spark.sql.files.maxRecordsPerFile": 200})
     warehouse = open_warehouse(spark, awkward_dir, tmp_path / "warehouse", *STORED_TABLES)
     keep_summaries(warehouse, DAILY_SALES, TOP_STORES)
     sales, stores = (awkward_tables(seed=7)[table] for table in (RAW_SALES, RAW_STORES))

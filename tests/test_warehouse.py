@@ -1,7 +1,6 @@
 """Commits are all or nothing, and a merge rewrites no more than it must."""
 
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -119,14 +118,29 @@ def test_summaries_follow_loads_of_awkward_backlogs(spark, configure, awkward_di
         assert_summaries_are_current(warehouse)
 
 
-def test_a_correction_can_empty_a_day(warehouse):
-    load_sales(warehouse, fact(1, 1, "2025-11-01", "5"), fact(1, 2, "2025-11-03", None))
+@pytest.mark.usefixtures("large_files")
+def test_small_corrections_reach_the_summaries_without_a_rebuild(spark, configure, warehouse):
+    configure({"spark.sql.files.maxRecordsPerFile": 1})
+    rivals = [fact(store, 9, "2025-11-04", amount=store) for store in range(1, 7)]
+    with warehouse.change() as change:
+        stores = [{"store_token": key(store)} for store in range(1, 7)]
+        change.replace(DIM_STORES, frame(spark, DIM_STORES, stores))
+    undated, unpriced = fact(1, 3, None), fact(1, 2, "2025-11-03", None)
+    load_sales(warehouse, fact(1, 1, "2025-11-01", "5"), undated, unpriced, *rivals)
     keep_summaries(warehouse, DAILY_SALES, TOP_STORES)
-    load_sales(warehouse, fact(1, 1, "2025-11-02", "7"))
+    built = set(warehouse.snapshot().files_of(STORE_DAYS))
+
+    # Two days vanish, and the best store of another drops out to let the sixth in.
+    moved = fact(1, 1, "2025-11-02", "7"), fact(1, 3, "2025-11-02", "1")
+    load_sales(warehouse, *moved, fact(6, 9, "2025-11-04", "0"))
+
+    assert built & set(warehouse.snapshot().files_of(STORE_DAYS))
+    assert_summaries_are_current(warehouse)
     figures = ("transaction_date", "total_sales", "mtd_sales_accumulated")
     assert values(warehouse.read(DAILY_SALES), *figures) == [
-        (date(2025, 11, 2), Decimal(7), Decimal(7)),
-        (date(2025, 11, 3), None, Decimal(7)),
+        (date(2025, 11, 2), 8, 8),
+        (date(2025, 11, 3), None, 8),
+        (date(2025, 11, 4), 15, 23),
     ]
 
 

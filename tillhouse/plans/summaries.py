@@ -4,6 +4,9 @@ A warehouse opts in with `keep_summaries`. From then on every load refreshes the
 commit, so they can never be seen out of step with the facts.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,23 +55,39 @@ TOP_STORES = Table(
 def keep_summaries(warehouse: Warehouse, *wanted: Table) -> None:
     """Build `DAILY_SALES`, `TOP_STORES` or both from the facts, unless they exist already."""
     with warehouse.change() as change:
-        if not change.has(STORE_DAYS):
-            change.replace(STORE_DAYS, aggregates.store_days(change.read(FACT_SALES)))
-        days = change.read(STORE_DAYS)
-        if DAILY_SALES in wanted and not change.has(DAILY_SALES):
-            change.replace(DAILY_SALES, aggregates.daily_figures(aggregates.daily_totals(days)))
-        if TOP_STORES in wanted and not change.has(TOP_STORES):
-            change.replace(TOP_STORES, daily_top_stores(days, change.read(DIM_STORES)))
+        for summary in _SUMMARIES:
+            if summary.table in (STORE_DAYS, *wanted) and not change.has(summary.table):
+                summary.rebuild(change)
 
 
 def refresh_summaries(change: Change) -> None:
-    """Carry what a change did to facts and stores into the summaries that its warehouse keeps."""
-    if change.has(STORE_DAYS) and change.alters(FACT_SALES):
-        _refresh_store_days(change)
-    if change.has(DAILY_SALES) and change.alters(STORE_DAYS):
-        _refresh_daily_sales(change)
-    if change.has(TOP_STORES) and (change.alters(STORE_DAYS) or change.alters(DIM_STORES)):
-        _refresh_top_stores(change)
+    """Carry what a change did to facts and stores into the summaries that its warehouse keeps.
+
+    After a load that rewrote everything, building a summary anew is the cheaper way.
+    """
+    for summary in _SUMMARIES:
+        if change.has(summary.table) and any(map(change.alters, summary.sources)):
+            if change.alters_all_of(summary.sources[0]):
+                summary.rebuild(change)
+            else:
+                summary.refresh(change)
+
+
+@dataclass(frozen=True)
+class _Summary:
+    """A derived table: how it is built from its sources, the main one first, and refreshed."""
+
+    table: Table
+    sources: tuple[Table, ...]
+    build: Callable[..., DataFrame]
+    refresh: Callable[[Change], None]
+
+    def rebuild(self, change: Change) -> None:
+        change.replace(self.table, self.build(*map(change.read, self.sources)))
+
+
+def _daily_sales(days: DataFrame) -> DataFrame:
+    return aggregates.daily_figures(aggregates.daily_totals(days))
 
 
 def _net(rows: DataFrame, key: tuple[str, ...], count: str, total: str) -> DataFrame:
@@ -138,3 +157,10 @@ def _on_moved_day(change: Change) -> Column:
     listed = ", ".join(f"DATE '{day}'" for day in days if day)
     is_listed = F.expr(f"t_date IN ({listed})") if listed else F.lit(False)
     return is_listed | F.col("t_date").isNull() if None in days else is_listed
+
+
+_SUMMARIES = (
+    _Summary(STORE_DAYS, (FACT_SALES,), aggregates.store_days, _refresh_store_days),
+    _Summary(DAILY_SALES, (STORE_DAYS,), _daily_sales, _refresh_daily_sales),
+    _Summary(TOP_STORES, (STORE_DAYS, DIM_STORES), daily_top_stores, _refresh_top_stores),
+)

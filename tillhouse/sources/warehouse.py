@@ -19,7 +19,7 @@ from tillhouse.functions.file_names import plain_path
 from tillhouse.operators.joins import stack
 from tillhouse.session import run_together
 from tillhouse.sources.folders import FileInfo, Folder, Location
-from tillhouse.sources.frames import read_parquet
+from tillhouse.sources.frames import estimated_bytes, read_parquet
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import STORED_TABLES, Table
 
@@ -132,6 +132,11 @@ class Change(Snapshot):
     def alters(self, table: Table) -> bool:
         return table.name in self._effects
 
+    def alters_all_of(self, table: Table) -> bool:
+        """Whether every row went through a write, so that `effect` is no smaller than the table."""
+        added = {path for _, files in self._effects.get(table.name, []) for path in files}
+        return added >= self.files_of(table).keys()
+
     def effect(self, table: Table) -> DataFrame:
         """What the change did to a table: new rows with ``sign`` 1 and superseded ones with -1.
 
@@ -167,7 +172,8 @@ class Change(Snapshot):
 
     def _swap(self, table: Table, paths: Iterable[str], old: DataFrame, new: DataFrame) -> None:
         """Put the ``new`` rows in place of the files from which the ``old`` ones came."""
-        if table.clustered_by:
+        # Clustering takes a shuffle, which is wasted on rows that will only fill small files.
+        if table.clustered_by and estimated_bytes(new) >= SMALL_FILES_TOLERATED * SMALL_FILE_BYTES:
             new = new.hint("rebalance", *table.clustered_by)
         written, dropped = self._write(table, new), set(paths)
         kept = {path: size for path, size in self.files_of(table).items() if path not in dropped}
