@@ -72,12 +72,17 @@ def test_forecasts_beat_last_week_and_zero(spark, data_dir, scale):
     assert_same_rows(result.drop("forecast_sales"), expected)
 
 
-def test_forecasts_learn_the_weekly_rhythm(spark):
+@pytest.mark.parametrize("spike", [0, 1000])
+def test_forecasts_learn_the_weekly_rhythm_but_not_a_one_off_day(spark, spike):
     saturdays = [datetime(2025, 9, 13, 12) - timedelta(weeks=week) for week in range(20)]
-    facts = [fact(1, number, time, "10") for number, time in enumerate(saturdays * 30)]
+    times = saturdays * 30 + [datetime(2025, 9, 9)] * spike
+    facts = [fact(1, number, time, "10") for number, time in enumerate(times)]
     result = forecast.daily_forecasts(frame(spark, FACT_SALES, facts), date(2025, 9, 14))
     for day, amount in values(result, "forecast_date", "forecast_sales"):
-        assert amount == (pytest.approx(300, rel=0.1) if day.weekday() == 5 else 0)
+        if spike and day.weekday() in (1, 5):
+            assert amount < (30 if day.weekday() == 1 else 400)
+        else:
+            assert amount == (pytest.approx(300, rel=0.1) if day.weekday() == 5 else 0)
 
 
 def test_forecasts_are_sane_and_ignore_later_facts(spark, awkward_dir):
@@ -111,6 +116,13 @@ def test_a_fixed_delay_is_learned_even_for_days_with_nothing_seen(spark):
     assert set(values(result, "seen_sales", "estimated_sales")) == {(0, 10.0), (10, 10.0)}
 
 
+def test_one_giant_day_does_not_distort_the_other_estimates():
+    triangle = np.zeros((60, 60))
+    triangle[:, 0], triangle[1:, 1] = 70, 30
+    triangle[40, :2] = 0, 100_000
+    assert lateness.outstanding_sales(triangle)[:2] == pytest.approx([30, 0], rel=0.2)
+
+
 def test_late_sale_estimates_are_sane_and_ignore_unseen_facts(spark, awkward_dir, empty_dir):
     facts, cut_off = read_table(spark, awkward_dir, FACT_SALES), date(2025, 3, 1)
     columns = ("transaction_date", "seen_sales", "estimated_sales")

@@ -2,13 +2,17 @@
 
 import random
 
+import pytest
+
 from tests.support import fact, frame, key, values
-from tillhouse.operators.linking import token_families
+from tillhouse.operators import linking
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import FACT_SALES
 
 
-def test_a_long_chain_a_crowded_id_and_the_nil_id(spark):
+@pytest.mark.parametrize("remainder", [0, 100, 10_000])
+def test_a_long_chain_a_crowded_id_and_the_nil_id(spark, monkeypatch, remainder):
+    monkeypatch.setattr(linking, "REMAINDER_EDGES", remainder)
     chain, crowd, loners = list(range(1, 1001)), range(2000, 2500), range(3000, 3003)
     random.Random(5).shuffle(chain)
     facts = [fact(store, 10 + place + step) for place, store in enumerate(chain) for step in (0, 1)]
@@ -22,7 +26,7 @@ def test_a_long_chain_a_crowded_id_and_the_nil_id(spark):
             tables_kept.append(scratch.keep(rows))
             return tables_kept[-1]
 
-        families = values(token_families(frame(spark, FACT_SALES, facts), keep), "*")
+        families = values(linking.token_families(frame(spark, FACT_SALES, facts), keep), "*")
 
     assert families == [
         *((key(store), key(1), 1000) for store in sorted(chain)),

@@ -2,19 +2,22 @@
 
 import inspect
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW
+from tests.support import NOW, assert_same_rows, records, values
 from tillhouse.cli import JOBS
-from tillhouse.operators import reports, trading
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators import reports
+from tillhouse.operators.sequences import versions
+from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import accepted, validate_sales
 from tillhouse.sources import csv_records
 from tillhouse.sources.csv_scan import scan_sales
 from tillhouse.sources.datasets import read_tables
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.scratch import materialize
 from tillhouse.tables import DIM_STORES, FACT_SALES, RAW_SALES, SALE_KEY
 
 READ_ONLY_JOBS = [
@@ -28,6 +31,11 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows):
+    sizes = Counter(values(rows.withColumn("task", F.spark_partition_id()), "task")).values()
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture(autouse=True)
 def nothing_is_small(configure):
     configure(
@@ -60,28 +68,30 @@ def test_filters_and_joins_do_not_repeat_the_parsing(spark, data_dir):
     assert plan_of(joined).count("RLIKE") == plan_of(validated).count("RLIKE") > 0
 
 
-@pytest.mark.parametrize("side", ["dimension", "summary"])
-def test_the_join_task_of_a_hot_store_is_split(spark, configure, side):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_spreads_busy_keys_and_equals_a_plain_join(spark, configure, how):
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    facts = spark.range(60_000, numPartitions=8).selectExpr(
-        "string(if(id % 3 = 0, 0, id % 5000)) AS store_token",
-        "md5(string(id)) AS transaction_id",
-        "TIMESTAMP_NTZ '2025-11-01' AS transaction_time",
-        "1.00 AS amount",
-    )
-    if side == "dimension":
-        names = "string(id) AS store_token", "'G' AS store_group", "'Kiosk' AS store_name"
-        joined = trading.sales_with_stores(facts, spark.range(5000).selectExpr(*names))
-    else:
-        joined = join_summary(facts, facts.groupBy("store_token").agg(F.count("*")), "store_token")
-    assert len(joined.collect()) == 60_000
-    assert "skew=true" in plan_of(joined)
+    # A third of the rows have a key that the table holds, and another third one that it lacks.
+    rows = spark.range(30_000, numPartitions=32).selectExpr("id", "if(id % 3 < 2, id % 3, id) AS k")
+    table = spark.range(0, 30_000, 2).selectExpr("id AS k", "-id AS value")
+    joined = lookup(rows, table, ["k"], how)
+    assert_same_rows(joined, records(rows.join(table, "k", how)))
+    assert largest_task_share(joined) < 0.15
+
+
+def test_the_history_of_a_busy_store_is_shared_among_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    renames = spark.range(30_000).selectExpr("1 AS store", "id AS arrival_no", "id div 2 AS name")
+    stored = renames.drop("arrival_no").limit(0)
+    names = versions(stored, renames, lambda rows: rows, ["store"], ["name"], materialize)
+    assert sorted(values(names, "version_no", "name")) == [(n + 1, n) for n in range(15_000)]
+    assert largest_task_share(names) < 0.15
 
 
 def test_the_lines_of_a_large_sales_file_are_numbered_without_a_shuffle(site, monkeypatch):

@@ -27,10 +27,10 @@ def dated_and_priced(facts: DataFrame) -> DataFrame:
 
 
 def with_stores(rows: DataFrame, stores: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the dimension, dropping the rows of unknown stores.
+    """Add columns of the dimension to sums per store, dropping those of unknown stores.
 
-    The dimension grows with the business, so there is no broadcast hint. Spark broadcasts it
-    while its measured size allows; beyond that it shuffles, and splits the task of a hot store.
+    The dimension grows with the business, so there is no broadcast hint; Spark goes by its size.
+    Single sales, of which one store may have any share, are joined by `skew.lookup` instead.
     """
     return rows.join(stores.select("store_token", *columns), "store_token")
 

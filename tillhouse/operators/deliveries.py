@@ -9,6 +9,7 @@ from tillhouse.functions import clock
 from tillhouse.functions.file_names import SALES, batch_date
 from tillhouse.operators import Keep
 from tillhouse.operators.merge import earliest, latest
+from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import SALES_RULES, is_accepted, suggests_damage, validate
 from tillhouse.tables import BATCH_LOG, FACT_SALES, SALE_KEY
 
@@ -90,7 +91,7 @@ def redelivery_diffs(raw_sales: DataFrame, keep: Keep) -> DataFrame:
         .where(F.col("older").isNotNull())
     )
     members = keep(pairs.withColumn("delivered_at", F.explode(F.array("older", "newer"))))
-    rows = validate(raw_sales.join(members, DELIVERY), SALES_RULES)
+    rows = validate(lookup(raw_sales, members, DELIVERY), SALES_RULES)
 
     def last_in(side: str) -> Column:
         counted = is_accepted() & (F.col("delivered_at") == F.col(side))

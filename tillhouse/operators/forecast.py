@@ -9,7 +9,7 @@ are fitted in one aggregation.
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import clock, money
@@ -17,6 +17,8 @@ from tillhouse.operators.aggregates import dated_and_priced, store_days
 
 # A sale counts half as much towards the store's level after this many days.
 _HALF_LIFE_DAYS = 21
+# This many of a store's busiest days may be one-offs, and count only as much as the next busiest.
+_SPIKE_DAYS = 2
 # Every weekday starts with this many imagined sales, which flattens the rhythm of small stores.
 _WEEKDAY_PRIOR = 6
 # The median of a sum of Poisson-many tickets lies about this many tickets below its mean.
@@ -33,7 +35,7 @@ def daily_forecasts(facts: DataFrame, start: date, days: int = 14) -> DataFrame:
     history = store_days(dated_and_priced(facts)).withColumn(
         "offset", F.datediff("t_date", clock.day(start))
     )
-    models = _fit(history.where(offset < days))
+    models = _fit(_with_ordinary_sales(history.where(offset < days)))
 
     def taken(day: Column) -> Column:
         return F.coalesce(F.try_element_at("recent", day), F.lit(0)).cast(money.TOTAL_TYPE)
@@ -49,11 +51,23 @@ def daily_forecasts(facts: DataFrame, start: date, days: int = 14) -> DataFrame:
     )
 
 
+def _with_ordinary_sales(history: DataFrame) -> DataFrame:
+    """Add the sales to learn from: those of past days, with the store's spikes cut down."""
+    past = F.when(F.col("offset") < 0, F.col("sale_count")).otherwise(0)
+    busiest_first = (
+        Window.partitionBy("store_token")
+        .orderBy(past.desc())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    ceiling = F.greatest(F.nth_value(past, _SPIKE_DAYS + 1).over(busiest_first), F.lit(1))
+    return history.withColumn("ordinary_sales", F.least(past, ceiling))
+
+
 def _fit(history: DataFrame) -> DataFrame:
     """Per store: sales a day, a factor per weekday, the usual ticket, and its totals by offset."""
     offset = F.col("offset")
     is_past = offset < 0
-    sales = F.when(is_past, F.col("sale_count")).otherwise(0)
+    sales = F.col("ordinary_sales")
 
     decay = 0.5 ** (1 / _HALF_LIFE_DAYS)
     # Decimal weights make the sum independent of the order of the rows.

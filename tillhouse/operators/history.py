@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import Keep
-from tillhouse.operators.joins import join_summary
 from tillhouse.operators.merge import collapse, earliest, latest
 from tillhouse.operators.sequences import versions
+from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import SALES_RULES, STORE_RULES, accepted, validate
 from tillhouse.tables import FACT_SALES, SALE_KEY
 
@@ -78,13 +78,15 @@ def name_versions(stores: DataFrame, raw_stores: DataFrame, keep: Keep) -> DataF
     )
 
 
-def ignored_groups(stores: DataFrame, raw_stores: DataFrame) -> DataFrame:
+def ignored_groups(stores: DataFrame, raw_stores: DataFrame, keep: Keep) -> DataFrame:
     """The groups that senders offered for a store and that differ from the one it keeps."""
     rows = accepted(validate(raw_stores, STORE_RULES))
-    offers = rows.groupBy("store_token", "store_group").agg(
-        F.count("*").alias("offer_count"),
-        F.min("arrival_no").alias("first_arrival_no"),
-        F.max("arrival_no").alias("last_arrival_no"),
+    offers = keep(
+        rows.groupBy("store_token", "store_group").agg(
+            F.count("*").alias("offer_count"),
+            F.min("arrival_no").alias("first_arrival_no"),
+            F.max("arrival_no").alias("last_arrival_no"),
+        )
     )
     stored = stores.select("store_token", "store_group")
     per_store = (
@@ -96,7 +98,7 @@ def ignored_groups(stores: DataFrame, raw_stores: DataFrame) -> DataFrame:
         )
     )
     return (
-        join_summary(offers, per_store, "store_token")
+        lookup(offers, per_store, ["store_token"])
         .where(~F.col("store_group").eqNullSafe(F.col("kept_group")))
         .select(
             "store_token",

@@ -1,4 +1,4 @@
-"""Combining tables, on keys that may be null or may hold a large share of all rows."""
+"""Combining tables, where null is a key like any other."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -19,15 +19,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), same).drop(*renamed.values())
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Join rows to an aggregate by ``key`` in a way that lets Spark split a hot key.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate by the join key needs none, unless its partitioning is given up first.
-    """
-    return rows.join(summary.hint("rebalance"), key)
-
-
 def differences(
     old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:

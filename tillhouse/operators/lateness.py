@@ -157,13 +157,17 @@ def outstanding_sales(triangle: np.ndarray) -> np.ndarray:
     then judged by its own count to the extent that it is complete, and otherwise by the same
     weekday of the last five weeks (Benktander's method), so an empty newest day still gets one.
     """
+    seen = triangle.sum(axis=1)
+    # A one-off giant of a day must not drown out what the others teach.
+    ceiling = 3 * np.median(seen[seen > 0]) if seen.any() else 1
+    taught = triangle * (ceiling / np.maximum(seen, ceiling))[:, None]
+
     ages = np.arange(len(triangle))
     old_enough = ages[:, None] >= ages[None, :]
-    in_by_lag = (triangle.cumsum(axis=1) * old_enough).sum(axis=0)
-    already_in = 1 - triangle.sum(axis=0) / np.maximum(in_by_lag, 1)
+    in_by_lag = (taught.cumsum(axis=1) * old_enough).sum(axis=0)
+    already_in = 1 - taught.sum(axis=0) / np.maximum(in_by_lag, 1)
     complete = np.append(np.cumprod(already_in[:0:-1])[::-1], 1.0)
 
-    seen = triangle.sum(axis=1)
     weeks = [slice(age, age + 35, 7) for age in ages]
-    usual = np.array([seen[same].sum() / max(complete[same].sum(), 1) for same in weeks])
+    usual = np.array([taught[same].sum() / max(complete[same].sum(), 1) for same in weeks])
     return (1 - complete) * (seen + (1 - complete) * usual)

@@ -1,16 +1,13 @@
 """Following a key's values in order of arrival, without giving a busy key to one task."""
 
 import math
-from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators import Keep
-
-_SAMPLED_PER_TASK = 100
+from tillhouse.operators import Keep, skew
 
 
 def versions(
@@ -32,7 +29,7 @@ def versions(
     into blocks, which are worked through side by side and then chained together.
     """
     arrivals = prepare(raw)
-    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = skew.shuffle_tasks(raw)
     busy_keys, cuts = _plan_blocks(raw, prepare, key, tasks)
     if not busy_keys:
         return _changes(stored.unionByName(arrivals, allowMissingColumns=True), key, tracked)
@@ -51,15 +48,9 @@ def versions(
 def _plan_blocks(
     raw: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: Sequence[str], tasks: int
 ) -> tuple[list[int], list[float]]:
-    """The hashes of the busy keys, and arrival numbers that cut their rows into equal blocks.
-
-    As in Spark's range partitioning, a sample of bounded size decides how the work is shared
-    out. It has no bearing on the result.
-    """
-    fraction = min(1.0, _SAMPLED_PER_TASK * tasks / max(raw.count(), 1))
-    sample = prepare(raw.sample(fraction, seed=0)).select(F.xxhash64(*key), "arrival_no").collect()
-    counts = Counter(key_hash for key_hash, _ in sample)
-    busy = {key_hash for key_hash, count in counts.items() if 2 * tasks * count > len(sample)}
+    """The hashes of the busy keys, and arrival numbers that cut their rows into equal blocks."""
+    sample = prepare(skew.planning_sample(raw)).select(F.xxhash64(*key), "arrival_no").collect()
+    busy = set(skew.busy_keys([key_hash for key_hash, _ in sample], tasks))
     numbers = sorted(float(number) for key_hash, number in sample if key_hash in busy)
     return sorted(busy), sorted(set(numbers[:: len(numbers) // (4 * tasks) + 1]))
 

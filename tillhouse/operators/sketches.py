@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import computed_once
 from tillhouse.functions.values import is_missing, normalize_uuid
-from tillhouse.operators.aggregates import dated, dated_and_priced, sale_day, with_stores
+from tillhouse.operators.aggregates import dated, dated_and_priced, sale_day
+from tillhouse.operators.skew import lookup
 
 # 2^14 HyperLogLog registers take 16 KB at most and have a standard error of 0.8 percent.
 _REGISTER_BITS = 14
@@ -52,9 +53,11 @@ def active_stores_by_period(sketches: DataFrame) -> DataFrame:
 def amount_quantiles(facts: DataFrame, stores: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the amounts, per store group and month."""
     estimates = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    month = F.trunc(sale_day(), "month").alias("sales_month")
+    sales = dated_and_priced(facts).select("store_token", month, "amount")
     return (
-        with_stores(dated_and_priced(facts), stores, "store_group")
-        .groupBy("store_group", F.trunc(sale_day(), "month").alias("sales_month"))
+        lookup(sales, stores.select("store_token", "store_group"), ["store_token"])
+        .groupBy("store_group", "sales_month")
         .agg(
             F.count("*").alias("sale_count"),
             *(estimates[index].alias(name) for index, name in enumerate(_QUANTILES)),

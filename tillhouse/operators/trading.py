@@ -18,6 +18,7 @@ from tillhouse.operators.aggregates import (
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.ranking import all_ranks, top_ranks
 from tillhouse.operators.reports import TOP_RANKS
+from tillhouse.operators.skew import lookup
 
 _TRAILING_DAYS = {"active_stores": 1, "active_7_days": 7, "active_40_days": 40}
 
@@ -25,7 +26,7 @@ _TRAILING_DAYS = {"active_stores": 1, "active_7_days": 7, "active_40_days": 40}
 def sales_with_stores(facts: DataFrame, stores: DataFrame) -> DataFrame:
     """Every sale of a known store, with that store's current group and name."""
     sales = facts.select("store_token", "transaction_id", sale_day().alias("t_date"), "amount")
-    return with_stores(sales, stores, "store_group", "store_name")
+    return lookup(sales, stores.select("store_token", "store_group", "store_name"), ["store_token"])
 
 
 def league_table(facts: DataFrame, stores: DataFrame) -> DataFrame:

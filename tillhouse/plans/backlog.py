@@ -11,7 +11,8 @@ from tillhouse.operators.aggregates import store_days
 from tillhouse.operators.deliveries import DELIVERY
 from tillhouse.operators.joins import differences
 from tillhouse.operators.merge import collapse, upsert
-from tillhouse.operators.validation import accepted, is_accepted, validate_sales, validate_stores
+from tillhouse.operators.skew import lookup
+from tillhouse.operators.validation import accepted, validate_sales, validate_stores
 from tillhouse.plans import loading
 from tillhouse.plans.summaries import DAILY_SALES, keep_summaries
 from tillhouse.plans.workspace import EXPORT_CLOCK, open_warehouse
@@ -96,7 +97,7 @@ def load_whole_files_or_none(
     with loading.load(target) as change:
         checked = change.scratch.keep(validate_sales(read_sales_backlog(spark, tables), now))
         verdicts = change.scratch.keep(deliveries.strict_verdicts(checked))
-        applied = checked.where(is_accepted()).join(verdicts.where(~is_loaded), DELIVERY, "anti")
+        applied = lookup(accepted(checked), verdicts.where(~is_loaded), DELIVERY, "left_anti")
 
         growth = deliveries.new_fact_counts(change.read(FACT_SALES), applied)
         outcomes = verdicts.join(growth, DELIVERY, "left").select(
@@ -160,7 +161,7 @@ def store_name_history(spark: SparkSession, tables: Location) -> DataFrame:
 
 def ignored_group_changes(spark: SparkSession, tables: Location) -> DataFrame:
     """The changes of store group that senders delivered and that `upsert_stores` discards."""
-    return history.ignored_groups(*read_tables(spark, tables, DIM_STORES, RAW_STORES))
+    return history.ignored_groups(*read_tables(spark, tables, DIM_STORES, RAW_STORES), materialize)
 
 
 def refresh_daily_sales(

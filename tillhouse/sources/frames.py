@@ -28,8 +28,3 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's rough estimate of the rows' size, from the sizes of their inputs; runs no job."""
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())

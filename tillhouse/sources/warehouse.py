@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.file_names import plain_path
 from tillhouse.operators.joins import stack
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.session import run_together
 from tillhouse.sources.folders import FileInfo, Folder, Location
-from tillhouse.sources.frames import estimated_bytes, read_parquet
+from tillhouse.sources.frames import read_parquet
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import STORED_TABLES, Table
 
