@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "50",
         # A zone with daylight saving, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

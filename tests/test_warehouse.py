@@ -75,6 +75,12 @@ def test_earlier_snapshots_stay_readable(warehouse):
     assert set(warehouse.unused_files()) == first_files
 
 
+def test_a_warehouse_can_be_moved(spark, tmp_path):
+    load_sales(Warehouse(spark, tmp_path / "here"), fact(1, 1))
+    (tmp_path / "here").rename(tmp_path / "there")
+    assert Warehouse(spark, tmp_path / "there").read(FACT_SALES).count() == 1
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.change() as slower:
         slower.replace(FACT_SALES, frame(spark, FACT_SALES, [fact(1, 1)]))

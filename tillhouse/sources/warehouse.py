@@ -10,12 +10,10 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
-from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.file_names import plain_path
 from tillhouse.operators.joins import stack
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.session import run_together
@@ -31,10 +29,15 @@ SMALL_FILES_TOLERATED = 16
 BROADCAST_KEYS = 4_000_000
 
 type FileSizes = dict[str, int]
+type Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Snapshot:
-    """The tables as one commit left them. Later commits do not affect it."""
+    """The tables as one commit left them. Later commits do not affect it.
+
+    ``files`` has each table's paths with their sizes, and ``progress`` the last increment that
+    each streaming query has committed.
+    """
 
     def __init__(
         self,
@@ -90,12 +93,7 @@ class Change(Snapshot):
         joined = stored.unionByName(rows.select(*table.columns))
         self._swap(table, folded, stored, joined.hint("rebalance"))
 
-    def merge(
-        self,
-        table: Table,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
+    def merge(self, table: Table, incoming: DataFrame, combine: Combine) -> None:
         """Merge ``incoming`` by key, rewriting only small files and those that hold its keys.
 
         ``combine`` gets stored rows, among them all with an incoming key, and the incoming rows.
@@ -105,30 +103,31 @@ class Change(Snapshot):
         copied straight to a new one, so that only the merged rows are shuffled.
         """
         small = self._small_files(table)
-        large = [path for path, size in self.files_of(table).items() if size >= SMALL_FILE_BYTES]
-        are_few = False
-        if len(large) > 1:
-            incoming = self.scratch.keep(incoming)
-            keys = incoming.select(_key_hash(table).alias("key_hash")).distinct()
-            if are_few := incoming.count() <= BROADCAST_KEYS:
-                keys = F.broadcast(keys)
-            large = self._files_holding(table, large, keys)
-
-        def merge_into(of_large: DataFrame) -> None:
-            stored = of_large.unionByName(self._read(table, small))
-            self._swap(table, small + large, stored, combine(stored, incoming))
-
-        rows = self._read(table, large)
-        if not (large and are_few):
-            merge_into(rows)
+        if len(self.files_of(table)) - len(small) <= 1:
+            self.replace(table, combine(self.read(table), incoming))
             return
-        same_key = _key_hash(table) == F.col("key_hash")
-        copies, _ = run_together(
-            self.spark,
-            lambda: self._write(table, rows.join(keys, same_key, "left_anti")),
-            lambda: merge_into(self.scratch.keep(rows.join(keys, same_key, "left_semi"))),
-        )
-        self.files[table.name] |= copies
+
+        incoming = self.scratch.keep(incoming)
+        keys = incoming.select(_key_hash(table).alias("key_hash")).distinct()
+        if are_few := incoming.count() <= BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        touched = self._large_files_holding(table, keys)
+        rows = self._read(table, touched)
+
+        def merge_with(candidates: DataFrame) -> None:
+            stored = candidates.unionByName(self._read(table, small))
+            self._swap(table, small + touched, stored, combine(stored, incoming))
+
+        if touched and are_few:
+            same_key = _key_hash(table) == F.col("key_hash")
+            copies, _ = run_together(
+                self.spark,
+                lambda: self._write(table, rows.join(keys, same_key, "left_anti")),
+                lambda: merge_with(self.scratch.keep(rows.join(keys, same_key, "left_semi"))),
+            )
+            self.files[table.name] |= copies
+        else:
+            merge_with(rows)
 
     def alters(self, table: Table) -> bool:
         return table.name in self._effects
@@ -156,20 +155,25 @@ class Change(Snapshot):
     def _small_files(self, table: Table) -> list[str]:
         return [path for path, size in self.files_of(table).items() if size < SMALL_FILE_BYTES]
 
-    def _files_holding(self, table: Table, paths: list[str], keys: DataFrame) -> list[str]:
-        """Find files by key, moving two numbers per row at most; a hash clash only adds a file.
+    def _large_files_holding(self, table: Table, keys: DataFrame) -> list[str]:
+        """Find files by key, moving two numbers per row: the key's hash and the file's size.
 
-        The warehouse's own files carry the hash as a column, so only that one is read.
+        A clash of either only adds a file. The warehouse's own files carry the hash as a column,
+        so nothing else of them is read.
         """
-        path_hash = F.crc32(plain_path(F.col("_metadata.file_path"))).alias("path_hash")
-        own = {path for path in paths if path.startswith(self._root.child("data/"))}
-        hashed = self._read(table.extended({"key_hash": "bigint"}), own)
-        adopted = self._read(table, set(paths) - own).withColumn("key_hash", _key_hash(table))
-        parts = [(hashed, len(own)), (adopted, len(paths) - len(own))]
-        stored = stack(rows.select("key_hash", path_hash) for rows, count in parts if count)
-        hits = stored.join(keys, "key_hash", "left_semi").select("path_hash").distinct()
-        found = {row.path_hash for row in hits.collect()}
-        return [path for path in paths if crc32(path.encode()) in found]
+        sizes = self.files_of(table)
+        large = sizes.keys() - set(self._small_files(table))
+        parts = []
+        if own := {path for path in large if path.startswith(self._root.child("data/"))}:
+            parts.append(self._read(table.extended({"key_hash": "bigint"}), own))
+        if adopted := large - own:
+            parts.append(self._read(table, adopted).withColumn("key_hash", _key_hash(table)))
+        stored = stack(part.select("key_hash", "_metadata.file_size") for part in parts)
+        hits = stored.join(keys, "key_hash", "left_semi").select("file_size").distinct()
+        found = {row.file_size for row in hits.collect()}
+        if not found <= set(sizes.values()):
+            raise RuntimeError(f"a file of {table.name} was changed outside the warehouse")
+        return [path for path in large if sizes[path] in found]
 
     def _swap(self, table: Table, paths: Iterable[str], old: DataFrame, new: DataFrame) -> None:
         """Put the ``new`` rows in place of the files from which the ``old`` ones came."""
@@ -206,7 +210,9 @@ class Warehouse:
         name = self._commits.last_name("*.json") if version is None else _commit_name(version)
         if name is None or version == 0:
             return Snapshot(self.spark, 0, {table.name: {} for table in STORED_TABLES}, {})
-        return Snapshot(self.spark, **json.loads(self._commits.read_text(name)))
+        state = json.loads(self._commits.read_text(name))
+        files = _renamed(state["files"], self._absolute)
+        return Snapshot(self.spark, state["version"], files, state["progress"])
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -220,19 +226,38 @@ class Warehouse:
             yield change
         if (change.files, change.progress) == (base.files, base.progress):
             return
-        state = {"version": change.version, "files": change.files, "progress": change.progress}
+        files = _renamed(change.files, self._relative)
+        state = {"version": change.version, "files": files, "progress": change.progress}
         draft = f"_commit-{uuid4().hex}"
         self.root.write_text(draft, json.dumps(state, indent=1))
         self._commits.move_in(self.root.child(draft), _commit_name(change.version))
 
     def unused_files(self) -> list[str]:
-        """Data files that the newest snapshot does not need, for a retention job to remove."""
+        """Data files that the newest snapshot does not need, for a retention job to remove.
+
+        Ask while no load is running: the files that one has written so far are listed too.
+        """
         if not self.root.exists("data"):
             return []
         used = {path for files in self.snapshot().files.values() for path in files}
         found = data_files(self.root.files("data", recursive=True))
         return [file.path for file in found if file.path not in used]
 
+    def _relative(self, path: str) -> str:
+        """Commits name the warehouse's own files from its root, so that it can be moved."""
+        is_own = path.startswith(self.root.child("data/"))
+        return path.removeprefix(self.root.child("")) if is_own else path
+
+    def _absolute(self, path: str) -> str:
+        return self.root.child(path) if path.startswith("data/") else path
+
+
+def _renamed(files: dict[str, FileSizes], rename: Callable[[str], str]) -> dict[str, FileSizes]:
+    return {
+        table: {rename(path): size for path, size in sizes.items()}
+        for table, sizes in files.items()
+    }
+
 
 def _key_hash(table: Table) -> Column:
     return F.xxhash64(*table.key)
