@@ -126,7 +126,9 @@ def back_out_deliveries(
 ) -> DataFrame:
     """Withdraw the deliveries of some days from the loaded facts, and return the repairs.
 
-    A warehouse without facts is first loaded with the whole backlog, as by `upsert_sales`.
+    ``tables`` holds the facts as they were before the backlog, and ``warehouse`` what
+    `upsert_sales` made of the two, with no other load since. A warehouse without facts is
+    brought to that state first.
     """
     target = open_warehouse(spark, tables, warehouse)
     with Scratch(spark) as scratch:
