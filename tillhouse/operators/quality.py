@@ -43,6 +43,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
     required = F.when(F.col("kind") == STORES, F.lit(list(STORE_FIELDS))).otherwise(
         F.lit(list(SALES_FIELDS))
     )
+    missing = F.array_except(required, names)
     extra = F.filter(
         names,
         lambda name, index: (
@@ -50,9 +51,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
         ),
     )
     return headed.groupBy("kind", F.array_join(names, ",").alias("layout")).agg(
-        F.min_by(F.array_join(F.array_except(required, names), ","), "file_name").alias(
-            "missing_columns"
-        ),
+        F.min_by(F.array_join(missing, ","), "file_name").alias("missing_columns"),
         F.min_by(F.array_join(extra, ","), "file_name").alias("extra_columns"),
         F.count("*").alias("file_count"),
         F.min("file_name").alias("first_file"),
@@ -67,13 +66,12 @@ def batch_dating(raw_sales: DataFrame, today: date) -> DataFrame:
     """
     name = F.col("file_name")
     counts = raw_sales.groupBy("file_name", "delivered_at").agg(F.count("*").alias("total_rows"))
+    delay = F.datediff(F.col("delivered_at").cast("date"), "batch_date").cast("bigint")
     return counts.withColumn("batch_date", batch_date(name, today)).select(
         "file_name",
         "delivered_at",
         "batch_date",
         named_date(name).isNotNull().alias("from_name"),
-        F.datediff(F.col("delivered_at").cast("date"), "batch_date")
-        .cast("bigint")
-        .alias("days_after_batch"),
+        delay.alias("days_after_batch"),
         "total_rows",
     )
