@@ -6,9 +6,11 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.awkward import NAMES
-from tests.support import NOW, fact, frame, key, values, write_tables
+from tests.support import NOW, assert_same_rows, fact, frame, key, query, values, write_tables
 from tillhouse.operators import reports
 from tillhouse.plans import publishing
+from tillhouse.plans.sql import statement
+from tillhouse.sources import csv_records
 from tillhouse.sources.folders import Folder
 from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES
 
@@ -62,6 +64,15 @@ def test_any_store_name_survives_the_round_trip_in_order(spark, tmp_path):
     ]
 
 
+def test_reports_too_large_for_one_task_are_read_back_exactly(
+    spark, awkward_dir, configure, monkeypatch
+):
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    exported = publishing.export_reports(spark, awkward_dir)
+    assert_same_rows(exported, query(awkward_dir, statement("export_reports")))
+
+
 def test_a_failed_report_keeps_its_previous_file_and_stops_no_other(spark, tmp_path):
     write_tables(tmp_path, {FACT_SALES: [fact(1, 1)], BATCH_LOG: []})
     output = tmp_path / "out"

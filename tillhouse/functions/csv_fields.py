@@ -50,10 +50,19 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
 
 
 def split_records(text: Column, multiline: bool) -> Column:
-    """The records of a whole file. Blank lines are none, and an unclosed quote spans no lines."""
-    field = rf'(?:"{_QUOTED_BODY}"[^,\n]*+|"[^\n]*+|[^,\n]*+)'
-    record = f"{field}(?:,{field})*+" if multiline else r"[^\n]++"
-    return F.regexp_extract_all(text, F.lit(rf"(?dm)^(?![ \t]*+$){record}"), 0)
+    """The records of a whole file. Blank lines are none.
+
+    From a record whose quotes are still open at the end of the file, every line is taken on its
+    own. That rest is cut off in one piece, so that the end is not sought again for each line.
+    """
+    line_start = r"(?dms)^(?![ \t]*+$)"
+    if not multiline:
+        return F.regexp_extract_all(text, F.lit(rf"{line_start}[^\n]++"), 0)
+    field = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,\n]*+'
+    record = rf"{field}(?:,{field})*+"
+    closed = F.regexp_extract_all(text, F.lit(rf"{line_start}(?:({record})$|.++)"), 1)
+    rest = F.regexp_extract(text, rf"(?s)\A(?:{record}(?:\n|\z))*+(.*+)", 1)
+    return F.concat(F.array_remove(closed, ""), split_records(rest, multiline=False))
 
 
 def split_fields(record: Column) -> Column:
