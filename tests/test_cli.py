@@ -8,7 +8,7 @@ from tillhouse.cli import JOBS, main
 from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES
 
 
-def test_start_run_watch_report_and_job(spark, site, tmp_path, capsys):
+def test_start_run_summarize_watch_report_and_job(spark, site, tmp_path, capsys):
     def tillhouse(*arguments):
         return main([str(argument) for argument in arguments], spark)
 
@@ -20,6 +20,7 @@ def test_start_run_watch_report_and_job(spark, site, tmp_path, capsys):
     site.deliver("sales_20251128.csv", sale_line(1, 2))
     assert tillhouse("run", *folders, "--output", site.output) == 0
 
+    assert tillhouse("summarize", *warehouse) == 0
     site.deliver("sales_20251129.csv", sale_line(1, 3))
     (site.inbox / "sales_cut.csv").touch()
     assert tillhouse("watch", *folders) == 1

@@ -7,12 +7,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, assert_same_rows, records, values
+from tests.awkward import awkward_tables
+from tests.support import NOW, assert_same_rows, fact, query, records, values, write_tables
 from tillhouse.cli import JOBS
-from tillhouse.operators import reports
+from tillhouse.operators import history, reports
 from tillhouse.operators.sequences import versions
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import accepted, validate_sales
+from tillhouse.plans.sql import statement
 from tillhouse.sources import csv_records
 from tillhouse.sources.csv_scan import scan_sales
 from tillhouse.sources.datasets import read_tables
@@ -94,6 +96,24 @@ def test_the_history_of_a_busy_store_is_shared_among_tasks(spark, configure):
     assert largest_task_share(names) < 0.15
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "preview_sales_changes",
+        "sale_correction_history",
+        "back_out_deliveries",
+        "load_whole_files_or_none",
+    ],
+)
+def test_a_small_backlog_meets_only_its_own_facts(spark, tmp_path, name):
+    tables = awkward_tables(seed=7)
+    tables[FACT_SALES] += [fact(999, number**7) for number in range(30_000)]
+    write_tables(tmp_path, tables)
+    at_stake = history.facts_at_stake(*read_tables(spark, tmp_path, FACT_SALES, RAW_SALES))
+    assert 0 < at_stake.count() < len(tables[RAW_SALES])
+    assert_same_rows(JOBS[name](spark, tmp_path), query(tmp_path, statement(name)))
+
+
 def test_the_lines_of_a_large_sales_file_are_numbered_without_a_shuffle(site, monkeypatch):
     monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
     site.deliver("sales.csv")

@@ -13,6 +13,7 @@ import tillhouse
 from tillhouse.plans import analysis, audits, backlog, cleaning, publishing
 from tillhouse.plans.file_load import LoadOptions
 from tillhouse.plans.ingestion import InboxLoader, run_inbox
+from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES, keep_summaries
 from tillhouse.plans.workspace import open_warehouse
 from tillhouse.session import start_session
 from tillhouse.sources.folders import Folder
@@ -80,13 +81,20 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, st
     return publishing.publish_reports(tables, output, options.now or datetime.now())
 
 
+def _summarize(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
+    """store the report figures, so that loads keep them current and reports need no full scan"""
+    keep_summaries(Warehouse(spark, options.warehouse), DAILY_SALES, TOP_STORES)
+    return {}
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
     """run one of the table jobs, and show or save its result"""
     job = JOBS[options.name]
+    settings = vars(options) | {"now": getattr(options, "now", None) or datetime.now()}
     given = {
-        name: value
+        name: settings[name]
         for name in list(inspect.signature(job).parameters)[2:]
-        if (value := getattr(options, name)) is not None
+        if settings[name] is not None
     }
     result = job(spark, options.tables, **given)
     if options.save:
@@ -134,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         ("run", _run, (*loading, "output"), ("now", "multiline_sales", "strict")),
         ("watch", _watch, loading, ("every", "now", "multiline_sales", "strict")),
         ("report", _report, ("warehouse", "output"), ("now",)),
+        ("summarize", _summarize, ("warehouse",), ()),
     ):
         add(commands, name, command.__doc__, required, optional).set_defaults(command=command)
 

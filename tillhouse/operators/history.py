@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import normalize_uuid
 from tillhouse.operators import Keep
 from tillhouse.operators.merge import collapse, earliest, latest
 from tillhouse.operators.sequences import versions
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import BROADCAST_KEYS, estimated_bytes, lookup
 from tillhouse.operators.validation import SALES_RULES, STORE_RULES, accepted, validate
 from tillhouse.tables import FACT_SALES, SALE_KEY
 
@@ -24,6 +25,20 @@ def _before_and_after(old: Column) -> list[Column]:
     ]
 
 
+def facts_at_stake(facts: DataFrame, raw_sales: DataFrame) -> DataFrame:
+    """At least those facts whose keys are in the backlog.
+
+    A backlog that is small, in itself and beside the facts, filters them as they are scanned.
+    Whatever follows then shuffles about a backlog's worth of facts, not all history.
+    """
+    is_minor = 10 * estimated_bytes(raw_sales) <= estimated_bytes(facts)
+    if not is_minor or raw_sales.count() > BROADCAST_KEYS:
+        return facts
+    delivered = F.xxhash64(*(normalize_uuid(F.col(name)) for name in SALE_KEY))
+    hashes = F.broadcast(raw_sales.select(delivered.alias("key_hash")).distinct())
+    return facts.join(hashes, F.xxhash64(*SALE_KEY) == F.col("key_hash"), "left_semi")
+
+
 def preview_changes(facts: DataFrame, raw_sales: DataFrame) -> DataFrame:
     """For each delivered sale, whether a load would insert it, update it or leave it unchanged."""
     rows = accepted(validate(raw_sales, SALES_RULES))

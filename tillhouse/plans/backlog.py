@@ -20,7 +20,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.datasets import read_sales_backlog, read_table, read_tables
 from tillhouse.sources.folders import Location
 from tillhouse.sources.scratch import Scratch, materialize
-from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES, RAW_STORES, SALES_FIELDS
+from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES, RAW_SALES, RAW_STORES, SALES_FIELDS
 
 _BY_ARRIVAL = ["arrival_no"]
 
@@ -33,6 +33,10 @@ def _accepted_stores(spark: SparkSession, tables: Location) -> DataFrame:
     return accepted(validate_stores(read_table(spark, tables, RAW_STORES)))
 
 
+def _facts_at_stake(spark: SparkSession, tables: Location) -> DataFrame:
+    return history.facts_at_stake(*read_tables(spark, tables, FACT_SALES, RAW_SALES))
+
+
 def collapse_repeated_sales(
     spark: SparkSession, tables: Location, now: date = EXPORT_CLOCK
 ) -> DataFrame:
@@ -99,7 +103,8 @@ def load_whole_files_or_none(
         verdicts = change.scratch.keep(deliveries.strict_verdicts(checked))
         applied = lookup(accepted(checked), verdicts.where(~is_loaded), DELIVERY, "left_anti")
 
-        growth = deliveries.new_fact_counts(change.read(FACT_SALES), applied)
+        known = history.facts_at_stake(change.read(FACT_SALES), checked)
+        growth = deliveries.new_fact_counts(known, applied)
         outcomes = verdicts.join(growth, DELIVERY, "left").select(
             *DELIVERY,
             F.when(is_loaded, "loaded").otherwise("failed").alias("outcome"),
@@ -138,7 +143,7 @@ def back_out_deliveries(
             with loading.load(target) as change:
                 loading.apply_sales(change, rows, _BY_ARRIVAL, now)
         withdrawn = history.delivered_between(first_day, last_day)
-        fixes = materialize(history.repairs(read_table(spark, tables, FACT_SALES), rows, withdrawn))
+        fixes = materialize(history.repairs(_facts_at_stake(spark, tables), rows, withdrawn))
     with loading.load(target) as change:
         change.merge(FACT_SALES, fixes, history.apply_repairs)
     return fixes
@@ -146,13 +151,13 @@ def back_out_deliveries(
 
 def preview_sales_changes(spark: SparkSession, tables: Location) -> DataFrame:
     """A dry run of `upsert_sales`: inserts, updates and unchanged sales, before and after."""
-    facts = read_table(spark, tables, FACT_SALES)
+    facts = _facts_at_stake(spark, tables)
     return history.preview_changes(facts, read_sales_backlog(spark, tables))
 
 
 def sale_correction_history(spark: SparkSession, tables: Location) -> DataFrame:
     """The audit trail of every amount or time that loading the backlog overwrites."""
-    facts = read_table(spark, tables, FACT_SALES)
+    facts = _facts_at_stake(spark, tables)
     return history.corrections(facts, read_sales_backlog(spark, tables), materialize)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
-from tillhouse.operators.skew import estimated_bytes
+from tillhouse.operators.skew import BROADCAST_KEYS, estimated_bytes
 from tillhouse.session import run_together
 from tillhouse.sources.folders import FileInfo, Folder, Location
 from tillhouse.sources.frames import read_parquet
@@ -25,8 +25,6 @@ from tillhouse.tables import STORED_TABLES, Table
 # Merges fold all files below this size into their output, so frequent loads do not pile them up.
 SMALL_FILE_BYTES = 16 << 20
 SMALL_FILES_TOLERATED = 16
-# Spark's hash table of this many 64-bit key hashes takes about a quarter of a gigabyte.
-BROADCAST_KEYS = 4_000_000
 
 type FileSizes = dict[str, int]
 type Combine = Callable[[DataFrame, DataFrame], DataFrame]
