@@ -27,8 +27,12 @@ def test_start_run_summarize_watch_report_and_job(spark, site, tmp_path, capsys)
     assert "failed: sales_cut.csv" in capsys.readouterr().err
 
     assert tillhouse("report", *warehouse, "--output", site.output, "--now", "2026-01-02") == 0
+    assert tillhouse("report", "--warehouse", tmp_path / "mistyped", "--output", site.output) == 1
     assert site.report(2)[1] == "2026-01-02,2025-11-28,1,2.00,1.000000,3.00"
 
+    assert tillhouse("job", "report_batches", "--tables", warehouse[1], "--now", "2026-01-03") == 0
+    assert "2026-01-03" in capsys.readouterr().out
+
     saved = tmp_path / "saved"
     assert tillhouse("job", "store_role_totals", "--tables", warehouse[1], "--save", saved) == 0
     counts = values(spark.read.parquet(str(saved)), "store_token", "user_role", "sale_count")

@@ -77,6 +77,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str
 def _report(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
     """write the reports from the warehouse as it stands"""
     tables = Warehouse(spark, options.warehouse).snapshot()
+    if tables.version == 0:
+        return {options.warehouse: "holds no warehouse; the previous reports are left as they are"}
     output = Folder(spark, options.output)
     return publishing.publish_reports(tables, output, options.now or datetime.now())
 

@@ -72,6 +72,7 @@ def past_reports(contributions: DataFrame, dates: int = REPORT_DATES) -> DataFra
 
     A day's figures hold from one of its batches until the next. They are repeated only for the
     snapshots that still show their month, so the work grows with the calendar, not its square.
+    The two lists that are gathered on the way hold one entry per calendar day at most.
     """
     by_batch = Window.partitionBy("transaction_date").orderBy("batch_date")
     states = contributions.select(
