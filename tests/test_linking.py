@@ -2,17 +2,15 @@
 
 import random
 
-import pytest
-
 from tests.support import fact, frame, key, values
 from tillhouse.operators import linking
+from tillhouse.operators.components import components
+from tillhouse.sources.frames import local_frame
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import FACT_SALES
 
 
-@pytest.mark.parametrize("remainder", [0, 100, 10_000])
-def test_a_long_chain_a_crowded_id_and_the_nil_id(spark, monkeypatch, remainder):
-    monkeypatch.setattr(linking, "REMAINDER_EDGES", remainder)
+def test_a_long_chain_a_crowded_id_and_the_nil_id(spark):
     chain, crowd, loners = list(range(1, 1001)), range(2000, 2500), range(3000, 3003)
     random.Random(5).shuffle(chain)
     facts = [fact(store, 10 + place + step) for place, store in enumerate(chain) for step in (0, 1)]
@@ -34,3 +32,22 @@ def test_a_long_chain_a_crowded_id_and_the_nil_id(spark, monkeypatch, remainder)
         *((key(store), key(store), 1) for store in loners),
     ]
     assert len(tables_kept) < 40
+
+
+def test_components_of_a_random_graph_without_broadcasts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(8)
+    links = [
+        (island + draw.randrange(12), island + draw.randrange(12))
+        for island in range(0, 2400, 12)
+        for _ in range(draw.randrange(20))
+    ]
+    roots = {node: node for link in links for node in link}
+    for left, right in links * 12:
+        roots[left] = roots[right] = min(roots[left], roots[right])
+
+    with Scratch(spark) as scratch:
+        found = components(local_frame(spark, links, "left long, right long"), scratch.keep)
+        assert sorted(values(found, "node", "root")) == sorted(
+            (node, root) for node, root in roots.items() if node != root
+        )

@@ -1,17 +1,14 @@
 """Finding shops that are registered under several tokens, as connected components."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import Keep
+from tillhouse.operators.components import components
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.frames import local_frame
 
 # Faulty tills send this id for unrelated sales.
 NIL_ID = "00000000-0000-0000-0000-000000000000"
-REMAINDER_EDGES = 20_000
 
 
 def token_families(facts: DataFrame, keep: Keep) -> DataFrame:
@@ -19,11 +16,10 @@ def token_families(facts: DataFrame, keep: Keep) -> DataFrame:
 
     Tokens that hold the same transaction id are linked, and a family is closed under links.
     """
-    members = components(_links(facts, keep), keep)
-    families = members.groupBy("label").agg(
-        F.min("node").alias("family_token"), F.count("*").alias("family_size")
-    )
-    linked = lookup(members, families, ["label"]).withColumnRenamed("node", "store_token")
+    members = components(_links(facts, keep), keep).toDF("store_token", "family_token")
+    families = keep(members.groupBy("family_token").agg((F.count("*") + 1).alias("family_size")))
+    heads = families.withColumn("store_token", F.col("family_token"))
+    linked = lookup(members, families, ["family_token"]).unionByName(heads)
     tokens = facts.select("store_token").distinct()
     return tokens.join(linked, "store_token", "left").select(
         "store_token",
@@ -44,61 +40,3 @@ def _links(facts: DataFrame, keep: Keep) -> DataFrame:
     shared = keep(lookup(sales, repeated, ["id_hash"], "left_semi").drop("id_hash"))
     anchors = shared.groupBy("transaction_id").agg(F.min("store_token").alias("left"))
     return lookup(shared, anchors, ["transaction_id"]).withColumnRenamed("store_token", "right")
-
-
-def components(edges: DataFrame, keep: Keep) -> DataFrame:
-    """Give each ``node`` of the edges ``left``-``right`` a ``label`` shared by its component.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node picks the neighbour, or itself, with the smallest
-    hash, and nodes with the same pick fuse. At least a quarter of the nodes are expected to go
-    in each pass, so even one long chain takes logarithmically many, on ever smaller tables. The
-    last passes would be all overhead, so a remainder of bounded size is fused in memory.
-    """
-    edges = keep(_distinct_edges(edges, F.col("left"), F.col("right")))
-    passes = []
-    for seed in count():
-        picks = keep(_picks(edges, seed))
-        passes.append(picks)
-        half_fused = lookup(edges, picks.toDF("left", "new_left"), ["left"])
-        fused = lookup(half_fused, picks.toDF("right", "new_right"), ["right"], like=edges)
-        edges = keep(_distinct_edges(fused, F.col("new_left"), F.col("new_right")))
-        if edges.count() <= REMAINDER_EDGES:
-            break
-
-    labels = _fuse_remainder(edges)
-    for picks in reversed(passes):
-        followed = lookup(picks, labels.toDF("label", "final"), ["label"], "left")
-        labels = keep(followed.select("node", F.coalesce("final", "label").alias("label")))
-    return labels
-
-
-def _fuse_remainder(edges: DataFrame) -> DataFrame:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for left, right in edges.collect():
-        parent[root(left)] = root(right)
-    labels = [(node, root(node)) for node in parent]
-    return local_frame(edges.sparkSession, labels, "node string, label string")
-
-
-def _distinct_edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    ends = F.least(one, other).alias("left"), F.greatest(one, other).alias("right")
-    return rows.where(one != other).select(*ends).distinct()
-
-
-def _picks(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-
-    offers = edges.select(
-        F.explode(F.array("left", "right")).alias("node"),
-        F.least(ticket("left"), ticket("right")).alias("ticket"),
-    )
-    return offers.groupBy("node").agg(F.min("ticket")["node"].alias("label"))
