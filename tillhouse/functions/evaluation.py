@@ -1,6 +1,6 @@
-"""Control over how often Spark evaluates an expression."""
+"""Working columns: how often Spark evaluates them, and what they may be called."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,12 @@ def computed_once(*columns: Column | str) -> Column:
     that come out of a one-row generator are out of a pushdown's reach.
     """
     return F.inline(F.array(F.struct(*columns)))
+
+
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the frames."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import spare_name
+
 # Spark's hash table of this many 64-bit key hashes takes about a quarter of a gigabyte.
 BROADCAST_KEYS = 4_000_000
 
@@ -64,7 +66,7 @@ def lookup(
     if not (busy := busy_keys(sampled, tasks)[:_SALTED_KEYS]):
         return rows.join(table, list(key), how)
 
-    salts = F.when(key_hash.isin(busy), tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    salt, salts = spare_name("salt", rows, table), F.when(key_hash.isin(busy), tasks).otherwise(1)
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*key, salt], how).drop(salt)
