@@ -25,13 +25,14 @@ def prose(seed, words=60):
 
 def odd_documents(long_words=40_000):
     """(doc_id, text) with nulls, blanks, other scripts, ties, repeats and a very long text."""
+    scripts = "İstanbul ΟΔΟΣ e\u0301 \u0301 漢字かな 😀"
     return [
         (9001, None),
         (9002, ""),
         (9003, " \t\n\r\x0b\x0c"),
         (9004, "One"),
         (9005, "two\u00a0 WORDS\u2003\n\n"),
-        (9006, "İstanbul ΟΔΟΣ e\u0301 \u0301 漢字かな 😀 nul\x00byte \x1c\x85 it's 12.5% <|endoftext|>x"),
+        (9006, f"{scripts} nul\x00byte \x1c\x85 it's 12.5% <|endoftext|>x"),
         (9007, "x" * 30_000),
         (9008, prose("long", long_words)),
         (9009, prose("twice")),

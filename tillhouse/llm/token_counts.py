@@ -5,7 +5,6 @@ from functools import partial
 from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
