@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.evaluation import spare_name
+from tillhouse.llm.arrays import struct_array
 from tillhouse.llm.isolation_forest import IsolationForest
-from tillhouse.llm.rule_statistics import rule_statistics
+from tillhouse.llm.rule_statistics import COUNTS, count_block, rule_statistics
+from tillhouse.llm.tasks import from_text
 from tillhouse.sources.scratch import Scratch, materialize
 
 MIN_WORDS = 20
@@ -21,6 +22,17 @@ _TREES = 200
 _TREE_ROWS = 32
 # Scores lie between 0 and 1. Thresholds are tried at this many even steps.
 _SCORE_STEPS = 10_000
+# The forest's features: the ratios that hand-written quality rules put limits on.
+_RATIOS = (
+    ("word_chars", "n_words"),
+    ("n_symbols", "n_words"),
+    ("n_symbols", "word_chars"),
+    ("n_symbol_words", "n_words"),
+    ("n_letter_words", "n_words"),
+    ("n_top_word", "n_words"),
+    ("n_repeat_words", "n_words"),
+    ("n_dup_lines", "n_lines"),
+)
 
 
 @dataclass(frozen=True)
@@ -28,13 +40,22 @@ class QualityModel:
     """A forest and the highest anomaly score that a document may have."""
 
     forest: IsolationForest
-    threshold: float
+    threshold: float = 1.0
 
-    def verdict(self, counts: Column) -> dict[str, Column]:
-        """The columns ``base_failed``, ``kept`` and ``anomaly_score`` for `rule_statistics`."""
-        failed, score = _fails_base_rules(counts), _anomaly_score(self.forest, counts)
+    def judge(self, counts: pa.StructArray) -> pa.StructArray:
+        """``base_failed``, ``kept`` and ``anomaly_score`` for a batch of `rule_statistics`."""
+        failed, score = _fails_base_rules(_fields(counts)), self.forest.score(_features(counts))
         kept = ~failed & (score <= self.threshold)
-        return {"base_failed": failed, "kept": kept, "anomaly_score": score}
+        return struct_array(base_failed=failed, kept=kept, anomaly_score=score)
+
+    def verdict(self, counts: Column | str) -> Column:
+        """`judge` for a column."""
+
+        @F.arrow_udf("struct<base_failed: boolean, kept: boolean, anomaly_score: double>")
+        def judge(batch: pa.Array) -> pa.Array:
+            return self.judge(batch)
+
+        return judge(counts)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -47,8 +68,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     """
     counted = materialize(_count(docs))
     model = fit_quality_model(counted, labels, fit_rows)
-    verdict = model.verdict(F.col("counts"))
-    return counted.withColumns(verdict).select("doc_id", "counts.*", *verdict)
+    judged = counted.withColumn("verdict", model.verdict("counts"))
+    return judged.select("doc_id", "counts.*", "verdict.*")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -57,9 +78,12 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROW
     The texts are counted once to fit the model and once to apply it, and so are never shuffled.
     """
     model = fit_quality_model(_count(docs), labels, fit_rows)
-    counts = spare_name("counts", docs)
-    counted = docs.withColumn(counts, rule_statistics(docs.sparkSession))
-    return counted.where(model.verdict(F.col(counts))["kept"]).drop(counts)
+
+    # Counting and judging in one function takes one Python worker per task instead of two.
+    def is_kept(texts: pa.Array) -> pa.Array:
+        return model.judge(count_block(texts)).field("kept")
+
+    return docs.where(from_text(docs.sparkSession, is_kept, "boolean"))
 
 
 def fit_quality_model(
@@ -84,32 +108,18 @@ def _count(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", rule_statistics(docs.sparkSession).alias("counts"))
 
 
-def _fails_base_rules(counts: Column) -> Column:
-    repeats_itself = 100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words
-    return (counts.n_words < MIN_WORDS) | repeats_itself
-
+def _fails_base_rules(counts: Column | dict[str, np.ndarray]) -> Column | np.ndarray:
+    repeats_itself = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
+    return (counts["n_words"] < MIN_WORDS) | repeats_itself
 
-def _features(counts: Column) -> Column:
-    """The ratios that hand-written quality rules put limits on. None grows with a text's length."""
-    ratios = [
-        (counts.word_chars, counts.n_words),
-        (counts.n_symbols, counts.n_words),
-        (counts.n_symbols, counts.word_chars),
-        (counts.n_symbol_words, counts.n_words),
-        (counts.n_letter_words, counts.n_words),
-        (counts.n_top_word, counts.n_words),
-        (counts.n_repeat_words, counts.n_words),
-        (counts.n_dup_lines, counts.n_lines),
-    ]
-    return F.array(*(part / F.greatest(whole, F.lit(1)) for part, whole in ratios))
 
+def _fields(counts: pa.StructArray) -> dict[str, np.ndarray]:
+    return {name: counts.field(name).to_numpy() for name in COUNTS}
 
-def _anomaly_score(forest: IsolationForest, counts: Column) -> Column:
-    @F.arrow_udf("double")
-    def score(features: pa.Array) -> pa.Array:
-        return pa.array(forest.score(features.flatten().to_numpy().reshape(len(features), -1)))
 
-    return score(_features(counts))
+def _features(counts: pa.StructArray) -> np.ndarray:
+    fields = _fields(counts)
+    return np.column_stack([fields[part] / np.maximum(fields[whole], 1) for part, whole in _RATIOS])
 
 
 def _draw_points(labelled: DataFrame, limit: int) -> np.ndarray:
@@ -117,13 +127,13 @@ def _draw_points(labelled: DataFrame, limit: int) -> np.ndarray:
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
     # Thinning out first spares every task from sending its own best rows.
     likely = labelled.where(ticket * labelled.count() < 2 * limit)
-    points = likely.select(ticket.alias("ticket"), _features(F.col("counts")).alias("features"))
-    drawn = points.orderBy("ticket", "features").limit(limit).collect()
-    return np.array([row.features for row in drawn])
+    drawn = likely.orderBy(ticket, "counts").limit(limit).toArrow()
+    return _features(drawn["counts"].combine_chunks())
 
 
 def _calibrate(labelled: DataFrame, forest: IsolationForest) -> float:
-    step = F.ceil(_anomaly_score(forest, F.col("counts")) * _SCORE_STEPS).alias("step")
+    score = QualityModel(forest).verdict("counts")["anomaly_score"]
+    step = F.ceil(score * _SCORE_STEPS).alias("step")
     bad, good = histogram = np.zeros((2, _SCORE_STEPS + 1), np.int64)
     for is_good, place, count in labelled.groupBy("good", step).count().collect():
         histogram[int(is_good), place] = count
