@@ -13,7 +13,7 @@ from tillhouse.sources.frames import local_frame
 _SYLLABLES = "an be ci do er fu ga hé in jo ku la mi ño op qu re ßa ti ur".split()
 # Names that the operators use for results or for working columns.
 _CLASHING = """
-    _site _template _lines _keys _found _salt _counts _identity _copy site keys counts found row
+    _site _template _lines _keys _found _salt _id _hash _copy site keys counts found row
     matches fingerprint first rank bucket whole n count end kept n_words spans hex rest payload
 """.split()
 

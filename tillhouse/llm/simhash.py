@@ -67,19 +67,21 @@ def drop_near_duplicates(
     That is the row with the smallest id, where null comes last. Equal ids go by the hash of the
     text, and of rows that are equal in both, one stays.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("has_no_id"), "doc_id", F.xxhash64("text").alias("hash")
-    )
+    identity = {
+        spare_name("has_no_id", docs): F.col("doc_id").isNull(),
+        spare_name("id", docs): F.coalesce("doc_id", F.lit(0)),
+        spare_name("hash", docs): F.xxhash64("text"),
+    }
+    rows, key, copy = docs.withColumns(identity), list(identity), spare_name("copy", docs)
     print_ = fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")
-    prints = materialize(docs.select(identity.alias("identity"), print_))
+    prints = materialize(rows.select(F.struct(*key).alias("identity"), print_))
     groups = _firsts_of_groups(prints, F.col("identity"), max_distance, TILE_ROWS)
     surplus = lookup(prints, groups, ["fingerprint"]).where("identity != first")
 
-    key, copy = spare_name("identity", docs), spare_name("copy", docs)
     # Spark applies this rank filter on both sides of the shuffle, which the join then reuses.
-    copies = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
-    distinct = docs.withColumn(key, identity).withColumn(copy, copies).where(F.col(copy) == 1)
-    return distinct.join(surplus.select("identity").toDF(key), key, "left_anti").drop(key, copy)
+    copies = F.row_number().over(Window.partitionBy(*key).orderBy("doc_id"))
+    distinct = rows.withColumn(copy, copies).where(F.col(copy) == 1)
+    return distinct.join(surplus.select("identity.*"), key, "left_anti").drop(*key, copy)
 
 
 def _firsts_of_groups(
