@@ -106,28 +106,40 @@ def test_late_sale_counts_are_exact(spark, data_dir):
     assert_same_rows(counts, query(data_dir / "sf0.01", statement("seen_and_final_sales")))
 
 
-def test_a_fixed_delay_is_learned_even_for_days_with_nothing_seen(spark):
-    days = [date(2025, 8, 29) - timedelta(days=age) for age in range(60)]
+def estimates(spark, sales_by_age_and_lag):
+    """(seen, estimated) for the 14 newest days, newest first."""
+    cut_off = date(2025, 8, 29)
+    sales = [pair for pair, count in sales_by_age_and_lag.items() for _ in range(count)]
     facts = [
-        fact(1, number, day.isoformat(), batch_date=day + timedelta(days=2))
-        for number, day in enumerate(days * 10)
+        fact(1, number, str(cut_off - timedelta(age)), batch_date=cut_off - timedelta(age - lag))
+        for number, (age, lag) in enumerate(sales)
     ]
-    result = lateness.final_sales_estimates(frame(spark, FACT_SALES, facts), days[0])
-    assert set(values(result, "seen_sales", "estimated_sales")) == {(0, 10.0), (10, 10.0)}
+    result = lateness.final_sales_estimates(frame(spark, FACT_SALES, facts), cut_off, materialize)
+    rows = sorted(values(result, "transaction_date", "seen_sales", "estimated_sales"))
+    return [row[1:] for row in reversed(rows)]
+
+
+def test_a_fixed_delay_is_learned_even_for_days_with_nothing_seen(spark):
+    assert estimates(spark, {(age, 2): 10 for age in range(60)}) == [(0, 10)] * 2 + [(10, 10)] * 12
+
+
+def test_delays_of_a_hundred_days_are_learned(spark):
+    sales = {(age, lag): 20 for age in range(150) for lag in (0, 100)}
+    assert estimates(spark, sales) == [(20, 40)] * 14
 
 
-def test_one_giant_day_does_not_distort_the_other_estimates():
-    triangle = np.zeros((60, 60))
-    triangle[:, 0], triangle[1:, 1] = 70, 30
-    triangle[40, :2] = 0, 100_000
-    assert lateness.outstanding_sales(triangle)[:2] == pytest.approx([30, 0], rel=0.2)
+def test_a_giant_day_and_an_ancient_sale_do_not_distort_the_other_estimates(spark):
+    sales = {(age, lag): count for age in range(60) for lag, count in enumerate((70, 30))}
+    sales |= {(40, 0): 0, (40, 1): 100_000, (9000, 8990): 1}
+    outstanding = [estimate - seen for seen, estimate in estimates(spark, sales)]
+    assert outstanding[:2] == pytest.approx([30, 0], rel=0.2, abs=0.5)
 
 
 def test_late_sale_estimates_are_sane_and_ignore_unseen_facts(spark, awkward_dir, empty_dir):
     facts, cut_off = read_table(spark, awkward_dir, FACT_SALES), date(2025, 3, 1)
     columns = ("transaction_date", "seen_sales", "estimated_sales")
-    informed = values(lateness.final_sales_estimates(facts, cut_off), *columns)
+    informed = values(lateness.final_sales_estimates(facts, cut_off, materialize), *columns)
     seen = facts.where(F.col("batch_date") <= cut_off)
-    assert values(lateness.final_sales_estimates(seen, cut_off), *columns) == informed
+    assert values(lateness.final_sales_estimates(seen, cut_off, materialize), *columns) == informed
     assert all(count <= estimate < float("inf") for _, count, estimate in informed)
     assert values(analysis.estimate_late_sales(spark, empty_dir), *columns[1:]) == [(0, 0.0)] * 14

@@ -2,14 +2,19 @@
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import clock, money
+from tillhouse.operators import Keep
 from tillhouse.operators.aggregates import daily_figures, dated, dated_and_priced, sale_day
 from tillhouse.operators.reports import DAILY_FIGURES, REPORT_DATES
 
+# A day is compared with the same weekday of this many weeks.
+_USUAL_WEEKS = 5
+# Decimal sums do not depend on the order of the rows, so reruns give the same estimates.
+_WEIGHT = "decimal(24,6)"
+
 
 def _delivered(facts: DataFrame) -> DataFrame:
     return dated(facts).where(F.col("batch_date").isNotNull())
@@ -115,60 +120,63 @@ def _month_retirements(contributions: DataFrame, dates: int) -> DataFrame:
     )
 
 
-def final_sales_estimates(
-    facts: DataFrame, cut_off: date, days: int = 14, history_weeks: int = 14
-) -> DataFrame:
+def final_sales_estimates(facts: DataFrame, cut_off: date, keep: Keep, days: int = 14) -> DataFrame:
     """For the ``days`` up to ``cut_off``, estimate how many sales each will end up with.
 
-    The estimate uses only facts delivered by the cut-off. ``final_sales`` counts all facts of the
-    day, so a cut-off in the past shows how well the estimate does.
+    Delays are learned from all facts delivered by the cut-off, and from no others.
+    ``final_sales`` counts all facts of the day, so a past cut-off shows how good the estimate is.
+
+    A day's size is judged by its own count to the extent that it is complete, and otherwise by
+    the same weekday of the last weeks (Benktander's method), so an empty newest day gets one too.
     """
+    age, lag, count = F.col("age"), F.col("lag"), F.col("count")
     sales = _delivered(facts).select(
         F.datediff(clock.day(cut_off), sale_day()).alias("age"),
         F.greatest(_lag(), F.lit(0)).alias("lag"),
     )
-    age, is_seen = F.col("age"), F.col("lag") <= F.col("age")
-
-    span = max(7 * history_weeks, days)
-    triangle = np.zeros((span, span))
-    cells = sales.where(age.between(0, span - 1) & is_seen).groupBy("age", "lag").count()
-    for cell in cells.collect():
-        triangle[cell["age"], cell["lag"]] = cell["count"]
-    outstanding = F.lit(outstanding_sales(triangle)[:days].tolist())
-
-    calendar = facts.sparkSession.range(days, numPartitions=1).selectExpr("int(id) AS age")
-    counts = (
-        sales.where(age.between(0, days - 1))
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("age")
-        .agg(F.count_if(is_seen).alias("seen_sales"), F.count("lag").alias("final_sales"))
-    )
-    return counts.select(
-        F.date_sub(clock.day(cut_off), age).alias("transaction_date"),
-        "seen_sales",
-        "final_sales",
-        (F.col("seen_sales") + F.get(outstanding, age)).alias("estimated_sales"),
+    span = days + 7 * (_USUAL_WEEKS - 1)
+    calendar = facts.sparkSession.range(span, numPartitions=1).selectExpr("int(id)", "id", "0")
+    cells = keep(sales.where(age >= 0).groupBy("age", "lag").count().union(calendar))
+
+    seen = cells.where(lag <= age).withColumn("seen", F.sum(count).over(Window.partitionBy("age")))
+    # A one-off giant of a day must not drown out what the others teach.
+    sizes = seen.where("seen > 0").select("age", "seen").distinct()
+    ceiling = F.lit(3 * (sizes.agg(F.median("seen")).first()[0] or 1))
+    weight = count * ceiling / F.greatest("seen", ceiling)
+    taught = seen.withColumn("weight", weight.cast(_WEIGHT))
+
+    same_weekday = Window.partitionBy(age % 7).orderBy("age").rowsBetween(0, _USUAL_WEEKS - 1)
+    whole_days = F.greatest(F.sum("complete").over(same_weekday), F.lit(1))
+    usual, missing = F.sum("weight").over(same_weekday) / whole_days, 1 - F.col("complete")
+    return (
+        taught.groupBy("age", "seen")
+        .agg(F.sum("weight").alias("weight"))
+        .join(keep(_completion(taught)), "age")
+        .join(cells.groupBy("age").agg(F.sum(count).alias("final_sales")), "age")
+        .withColumn("outstanding", missing * (F.col("seen") + missing * usual))
+        .where(age < days)
+        .select(
+            F.date_sub(clock.day(cut_off), age).alias("transaction_date"),
+            F.col("seen").alias("seen_sales"),
+            "final_sales",
+            (F.col("seen") + F.col("outstanding")).alias("estimated_sales"),
+        )
     )
 
 
-def outstanding_sales(triangle: np.ndarray) -> np.ndarray:
-    """Expected undelivered sales by a day's age, from delivered counts by age and lag.
+def _completion(taught: DataFrame) -> DataFrame:
+    """By the chain ladder, the share of a day's sales that is ``complete`` at each ``age``.
 
-    The chain ladder gives the share of a day's sales that is in at each age. A day's size is
-    then judged by its own count to the extent that it is complete, and otherwise by the same
-    weekday of the last five weeks (Benktander's method), so an empty newest day still gets one.
+    A sale is evidence for every age from its lag to that of its day. The windows run over one row
+    per lag or age that occurs, which is a calendar's worth at most.
     """
-    seen = triangle.sum(axis=1)
-    # A one-off giant of a day must not drown out what the others teach.
-    ceiling = 3 * np.median(seen[seen > 0]) if seen.any() else 1
-    taught = triangle * (ceiling / np.maximum(seen, ceiling))[:, None]
-
-    ages = np.arange(len(triangle))
-    old_enough = ages[:, None] >= ages[None, :]
-    in_by_lag = (taught.cumsum(axis=1) * old_enough).sum(axis=0)
-    already_in = 1 - taught.sum(axis=0) / np.maximum(in_by_lag, 1)
-    complete = np.append(np.cumprod(already_in[:0:-1])[::-1], 1.0)
-
-    weeks = [slice(age, age + 35, 7) for age in ages]
-    usual = np.array([taught[same].sum() / max(complete[same].sum(), 1) for same in weeks])
-    return (1 - complete) * (seen + (1 - complete) * usual)
+    arrivals = taught.selectExpr("lag AS age", "weight AS arriving", "weight AS evidence")
+    ends = taught.selectExpr("age + 1", "0", "-weight")
+    steps = arrivals.union(ends).groupBy("age").sum("arriving", "evidence").toDF(*arrivals.columns)
+    # Lags that only a few ancient or misdated sales have reached say little about today's.
+    least_evidence = F.sum("arriving").over(Window.partitionBy()) / 10
+    evidence = F.greatest(F.sum("evidence").over(Window.orderBy("age")), least_evidence, F.lit(1))
+    later = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
+    return steps.withColumn("in_before", 1 - F.col("arriving").cast("double") / evidence).select(
+        "age", F.coalesce(F.product("in_before").over(later), F.lit(1.0)).alias("complete")
+    )

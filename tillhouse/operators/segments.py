@@ -12,7 +12,6 @@ FEATURES = ("morning_share", "evening_share", "weekend_share", "log_amount")
 
 # Learning stops once no more than this share of the stores would still change segment.
 _SETTLED_SHARE = 0.01
-_MAX_PASSES = 300
 # Decimal sums do not depend on the order of the rows, so reruns find the same centres.
 _EXACT = "decimal(18,14)"
 
@@ -42,8 +41,8 @@ def segment(features: DataFrame, keep: Keep, segments: int = 5) -> DataFrame:
     """Add a ``segment`` from 0 to `store_features`; low numbers tend to have small tickets.
 
     Lloyd's algorithm starts from equal-count bands of ticket size, where MLlib's would start at
-    random. So reruns agree, and since every pass lowers the cost, the result is never worse
-    than those bands. A pass is one aggregation that returns a row per segment.
+    random. So reruns agree, and since every pass lowers the cost, learning ends, and never
+    worse than those bands. A pass is one aggregation that returns a row per segment.
     """
     by_ticket = features.orderBy("log_amount", "store_token")
     points = keep(
@@ -53,7 +52,7 @@ def segment(features: DataFrame, keep: Keep, segments: int = 5) -> DataFrame:
     )
     labels = _equal_bands(points, segments)
     centres, _ = _measure(points, labels, labels)
-    for _ in range(_MAX_PASSES if centres else 0):
+    while centres:
         nearest = _nearest(centres)
         moved_centres, moving_share = _measure(points, nearest, labels)
         if moving_share <= _SETTLED_SHARE:

@@ -123,4 +123,5 @@ def estimate_late_sales(
     spark: SparkSession, tables: Location, cut_off: date = date(2025, 8, 29)
 ) -> DataFrame:
     """How many sales the two weeks up to ``cut_off`` could be expected to end up with."""
-    return lateness.final_sales_estimates(read_table(spark, tables, FACT_SALES), cut_off)
+    facts = read_table(spark, tables, FACT_SALES)
+    return lateness.final_sales_estimates(facts, cut_off, materialize)
