@@ -14,3 +14,15 @@ def instant(now: datetime) -> Column:
 def day(when: date) -> Column:
     """The calendar day of a date or of a clock reading."""
     return F.lit(date(when.year, when.month, when.day).isoformat()).cast("date")
+
+
+def micros(reading: Column | str) -> Column:
+    """Microseconds since 1970 on a clock without a zone.
+
+    Spark's own difference of two timestamps goes through the session's zone, and so gains or
+    loses an hour where that changes to daylight saving.
+    """
+    time = F.col(reading) if isinstance(reading, str) else reading
+    minutes = (F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)) * 60
+    seconds = F.extract(F.lit("SECOND"), time)
+    return (minutes + F.minute(time)) * 60_000_000 + (seconds * 1_000_000).cast("bigint")

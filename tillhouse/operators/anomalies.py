@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money
+from tillhouse.functions import clock, money
 from tillhouse.operators.aggregates import dated, dated_and_priced, store_days
 
 
@@ -27,12 +27,11 @@ def charge_bursts(facts: DataFrame, gap_seconds: int = 120) -> DataFrame:
     """
     charge = ["receipt_token", "store_token", "amount"]
     gap = gap_seconds * 1_000_000
-    year_one = F.lit("0001-01-01").cast("timestamp_ntz")
-    elapsed = F.timestamp_diff("MICROSECOND", year_one, F.col("transaction_time"))
+    elapsed = clock.micros("transaction_time")
     slots = (
         dated(facts)
         .where(F.col("receipt_token").isNotNull() & (F.col("amount") > 0))
-        .groupBy(*charge, F.call_function("div", elapsed, F.lit(gap)).alias("slot"))
+        .groupBy(*charge, (elapsed - F.pmod(elapsed, F.lit(gap))).alias("slot"))
         .agg(
             F.min("transaction_time").alias("first_time"),
             F.max("transaction_time").alias("last_time"),
@@ -40,7 +39,7 @@ def charge_bursts(facts: DataFrame, gap_seconds: int = 120) -> DataFrame:
         )
     )
     by_time = Window.partitionBy(*charge).orderBy("slot")
-    pause = F.timestamp_diff("MICROSECOND", F.lag("last_time").over(by_time), F.col("first_time"))
+    pause = clock.micros("first_time") - F.lag(clock.micros("last_time")).over(by_time)
     is_alone = F.lag("slot").over(by_time).isNull() & F.lead("slot").over(by_time).isNull()
     excess = F.col("amount") * (F.col("charge_count") - 1)
     return (
