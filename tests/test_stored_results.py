@@ -37,14 +37,17 @@ def test_a_second_run_on_the_same_warehouse_changes_nothing(spark, awkward_dir,
 )
 def test_rejected_rows_are_quarantined_as_delivered(spark, awkward_dir, tmp_path, job, raw):
     verdicts = job(spark, awkward_dir, tmp_path / "out")
-    quarantined = spark.read.parquet(str(tmp_path / "out/verdict=quarantined")).select(
+    (run,) = (tmp_path / "out").iterdir()
+    assert_same_rows(job(spark, awkward_dir, tmp_path / "out"), records(verdicts))
+    assert len(list((tmp_path / "out").iterdir())) == 2
+    quarantined = spark.read.parquet(str(run / "verdict=quarantined")).select(
         "arrival_no", "file_name", "delivered_at", "original.*", "reject_reason"
     )
     rejected = f"""SELECT r.*, reject_reason
                    FROM {raw} r JOIN ({statement(job.__name__)}) USING (arrival_no)
                    WHERE reject_reason IS NOT NULL"""
     assert_same_rows(quarantined, query(awkward_dir, rejected))
-    accepted = spark.read.parquet(str(tmp_path / "out/verdict=accepted"))
+    accepted = spark.read.parquet(str(run / "verdict=accepted"))
     assert_same_rows(
         accepted.select(*verdicts.columns), records(verdicts.where("reject_reason IS NULL"))
     )

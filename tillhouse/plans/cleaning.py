@@ -1,6 +1,7 @@
 """Jobs that clean, check and profile a backlog before any of it is loaded."""
 
-from datetime import date
+from datetime import UTC, date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,13 +69,14 @@ def validate_store_rows(
 
 
 def _write_by_verdict(validated: DataFrame, output: Location | None) -> DataFrame:
-    """Write a new Parquet folder in one pass, and read it back.
+    """Write a new subfolder ``run-<time>-<id>`` in one pass, and read it back.
 
     ``verdict=accepted`` holds the typed rows, and ``verdict=quarantined`` the rejected ones with
     their ``original`` text.
     """
     spark, is_accepted = validated.sparkSession, validation.is_accepted()
-    path = output_folder(spark, output).path
+    run = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    path = output_folder(spark, output).child(run)
     rows = validated.withColumn("original", F.when(~is_accepted, F.col("original")))
     verdict = F.when(is_accepted, "accepted").otherwise("quarantined")
     rows.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(path)
