@@ -20,6 +20,7 @@ def test_start_run_summarize_watch_report_and_job(spark, site, tmp_path, capsys)
     site.deliver("sales_20251128.csv", sale_line(1, 2))
     assert tillhouse("run", *folders, "--output", site.output) == 0
 
+    assert tillhouse("audit", "--history", site.history, *warehouse) == 0
     assert tillhouse("summarize", *warehouse) == 0
     site.deliver("sales_20251129.csv", sale_line(1, 3))
     (site.inbox / "sales_cut.csv").touch()

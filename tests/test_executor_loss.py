@@ -8,7 +8,6 @@ from tests.site import sale_line, store_line
 from tests.support import NOW, assert_same_rows, query
 from tillhouse.cli import JOBS
 from tillhouse.plans.sql import statement
-from tillhouse.sources import csv_records
 from tillhouse.tables import DIM_STORES, FACT_SALES
 
 
@@ -43,8 +42,7 @@ def test_table_jobs(spark, awkward_dir, name):
     assert_same_rows(JOBS[name](spark, awkward_dir), query(awkward_dir, statement(name)))
 
 
-def test_records_of_split_files_keep_their_order(site, monkeypatch):
-    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+def test_records_of_split_files_keep_their_order(site):
     numbers = [str(number) for number in range(1000)]
     site.deliver("sales.csv", *(sale_line(1, 1, amount=n, receipt=n) for n in numbers))
     site.deliver("stores.csv", *(store_line(1, f'"Floor\n{n}"', group=n) for n in numbers))

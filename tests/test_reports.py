@@ -10,7 +10,7 @@ from tests.support import NOW, assert_same_rows, fact, frame, key, query, values
 from tillhouse.operators import reports
 from tillhouse.plans import publishing
 from tillhouse.plans.sql import statement
-from tillhouse.sources import csv_records
+from tillhouse.sources.datasets import Dataset
 from tillhouse.sources.folders import Folder
 from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES
 
@@ -54,20 +54,17 @@ def test_any_store_name_survives_the_round_trip_in_order(spark, tmp_path):
     stores = [{"store_token": key(n), "store_name": name} for n, name in enumerate(NAMES)]
     facts = [fact(number, 1) for number in range(len(NAMES))]
     write_tables(tmp_path, {DIM_STORES: stores, FACT_SALES: facts, BATCH_LOG: []})
-    publishing.export_reports(spark, tmp_path, tmp_path / "out")
+    output = Folder(spark, tmp_path / "out")
+    written, _ = publishing.publish_reports(Dataset(spark, tmp_path), output, NOW)
 
     with open(tmp_path / "out/output_3_top_stores.csv", newline="", encoding="utf-8") as file:
         assert [row["store_name"] for row in csv.DictReader(file)] == [n or "" for n in NAMES]
-    read_back = publishing.published_rows(Folder(spark, tmp_path / "out")).where("rnk = 1")
-    assert sorted(values(read_back, "row_no", "store_name")) == [
-        (number, name or None) for number, name in enumerate(NAMES, 1)
-    ]
+    returned = publishing.published_rows(written).where("rnk = 1")
+    assert "" in NAMES
+    assert sorted(values(returned, "row_no", "store_name")) == list(enumerate(NAMES, 1))
 
 
-def test_reports_too_large_for_one_task_are_read_back_exactly(
-    spark, awkward_dir, configure, monkeypatch
-):
-    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+def test_reports_too_large_for_one_task_are_read_back_exactly(spark, awkward_dir, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     exported = publishing.export_reports(spark, awkward_dir)
     assert_same_rows(exported, query(awkward_dir, statement("export_reports")))

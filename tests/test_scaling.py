@@ -15,7 +15,6 @@ from tillhouse.operators.sequences import versions
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import accepted, validate_sales
 from tillhouse.plans.sql import statement
-from tillhouse.sources import csv_records
 from tillhouse.sources.csv_scan import scan_sales
 from tillhouse.sources.datasets import read_tables
 from tillhouse.sources.folders import Folder
@@ -103,6 +102,7 @@ def test_the_history_of_a_busy_store_is_shared_among_tasks(spark, configure):
         "sale_correction_history",
         "back_out_deliveries",
         "load_whole_files_or_none",
+        "refresh_top_stores",
     ],
 )
 def test_a_small_backlog_meets_only_its_own_facts(spark, tmp_path, name):
@@ -114,8 +114,31 @@ def test_a_small_backlog_meets_only_its_own_facts(spark, tmp_path, name):
     assert_same_rows(JOBS[name](spark, tmp_path), query(tmp_path, statement(name)))
 
 
-def test_the_lines_of_a_large_sales_file_are_numbered_without_a_shuffle(site, monkeypatch):
-    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+@pytest.mark.parametrize("name", ["sale_correction_history", "refresh_top_stores", "repairs"])
+def test_facts_outside_a_small_backlog_reach_no_shuffle(spark, configure, tmp_path, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    tables = awkward_tables(seed=7)
+    tables[FACT_SALES] += [fact(999, number**7) for number in range(30_000)]
+    write_tables(tmp_path, tables)
+    context = spark.sparkContext
+
+    context.setJobGroup(name, name)
+    if name == "repairs":
+        facts, raw = read_tables(spark, tmp_path, FACT_SALES, RAW_SALES)
+        rows = accepted(validate_sales(raw, NOW))
+        history.repairs(facts, rows, F.col("arrival_no") % 2 == 0).collect()
+    else:
+        JOBS[name](spark, tmp_path).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert 0 < max(store.lastStageAttempt(s).shuffleWriteRecords() for s in stages) < 10_000
+
+
+def test_the_lines_of_a_large_sales_file_are_numbered_without_a_shuffle(site):
     site.deliver("sales.csv")
     plan = plan_of(scan_sales(site.spark, Folder(site.spark, site.inbox).files()))
-    assert "Exchange" not in plan[: plan.index("FileScan text")]
+    assert "Exchange" not in plan[: plan.index("FileScan parquet")]

@@ -14,7 +14,6 @@ from tillhouse.plans import publishing
 from tillhouse.plans.sql import statement
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES, keep_summaries
 from tillhouse.plans.workspace import open_warehouse
-from tillhouse.sources import warehouse as storage
 from tillhouse.sources.inbox import Inbox
 from tillhouse.streaming.deliveries import read_delivery_stream, stream_deliveries
 from tillhouse.streaming.inbox import InboxWatcher
@@ -30,11 +29,11 @@ def forget_last_increment(checkpoint: Path):
     (checkpoint / "commits" / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 1 << 30], ids=["large files", "small files"])
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
 def test_shuffled_restarted_and_repeated_increments(
-    spark, awkward_dir, tmp_path, monkeypatch, configure, small_file_bytes
+    spark, awkward_dir, tmp_path, configure, threshold
 ):
-    monkeypatch.setattr(storage, "SMALL_FILE_BYTES", small_file_bytes)
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     configure({"spark.sql.files.maxRecordsPerFile": 200})
     warehouse = open_warehouse(spark, awkward_dir, tmp_path / "warehouse", *STORED_TABLES)
     keep_summaries(warehouse, DAILY_SALES, TOP_STORES)
@@ -92,8 +91,9 @@ def test_a_restarted_watcher_takes_old_files_and_repeated_names_once(site, monke
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Inbox, "archive", stop)
         InboxWatcher(site.loader()).drain()
+    committed = site.warehouse.snapshot().folders_of(DIM_STORES)
     InboxWatcher(site.loader()).drain()
-    assert site.pending() == [] and site.warehouse.snapshot().version == 1
+    assert site.pending() == [] and site.warehouse.snapshot().folders_of(DIM_STORES) == committed
 
     site.deliver("stores.csv", store_line(1, "New"), landed=6 * YEAR)
     site.deliver("stores_late.csv", store_line(2, "Late"), landed=YEAR)
@@ -101,14 +101,22 @@ def test_a_restarted_watcher_takes_old_files_and_repeated_names_once(site, monke
     assert site.stored(DIM_STORES, "store_name") == [("Late",), ("New",)]
 
 
-def test_a_running_watcher_picks_files_up_as_they_land(site):
-    running = InboxWatcher(site.loader()).start(every="200 milliseconds")
+def test_a_running_watcher_takes_new_repeated_hidden_and_empty_files(site):
+    watcher = InboxWatcher(site.loader())
+    running = watcher.start(every="200 milliseconds")
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition() and running.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
+
     try:
-        for number in (1, 2):
-            site.deliver(f"stores_{number}.csv", store_line(number, "Kiosk"))
-            deadline = time.monotonic() + 120
-            while site.pending() and running.isActive and time.monotonic() < deadline:
-                time.sleep(0.1)
+        for number, name in enumerate(["stores.csv", "stores.csv", "_stores_2.csv"], 1):
+            site.deliver(name, store_line(number, "Kiosk"), landed=YEAR)
+            wait_until(lambda: not site.pending())
             assert site.warehouse.read(DIM_STORES).count() == number
+        (site.inbox / "sales_cut.csv").touch()
+        wait_until(lambda: watcher.failed_files)
+        assert list(watcher.failed_files) == site.pending() == ["sales_cut.csv"]
     finally:
         running.stop()

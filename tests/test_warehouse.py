@@ -12,7 +12,6 @@ from tillhouse.operators import aggregates, reports
 from tillhouse.plans import backlog, loading
 from tillhouse.plans.summaries import DAILY_SALES, STORE_DAYS, TOP_STORES, keep_summaries
 from tillhouse.plans.workspace import open_warehouse
-from tillhouse.sources import warehouse as storage
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.scratch import Scratch, shared_folder
 from tillhouse.sources.warehouse import Warehouse
@@ -25,11 +24,8 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
-def large_files(request, monkeypatch, configure):
-    """Treat every file as a large one, and look keys up in either of the two ways."""
-    monkeypatch.setattr(storage, "SMALL_FILE_BYTES", 0)
+def either_join(request, configure):
     if request.param == "shuffled":
-        monkeypatch.setattr(storage, "BROADCAST_KEYS", 0)
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
@@ -37,7 +33,7 @@ def load_sales(warehouse, *rows):
     arriving = frame(warehouse.spark, FACT_SALES, rows).withColumn("arrival_no", F.lit(1))
     with loading.load(warehouse) as change:
         loading.apply_sales(change, arriving, ["arrival_no"], NOW)
-    return set(warehouse.snapshot().files_of(FACT_SALES))
+    return set(warehouse.snapshot().folders_of(FACT_SALES).items())
 
 
 def assert_summaries_are_current(warehouse):
@@ -67,12 +63,12 @@ def test_a_failed_write_leaves_all_tables_as_they_were(spark, warehouse):
     assert values(warehouse.read(FACT_SALES), "transaction_id") == [(key(1),)]
 
 
-def test_earlier_snapshots_stay_readable(warehouse):
-    first_files = load_sales(warehouse, fact(1, 1, amount="1"))
+def test_a_reader_is_not_disturbed_by_a_later_load(warehouse):
+    load_sales(warehouse, fact(1, 1, amount="1"))
+    reader = warehouse.snapshot()
     load_sales(warehouse, fact(1, 1, amount="2"))
-    assert values(warehouse.snapshot(1).read(FACT_SALES), "amount") == [(1,)]
+    assert values(reader.read(FACT_SALES), "amount") == [(1,)]
     assert values(warehouse.read(FACT_SALES), "amount") == [(2,)]
-    assert set(warehouse.unused_files()) == first_files
 
 
 def test_a_warehouse_can_be_moved(spark, tmp_path):
@@ -88,31 +84,23 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse):
     assert values(warehouse.read(FACT_SALES), "store_token") == [(key(2),)]
 
 
-@pytest.mark.usefixtures("large_files")
-def test_a_merge_keeps_the_files_without_its_keys(warehouse):
-    old = load_sales(warehouse, fact(1, 1), fact(1, 2))
-    both = load_sales(warehouse, fact(1, 3), fact(1, 4))
-    with warehouse.change() as change:
-        change.append(FACT_SALES, frame(warehouse.spark, FACT_SALES, [fact(2, 1), fact(2, 2)]))
-    appended = set(warehouse.snapshot().files_of(FACT_SALES)) - both
-
-    after = load_sales(warehouse, fact(2, 1, amount="9"), fact(3, 1, amount="5"))
-    assert old and both <= after and not appended & after
-    amounts = values(warehouse.read(FACT_SALES), "store_token", "transaction_id", "amount")
-    assert [amount for *_, amount in amounts] == [1, 1, 1, 1, 9, 1, 5]
+@pytest.mark.usefixtures("either_join")
+def test_one_correction_rewrites_one_batch_date(warehouse):
+    dates = [None, *(date(2025, 11, day) for day in (1, 2, 3))]
+    first = load_sales(warehouse, *(fact(1, n, batch_date=dates[n % 4]) for n in range(8)))
+    assert set(dict(first)) == {"none", "2025-11-01", "2025-11-02", "2025-11-03"}
 
-
-def test_small_files_do_not_pile_up(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "SMALL_FILES_TOLERATED", 2)
-    for number in range(5):
-        assert len(load_sales(warehouse, fact(1, number))) == 1
-        with warehouse.change() as change:
-            change.append(BATCH_LOG, frame(spark, BATCH_LOG, [{"file_name": str(number)}]))
-    assert len(warehouse.snapshot().files_of(BATCH_LOG)) <= 3
-    assert warehouse.read(BATCH_LOG).count() == warehouse.read(FACT_SALES).count() == 5
+    second = load_sales(warehouse, fact(1, 1, amount="9", batch_date=dates[3]))
+    assert set(dict(first ^ second)) == {"2025-11-01"}
+    third = load_sales(warehouse, fact(1, 4, amount="7"), fact(1, 8, batch_date=dates[2]))
+    assert set(dict(second ^ third)) == {"none", "2025-11-02"}
+    assert values(warehouse.read(FACT_SALES), "transaction_id", "amount", "batch_date") == [
+        *((key(n), {1: 9, 4: 7}.get(n, 1), dates[n % 4]) for n in range(8)),
+        (key(8), 1, dates[2]),
+    ]
 
 
-@pytest.mark.usefixtures("large_files")
+@pytest.mark.usefixtures("either_join")
 def test_summaries_follow_loads_of_awkward_backlogs(spark, configure, awkward_dir, tmp_path):
     configure({"spark.sql.files.maxRecordsPerFile": 100})
     warehouse = Warehouse(spark, tmp_path)
@@ -124,7 +112,7 @@ def test_summaries_follow_loads_of_awkward_backlogs(spark, configure, awkward_di
         assert_summaries_are_current(warehouse)
 
 
-@pytest.mark.usefixtures("large_files")
+@pytest.mark.usefixtures("either_join")
 def test_small_corrections_reach_the_summaries_without_a_rebuild(spark, configure, warehouse):
     configure({"spark.sql.files.maxRecordsPerFile": 1})
     rivals = [fact(store, 9, "2025-11-04", amount=store) for store in range(1, 7)]
@@ -134,13 +122,13 @@ def test_small_corrections_reach_the_summaries_without_a_rebuild(spark, configur
     undated, unpriced = fact(1, 3, None), fact(1, 2, "2025-11-03", None)
     load_sales(warehouse, fact(1, 1, "2025-11-01", "5"), undated, unpriced, *rivals)
     keep_summaries(warehouse, DAILY_SALES, TOP_STORES)
-    built = set(warehouse.snapshot().files_of(STORE_DAYS))
+    built = set(warehouse.snapshot().folders_of(STORE_DAYS).items())
 
     # Two days vanish, and the best store of another drops out to let the sixth in.
     moved = fact(1, 1, "2025-11-02", "7"), fact(1, 3, "2025-11-02", "1")
     load_sales(warehouse, *moved, fact(6, 9, "2025-11-04", "0"))
 
-    assert built & set(warehouse.snapshot().files_of(STORE_DAYS))
+    assert built & set(warehouse.snapshot().folders_of(STORE_DAYS).items())
     assert_summaries_are_current(warehouse)
     figures = ("transaction_date", "total_sales", "mtd_sales_accumulated")
     assert values(warehouse.read(DAILY_SALES), *figures) == [

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 import tillhouse
 from tillhouse.plans import analysis, audits, backlog, cleaning, publishing
+from tillhouse.plans.archive_audit import audit_archive
 from tillhouse.plans.file_load import LoadOptions
 from tillhouse.plans.ingestion import InboxLoader, run_inbox
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES, keep_summaries
@@ -80,7 +81,17 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, st
     if tables.version == 0:
         return {options.warehouse: "holds no warehouse; the previous reports are left as they are"}
     output = Folder(spark, options.output)
-    return publishing.publish_reports(tables, output, options.now or datetime.now())
+    return publishing.publish_reports(tables, output, options.now or datetime.now()).failures
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
+    """name the archived files whose sales or stores the warehouse lacks"""
+    tables = Warehouse(spark, options.warehouse).snapshot()
+    gaps = audit_archive(Folder(spark, options.history), tables).where("missing_keys > 0")
+    return {
+        file.file_name: f"{file.missing_keys} of its {file.content} are not in the warehouse"
+        for file in gaps.toLocalIterator()
+    }
 
 
 def _summarize(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, str]:
@@ -144,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         ("run", _run, (*loading, "output"), ("now", "multiline_sales", "strict")),
         ("watch", _watch, loading, ("every", "now", "multiline_sales", "strict")),
         ("report", _report, ("warehouse", "output"), ("now",)),
+        ("audit", _audit, ("history", "warehouse"), ()),
         ("summarize", _summarize, ("warehouse",), ()),
     ):
         add(commands, name, command.__doc__, required, optional).set_defaults(command=command)

@@ -22,12 +22,6 @@ def without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line)
 
 
-def without_line_ends(text: Column) -> Column:
-    """`without_line_end` for every line of a whole file."""
-    stripped = F.regexp_replace(text, r"\r(?<!\r\r)\r*+(?=\n|\z)", "")
-    return F.when(text.contains("\r"), stripped).otherwise(text)
-
-
 def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
@@ -49,22 +43,6 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     return F.when(line.contains('"'), is_open).otherwise(starts_in_quotes)
 
 
-def split_records(text: Column, multiline: bool) -> Column:
-    """The records of a whole file. Blank lines are none.
-
-    From a record whose quotes are still open at the end of the file, every line is taken on its
-    own. That rest is cut off in one piece, so that the end is not sought again for each line.
-    """
-    line_start = r"(?dms)^(?![ \t]*+$)"
-    if not multiline:
-        return F.regexp_extract_all(text, F.lit(rf"{line_start}[^\n]++"), 0)
-    field = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,\n]*+'
-    record = rf"{field}(?:,{field})*+"
-    closed = F.regexp_extract_all(text, F.lit(rf"{line_start}(?:({record})$|.++)"), 1)
-    rest = F.regexp_extract(text, rf"(?s)\A(?:{record}(?:\n|\z))*+(.*+)", 1)
-    return F.concat(F.array_remove(closed, ""), split_records(rest, multiline=False))
-
-
 def split_fields(record: Column) -> Column:
     """The fields of a record as they are written, with their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CLOSED_FIELD}),"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import normalize_uuid
 from tillhouse.operators import Keep
+from tillhouse.operators.joins import match_keys
 from tillhouse.operators.merge import collapse, earliest, latest
 from tillhouse.operators.sequences import versions
-from tillhouse.operators.skew import BROADCAST_KEYS, estimated_bytes, lookup
+from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import SALES_RULES, STORE_RULES, accepted, validate
 from tillhouse.tables import FACT_SALES, SALE_KEY
 
@@ -26,17 +27,9 @@ def _before_and_after(old: Column) -> list[Column]:
 
 
 def facts_at_stake(facts: DataFrame, raw_sales: DataFrame) -> DataFrame:
-    """At least those facts whose keys are in the backlog.
-
-    A backlog that is small, in itself and beside the facts, filters them as they are scanned.
-    Whatever follows then shuffles about a backlog's worth of facts, not all history.
-    """
-    is_minor = 10 * estimated_bytes(raw_sales) <= estimated_bytes(facts)
-    if not is_minor or raw_sales.count() > BROADCAST_KEYS:
-        return facts
-    delivered = F.xxhash64(*(normalize_uuid(F.col(name)) for name in SALE_KEY))
-    hashes = F.broadcast(raw_sales.select(delivered.alias("key_hash")).distinct())
-    return facts.join(hashes, F.xxhash64(*SALE_KEY) == F.col("key_hash"), "left_semi")
+    """The facts whose keys are in the backlog, so that what follows need not sort all history."""
+    delivered = raw_sales.select(*(normalize_uuid(F.col(name)).alias(name) for name in SALE_KEY))
+    return match_keys(facts, delivered, SALE_KEY, "left_semi")
 
 
 def preview_changes(facts: DataFrame, raw_sales: DataFrame) -> DataFrame:
@@ -139,6 +132,10 @@ def repairs(facts_before: DataFrame, loaded_rows: DataFrame, withdrawn: Column)
     """
     kept = [name for name in _REPAIRED if name in FACT_SALES.kept]
     columns = (*SALE_KEY, *_REPAIRED)
+    facts_before, loaded_rows = [
+        match_keys(rows, loaded_rows.where(withdrawn), SALE_KEY, "left_semi")
+        for rows in (facts_before, loaded_rows)
+    ]
     entries = facts_before.select(*columns, F.lit(False).alias("withdrawn")).unionByName(
         loaded_rows.select(*columns, withdrawn.alias("withdrawn"), "arrival_no"),
         allowMissingColumns=True,

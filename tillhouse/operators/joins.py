@@ -19,6 +19,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.withColumnsRenamed(renamed), same).drop(*renamed.values())
 
 
+def match_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """The rows whose key is among the others' (``left_semi``), or is not (``left_anti``).
+
+    Keys are compared by hash, so a rare row of another key may count as a match, for both alike.
+    Spark broadcasts the hashes if it finds them few enough.
+    """
+    hashes = others.select(F.xxhash64(*key).alias("_wanted")).distinct()
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_wanted"), how)
+
+
 def differences(
     old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:

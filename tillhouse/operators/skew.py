@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.evaluation import spare_name
 
-# Spark's hash table of this many 64-bit key hashes takes about a quarter of a gigabyte.
-BROADCAST_KEYS = 4_000_000
-
 _SAMPLED_PER_TASK = 100
 # Salting repeats a key's row of the looked-up table once per task. Keys beyond this many hold
 # under a percent each, and are left to the skew handling of adaptive execution.

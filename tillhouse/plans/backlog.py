@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import deliveries, history, reports
+from tillhouse.operators import deliveries, history, increments, reports
 from tillhouse.operators.aggregates import store_days
 from tillhouse.operators.deliveries import DELIVERY
-from tillhouse.operators.joins import differences
+from tillhouse.operators.joins import differences, match_keys
 from tillhouse.operators.merge import collapse, upsert
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import accepted, validate_sales, validate_stores
@@ -138,12 +138,12 @@ def back_out_deliveries(
     target = open_warehouse(spark, tables, warehouse)
     with Scratch(spark) as scratch:
         rows = scratch.keep(_accepted_sales(spark, tables, now))
-        if not target.snapshot().files_of(FACT_SALES):
+        if not target.snapshot().folders_of(FACT_SALES):
             open_warehouse(spark, tables, target.root.path, FACT_SALES)
             with loading.load(target) as change:
                 loading.apply_sales(change, rows, _BY_ARRIVAL, now)
         withdrawn = history.delivered_between(first_day, last_day)
-        fixes = materialize(history.repairs(_facts_at_stake(spark, tables), rows, withdrawn))
+        fixes = materialize(history.repairs(read_table(spark, tables, FACT_SALES), rows, withdrawn))
     with loading.load(target) as change:
         change.merge(FACT_SALES, fixes, history.apply_repairs)
     return fixes
@@ -197,13 +197,18 @@ def refresh_top_stores(
 ) -> DataFrame:
     """How loading both backlogs changes the top stores: who enters, leaves, moves or is renamed."""
     facts, stores = read_tables(spark, tables, FACT_SALES, DIM_STORES)
-    new_sales = loading.stamp_sales(_accepted_sales(spark, tables, now), now)
-    new_stores = loading.stamp_stores(_accepted_stores(spark, tables), now)
-    before = reports.daily_top_stores(store_days(facts), stores)
-    after = reports.daily_top_stores(
-        store_days(upsert(facts, new_sales, FACT_SALES, _BY_ARRIVAL)),
-        upsert(stores, new_stores, DIM_STORES, _BY_ARRIVAL),
-    )
+    keep = Scratch(spark).keep
+    sales = loading.stamp_sales(_accepted_sales(spark, tables, now), now)
+    announced = loading.stamp_stores(_accepted_stores(spark, tables), now)
+    inputs = sales, store_days(facts), upsert(stores, announced, DIM_STORES, _BY_ARRIVAL)
+    sales, days, new_stores = run_together(spark, *(partial(keep, rows) for rows in inputs))
+
+    known = keep(match_keys(facts, sales, FACT_SALES.key, "left_semi"))
+    changes = increments.signed(known, upsert(known, sales, FACT_SALES, _BY_ARRIVAL))
+    movements = keep(increments.store_day_movements(changes))
+    new_days = increments.move_store_days(days, movements)
+    before = keep(reports.daily_top_stores(days, stores))
+    after = increments.rank_again(before, new_days, movements, stores, new_stores)
     shown = {"rnk": "rnk", "total": "total", "store_name": "name"}
     return differences(before, after, ["t_date", "store_token"], list(shown)).select(
         "t_date",

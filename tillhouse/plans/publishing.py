@@ -1,22 +1,23 @@
 """Writing the three reports as CSV files."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import join_null_safe, stack
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES
 from tillhouse.plans.workspace import EXPORT_CLOCK, output_folder
 from tillhouse.session import run_together
 from tillhouse.sources.datasets import Dataset
 from tillhouse.sources.folders import Folder, Location
-from tillhouse.sources.report_files import read_report, read_report_records, write_report
+from tillhouse.sources.report_files import read_report_records, write_report
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Snapshot
 from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES
@@ -31,7 +32,6 @@ class Report:
     """A report. Its file lists the newest date first, and then follows ``then_by``."""
 
     name: str
-    schema: str
     build: Callable[[Tables, date], DataFrame]
     date_column: str
     then_by: tuple[str, ...] = ()
@@ -40,6 +40,13 @@ class Report:
         return [F.desc_nulls_first(self.date_column), *map(F.col, self.then_by)]
 
 
+class Publication(NamedTuple):
+    """The rows of each report that was written, and by name why any other was not."""
+
+    written: dict[Report, DataFrame]
+    failures: dict[str, str]
+
+
 class ReportsFailed(Exception):
     """Some reports could not be written; the others were."""
 
@@ -69,22 +76,16 @@ def current_top_stores(tables: Tables, today: date) -> DataFrame:
 
 BATCHES_REPORT = Report(
     "output_1_batches",
-    "snapshot_date date, batch_date date, total_processed bigint, valid_rows bigint,"
-    " ignored_rows bigint",
     build=current_batches,
     date_column="batch_date",
 )
 DAILY_SALES_REPORT = Report(
     "output_2_daily_sales",
-    "snapshot_date date, transaction_date date, active_stores bigint, total_sales decimal(22,2),"
-    " avg_sales decimal(16,6), mtd_sales_accumulated decimal(32,2)",
     build=current_daily_sales,
     date_column="transaction_date",
 )
 TOP_STORES_REPORT = Report(
     "output_3_top_stores",
-    "snapshot_date date, t_date date, rnk bigint, total decimal(22,2), store_token string,"
-    " store_name string",
     build=current_top_stores,
     date_column="t_date",
     then_by=("rnk", "store_token"),
@@ -94,42 +95,53 @@ REPORTS = (BATCHES_REPORT, DAILY_SALES_REPORT, TOP_STORES_REPORT)
 
 def publish_reports(
     tables: Tables, output: Folder, today: date, chosen: Sequence[Report] = REPORTS
-) -> dict[str, str]:
-    """Write the reports side by side, and return those that failed, with the reason.
+) -> Publication:
+    """Write the reports side by side.
 
     A failed report leaves its previous file in place and does not stop the others.
     """
+    publication = Publication({}, {})
 
-    def publish(report: Report) -> str | None:
+    def publish(report: Report) -> None:
         try:
-            write_report(report.build(tables, today), report.order(), output, report.name)
+            publication.written[report] = _write(report, tables, output, today)
         except Exception as error:
             log.exception("cannot write %s", report.name)
-            return str(error) or type(error).__name__
-        return None
-
-    reasons = run_together(tables.spark, *(partial(publish, report) for report in chosen))
-    return {report.name: reason for report, reason in zip(chosen, reasons, strict=True) if reason}
-
-
-def published_rows(output: Folder) -> DataFrame:
-    """The rows of all written reports in one table, with their ``report`` and ``row_no``."""
-    parts = [
-        read_report(output, report.name, report.schema)
-        .withColumnRenamed(report.date_column, "report_date")
-        .withColumn("report", F.lit(report.name))
-        for report in REPORTS
-    ]
-    rows = stack(parts)
+            publication.failures[report.name] = str(error) or type(error).__name__
+
+    run_together(tables.spark, *(partial(publish, report) for report in chosen))
+    return publication
+
+
+def published_rows(written: Mapping[Report, DataFrame]) -> DataFrame:
+    """The rows of written reports in one table, with their ``report`` and ``row_no`` in it."""
+    rows = stack(_numbered(report, written[report]) for report in REPORTS if report in written)
     return rows.select("report", "row_no", *rows.drop("report", "row_no").columns)
 
 
+def _numbered(report: Report, rows: DataFrame) -> DataFrame:
+    """Number each date's rows on their own, and shift them by the rows of the newer dates."""
+    date_column, order = report.date_column, report.order()
+    newer = F.sum("count").over(Window.partitionBy("report").orderBy(order[0])) - F.col("count")
+    dates = rows.groupBy(date_column).count().withColumn("report", F.lit(report.name))
+    in_date = F.row_number().over(Window.partitionBy(date_column).orderBy(*order))
+    return (
+        join_null_safe(rows, dates.withColumn("newer", newer), [date_column])
+        .select("report", (F.col("newer") + in_date).alias("row_no"), *rows.columns)
+        .withColumnRenamed(date_column, "report_date")
+    )
+
+
+def _write(report: Report, tables: Tables, output: Folder, today: date) -> DataFrame:
+    rows = materialize(report.build(tables, today))
+    write_report(rows, report.order(), output, report.name)
+    return rows
+
+
 def _publish_one(
     spark: SparkSession, tables: Location, report: Report, output: Location | None, today: date
 ) -> DataFrame:
-    rows = materialize(report.build(Dataset(spark, tables), today))
-    write_report(rows, report.order(), output_folder(spark, output), report.name)
-    return rows
+    return _write(report, Dataset(spark, tables), output_folder(spark, output), today)
 
 
 def report_batches(
@@ -161,6 +173,6 @@ def export_reports(
     Raises `ReportsFailed` once all have been tried, if any could not be written.
     """
     folder = output_folder(spark, output)
-    if failures := publish_reports(Dataset(spark, tables), folder, now):
+    if failures := publish_reports(Dataset(spark, tables), folder, now).failures:
         raise ReportsFailed(failures)
     return read_report_records(folder, [report.name for report in REPORTS])

@@ -7,10 +7,9 @@ commit, so they can never be seen out of step with the facts.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.operators import aggregates
+from tillhouse.operators import aggregates, increments
 from tillhouse.operators.reports import daily_top_stores
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import DIM_STORES, FACT_SALES, Table
@@ -25,7 +24,7 @@ STORE_DAYS = Table(
         "total": "decimal(22,2)",
     },
     key=("store_token", "t_date"),
-    clustered_by=("t_date",),
+    partitioned_by="t_date",
 )
 DAILY_SALES = Table(
     "daily_sales",
@@ -63,19 +62,21 @@ def keep_summaries(warehouse: Warehouse, *wanted: Table) -> None:
 def refresh_summaries(change: Change) -> None:
     """Carry what a change did to facts and stores into the summaries that its warehouse keeps.
 
-    After a load that rewrote everything, building a summary anew is the cheaper way.
+    A summary is built anew if one of its sources was replaced instead of merged into.
     """
     for summary in _SUMMARIES:
-        if change.has(summary.table) and any(map(change.alters, summary.sources)):
-            if change.alters_all_of(summary.sources[0]):
-                summary.rebuild(change)
-            else:
-                summary.refresh(change)
+        altered = {
+            source.name
+            for source in summary.sources
+            if change.folders_of(source) != change.base.folders_of(source)
+        }
+        if altered and change.has(summary.table):
+            (summary.refresh if altered <= change.merged.keys() else summary.rebuild)(change)
 
 
 @dataclass(frozen=True)
 class _Summary:
-    """A derived table: how it is built from its sources, the main one first, and refreshed."""
+    """A derived table: how it is built from its sources, and how it is refreshed."""
 
     table: Table
     sources: tuple[Table, ...]
@@ -90,73 +91,21 @@ def _daily_sales(days: DataFrame) -> DataFrame:
     return aggregates.daily_figures(aggregates.daily_totals(days))
 
 
-def _net(rows: DataFrame, key: tuple[str, ...], count: str, total: str) -> DataFrame:
-    """Add figures and their movements up. A row whose ``count`` falls to zero disappears."""
-    priced = F.sum("priced_count")
-    sums = rows.groupBy(*key).agg(
-        F.sum(count).alias(count),
-        priced.alias("priced_count"),
-        F.when(priced > 0, F.sum(total)).alias(total),
-    )
-    return sums.where(F.col(count) > 0)
-
-
 def _refresh_store_days(change: Change) -> None:
-    sign, amount = F.col("sign"), F.col("amount")
-    movements = (
-        change.effect(FACT_SALES)
-        .groupBy("store_token", aggregates.sale_day().alias("t_date"))
-        .agg(
-            F.sum(sign).alias("sale_count"),
-            F.sum(F.when(amount.isNotNull(), sign).otherwise(0)).alias("priced_count"),
-            F.sum(F.when(sign > 0, amount).otherwise(-amount)).alias("total"),
-        )
-        .where("sale_count != 0 OR priced_count != 0 OR total != 0")
-    )
-
-    def add(stored: DataFrame, moved: DataFrame) -> DataFrame:
-        return _net(stored.unionByName(moved), STORE_DAYS.key, "sale_count", "total")
-
-    change.merge(STORE_DAYS, movements, add)
+    facts = increments.signed(*change.merged[FACT_SALES.name])
+    change.merge(STORE_DAYS, increments.store_day_movements(facts), increments.move_store_days)
 
 
 def _refresh_daily_sales(change: Change) -> None:
-    movements = change.effect(STORE_DAYS).selectExpr(
-        "t_date AS transaction_date",
-        "sign AS active_stores",
-        "sign * priced_count AS priced_count",
-        "sign * total AS total_sales",
-    )
-    rows = change.read(DAILY_SALES).select(*movements.columns).unionByName(movements)
-    totals = _net(rows, DAILY_SALES.key, "active_stores", "total_sales")
-    change.replace(DAILY_SALES, aggregates.daily_figures(totals))
+    days = increments.signed(*change.merged[STORE_DAYS.name])
+    change.replace(DAILY_SALES, increments.move_daily_figures(change.read(DAILY_SALES), days))
 
 
 def _refresh_top_stores(change: Change) -> None:
-    """Rank the days again on which something moved; on the others only names can change."""
-    is_moved = _on_moved_day(change)
-    columns = ("store_token", "t_date", "total")
-    contenders = change.read(STORE_DAYS).where(is_moved).select(*columns)
-    holders = change.read(TOP_STORES).where(~is_moved.eqNullSafe(True)).select(*columns)
-    ranking = daily_top_stores(contenders.unionByName(holders), change.read(DIM_STORES))
-    change.replace(TOP_STORES, ranking)
-
-
-def _on_moved_day(change: Change) -> Column:
-    """A filter for the days with rewritten totals, or with sales of a newly announced store.
-
-    The days, a calendar's worth at most, are spelled out so that Parquet can skip all others.
-    """
-    moved = change.effect(STORE_DAYS).select("t_date")
-    if change.alters(DIM_STORES):
-        balance = change.effect(DIM_STORES).groupBy("store_token").agg(F.sum("sign").alias("net"))
-        new = balance.where("net != 0")
-        their_days = change.read(STORE_DAYS).join(new, "store_token", "left_semi")
-        moved = moved.unionByName(their_days.select("t_date"))
-    days = [day for (day,) in moved.distinct().select(F.col("t_date").cast("string")).collect()]
-    listed = ", ".join(f"DATE '{day}'" for day in days if day)
-    is_listed = F.expr(f"t_date IN ({listed})") if listed else F.lit(False)
-    return is_listed | F.col("t_date").isNull() if None in days else is_listed
+    days, merged = change.read(STORE_DAYS), change.merged.get(STORE_DAYS.name)
+    moved = increments.signed(*merged) if merged else days.limit(0)
+    stores = change.base.read(DIM_STORES), change.read(DIM_STORES)
+    change.replace(TOP_STORES, increments.rank_again(change.read(TOP_STORES), days, moved, *stores))
 
 
 _SUMMARIES = (

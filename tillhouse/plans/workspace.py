@@ -30,12 +30,8 @@ def open_warehouse(
     warehouse = Warehouse(spark, root or _new_folder(spark, "warehouse"))
     with load(warehouse) as change:
         for table in needed:
-            if change.files_of(table):
-                continue
-            if (files := dataset.whole_files(table)) is None:
-                change.replace(table, dataset.read(table))
-            else:
-                change.adopt(table, files)
+            if not change.folders_of(table):
+                change.point(table, dataset.folders_of(table))
     return warehouse
 
 

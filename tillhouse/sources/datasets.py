@@ -1,16 +1,12 @@
 """The input of the table jobs: a folder of exported tables, or a live warehouse."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Location
 from tillhouse.sources.frames import read_parquet
-from tillhouse.sources.warehouse import FileSizes, Warehouse, data_files
+from tillhouse.sources.warehouse import WHOLE, Folders, Warehouse
 from tillhouse.tables import RAW_SALES, Table
 
-_ROWS_WORTH_SHARING = 50_000
-
 
 class Dataset:
     """A folder that holds each table as a Parquet file or folder ``<name>.parquet``.
@@ -27,18 +23,14 @@ class Dataset:
         return self._is_stored(table) or self._folder.exists(_export_name(table))
 
     def read(self, table: Table) -> DataFrame:
-        if self._is_stored(table):
-            return self._snapshot.read(table)
-        return read_parquet(self.spark, table, [self._folder.child(_export_name(table))])
+        return read_parquet(self.spark, table, self.folders_of(table).values())
 
-    def whole_files(self, table: Table) -> FileSizes | None:
-        """The table's files; None if it is partitioned, so that they lack some of its columns."""
+    def folders_of(self, table: Table) -> Folders:
         if self._is_stored(table):
-            return self._snapshot.files_of(table)
-        found = data_files(self._folder.files(_export_name(table), recursive=True))
-        if any("/" in file.file_name for file in found):
-            return None
-        return {file.path: file.size_bytes for file in found}
+            return self._snapshot.folders_of(table)
+        if not self.has(table):
+            raise FileNotFoundError(self._folder.child(_export_name(table)))
+        return {WHOLE: self._folder.child(_export_name(table))}
 
     def _is_stored(self, table: Table) -> bool:
         return self._snapshot.version > 0 and self._snapshot.has(table)
@@ -56,31 +48,8 @@ def read_tables(spark: SparkSession, folder: Location, *tables: Table) -> list[D
 
 
 def read_sales_backlog(spark: SparkSession, folder: Location) -> DataFrame:
-    """Read ``raw_sales`` for a job that validates all of it.
-
-    Parquet cannot be split within a row group. So that most cores do not idle through the
-    validation, a backlog of very few row groups is dealt out first; any other is read as it is.
-    """
-    rows = read_table(spark, folder, RAW_SALES)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * len(files := rows.inputFiles()) >= cores:
-        return rows
-    sizes = [size for uri in files for size in _row_group_sizes(spark, uri, cores)]
-    is_lumpy = 2 * len(sizes) < cores and sum(sizes) >= _ROWS_WORTH_SHARING
-    return rows.repartition(cores, "arrival_no") if is_lumpy else rows
+    return read_table(spark, folder, RAW_SALES)
 
 
 def _export_name(table: Table) -> str:
     return f"{table.name}.parquet"
-
-
-def _row_group_sizes(spark: SparkSession, uri: str, limit: int) -> list[int]:
-    """The numbers of rows in the first row groups of a Parquet file, from its footer."""
-    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-    parquet = jvm.org.apache.parquet.hadoop
-    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))
-    try:
-        return [group.getRowCount() for group in islice(reader.getRowGroups(), limit)]
-    finally:
-        reader.close()

@@ -4,14 +4,18 @@ import os
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 type Location = str | os.PathLike[str]
 
 # What a failed file operation raises, on the Python and on the Java side.
 FILE_ERRORS = (OSError, Py4JJavaError)
+# Hadoop's names for the stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 class FileInfo(NamedTuple):
@@ -28,6 +32,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task reaches a full path. Mounted files are memory-mapped."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(use_mmap=True), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
+
+
 class Folder:
     """A folder, which need not exist yet. Names passed to its methods are relative to it."""
 
@@ -59,11 +71,31 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
-    def files(self, name: str = "", recursive: bool = False) -> list[FileInfo]:
-        """List files by name, empty and hidden ones included, which Spark's own listing skips."""
+    def walk(self, name: str = "", recursive: bool = False, skip: str = "") -> Iterator[FileInfo]:
+        """List files as they come, empty and hidden ones too, which Spark's own listing skips.
+
+        The subfolder with the full path ``skip`` is not entered.
+        """
         if not self.exists(name):
             raise FileNotFoundError(self.child(name))
-        return sorted(self._walk(self._at(name), "", recursive))
+        return self._walk(self._at(name), "", recursive, skip)
+
+    def files(self, name: str = "") -> list[FileInfo]:
+        """The files of a small folder, by name."""
+        return sorted(self.walk(name))
+
+    def subfolders(self, name: str) -> list[str]:
+        entries = self._fs.listStatus(self._at(name))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def status(self, name: str) -> FileInfo:
+        entry = self._fs.getFileStatus(self._at(name))
+        path = entry.getPath().toString()
+        return FileInfo(name, path, entry.getLen(), entry.getModificationTime())
+
+    def resolved(self) -> str:
+        """The path on the file system that really holds it, behind any mount table."""
+        return self._fs.resolvePath(self._at("")).toString()
 
     def last_name(self, pattern: str) -> str | None:
         """The matching name that sorts last, found without handing the listing to Python."""
@@ -88,13 +120,6 @@ class Folder:
         finally:
             stream.close()
 
-    def copy_in(self, source: str, name: str) -> None:
-        """Copy a file from any file system into this folder."""
-        origin = Folder(self.spark, source)
-        self._hadoop_class("FileUtil").copy(
-            origin._fs, origin._at(""), self._fs, self._at(name), False, False, self._settings
-        )
-
     def move_in(self, source: str, name: str) -> None:
         """Rename a file of the same file system to a name that must be free."""
         if self.exists(name):
@@ -119,12 +144,14 @@ class Folder:
     def _hadoop_class(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
-    def _walk(self, folder, prefix: str, recursive: bool) -> Iterator[FileInfo]:
-        for entry in self._fs.listStatus(folder):
+    def _walk(self, folder, prefix: str, recursive: bool, skip: str) -> Iterator[FileInfo]:
+        entries = self._fs.listStatusIterator(folder)
+        while entries.hasNext():
+            entry = entries.next()
             location = entry.getPath()
             path = location.toString()
             name = prefix + path.rpartition("/")[2]
             if entry.isFile():
                 yield FileInfo(name, path, entry.getLen(), entry.getModificationTime())
-            elif recursive:
-                yield from self._walk(location, f"{name}/", recursive)
+            elif recursive and path != skip:
+                yield from self._walk(location, f"{name}/", recursive, skip)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.csv_records import read_records
-from tillhouse.sources.folders import Folder, literal_path
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.scratch import Scratch
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -32,18 +32,11 @@ def write_report(rows: DataFrame, order: Sequence[Column], output: Folder, name:
         output.publish(part.path, f"{name}.csv")
 
 
-def read_report(output: Folder, name: str, schema: str) -> DataFrame:
-    """A written report with its types, and with ``row_no`` counting its rows from 1."""
-    path = literal_path(output.child(f"{name}.csv"))
-    rows = output.spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", **_DIALECT)
-    return rows.withColumn("row_no", F.monotonically_increasing_id() + 1)
-
-
 def read_report_records(output: Folder, names: Sequence[str]) -> DataFrame:
     """The written reports as they stand: ``report``, ``record_no`` from 0 and ``record_text``."""
     file_names = {f"{name}.csv" for name in names}
     files = [file for file in output.files() if file.file_name in file_names]
-    records = read_records(output.spark, files, multiline=True, keep_returns=True)
+    records = read_records(files, Scratch(output.spark), multiline=True, keep_returns=True)
     return records.select(
         F.regexp_extract("source", r"([^/]+)\.csv$", 1).alias("report"),
         F.col("row_no").alias("record_no"),

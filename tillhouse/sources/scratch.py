@@ -1,12 +1,15 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterable, Sequence
+from itertools import batched
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder, literal_path
+from tillhouse.sources.frames import local_frame
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +47,14 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(literal_path(path))
 
+    def keep_pages(self, rows: Iterable[Sequence], schema: str, page_rows: int) -> DataFrame:
+        """Store rows that arise outside Spark, such as a listing, holding one page at a time."""
+        self.create(name := uuid4().hex)
+        for page in batched(rows, page_rows):
+            writer = local_frame(self.spark, page, schema).coalesce(1).write
+            writer.mode("append").parquet(self.child(name))
+        return self.spark.read.schema(schema).parquet(literal_path(self.child(name)))
+
     def __enter__(self) -> Self:
         return self
 

@@ -1,9 +1,9 @@
-"""The warehouse: Parquet tables that change together or not at all.
+"""The warehouse: partitioned Parquet tables that change together or not at all.
 
-A load writes new Parquet files under ``data/`` and then adds one JSON file to ``commits/`` that
-lists the current files of every table. Readers follow the newest list, so a load that fails
-leaves the tables as they were, and facts never show without their log rows. Data files are
-neither changed nor removed. There is one writer at a time.
+A load writes new folders under ``data/`` and then adds one record to ``commits/`` that names the
+current folder of every table, or of every date of a partitioned one. Readers follow the newest
+record, so a load that fails leaves the tables as they were, and facts never show without their
+log rows. Folders are neither changed nor removed. There is one writer at a time.
 """
 
 import json
@@ -14,185 +14,114 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
-from tillhouse.operators.skew import BROADCAST_KEYS, estimated_bytes
-from tillhouse.session import run_together
-from tillhouse.sources.folders import FileInfo, Folder, Location
+from tillhouse.operators.joins import match_keys
+from tillhouse.sources.folders import Folder, Location
 from tillhouse.sources.frames import read_parquet
 from tillhouse.sources.scratch import Scratch
 from tillhouse.tables import STORED_TABLES, Table
 
-# Merges fold all files below this size into their output, so frequent loads do not pile them up.
-SMALL_FILE_BYTES = 16 << 20
-SMALL_FILES_TOLERATED = 16
+# In place of a date: the folder of an unpartitioned table, or an export that a table started from.
+WHOLE = "whole"
 
-type FileSizes = dict[str, int]
+type Folders = dict[str, str]
 type Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Snapshot:
-    """The tables as one commit left them. Later commits do not affect it.
+    """The tables as the newest commit left them. Later commits do not affect it.
 
-    ``files`` has each table's paths with their sizes, and ``progress`` the last increment that
-    each streaming query has committed.
+    ``folders`` has each table's folders by date, and ``progress`` the last increment that each
+    streaming query has committed.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        version: int,
-        files: dict[str, FileSizes],
-        progress: dict[str, int],
+        self, root: Folder, version: int, folders: dict[str, Folders], progress: dict[str, int]
     ):
-        self.spark = spark
+        self.spark = root.spark
+        self.root = root
         self.version = version
-        self.files = files
+        self.folders = folders
         self.progress = progress
 
     def has(self, table: Table) -> bool:
-        return table.name in self.files
+        return table.name in self.folders
 
-    def files_of(self, table: Table) -> FileSizes:
-        return self.files.get(table.name, {})
+    def folders_of(self, table: Table) -> Folders:
+        """Full paths. Commits name the warehouse's own from its root, so that it can be moved."""
+        return {
+            part: self.root.child(path) if path.startswith("data/") else path
+            for part, path in self.folders.get(table.name, {}).items()
+        }
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; a table that was never written is empty."""
-        return read_parquet(self.spark, table, self.files_of(table))
+    def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the table or of some of its folders; a table never written is empty."""
+        folders = self.folders_of(table)
+        wanted = sorted(folders if parts is None else parts)
+        return read_parquet(self.spark, table, [folders[part] for part in wanted])
 
 
 class Change(Snapshot):
     """The next snapshot in the making. It reads its own writes; nobody else sees them yet.
 
-    Different tables may be written from different threads. ``scratch`` lasts until the commit.
+    Each table may be written once, and different tables from different threads. ``scratch`` lasts
+    until the commit, and ``merged`` has the rows that each `merge` took out and put in.
     """
 
-    def __init__(self, base: Snapshot, root: Folder, scratch: Scratch):
-        super().__init__(base.spark, base.version + 1, dict(base.files), dict(base.progress))
+    def __init__(self, base: Snapshot, scratch: Scratch):
+        super().__init__(base.root, base.version + 1, dict(base.folders), dict(base.progress))
+        self.base = base
         self.scratch = scratch
-        self._root = root
-        self._effects: dict[str, list[tuple[DataFrame, FileSizes]]] = {}
+        self.merged: dict[str, tuple[DataFrame, DataFrame]] = {}
 
-    def adopt(self, table: Table, files: FileSizes) -> None:
-        """Start an empty table from existing Parquet files, without copying them."""
-        if self.files_of(table):
-            raise ValueError(f"{table.name} holds data already")
-        self.files[table.name] = dict(files)
-        self._note_effect(table, self._read(table, []), files)
+    def point(self, table: Table, folders: Folders) -> None:
+        """Make existing Parquet data the whole table, without copying it."""
+        self.folders[table.name] = folders
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._swap(table, self.files_of(table), self.read(table), rows)
+        self.point(table, self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, taking the table's small files along once there are too many of them."""
-        small = self._small_files(table)
-        folded = small if len(small) > SMALL_FILES_TOLERATED else []
-        stored = self._read(table, folded)
-        joined = stored.unionByName(rows.select(*table.columns))
-        self._swap(table, folded, stored, joined.hint("rebalance"))
+        """Add rows to an unpartitioned table, as a folder of their own."""
+        added = {str(self.version): self._write(table, rows.hint("rebalance"))[WHOLE]}
+        self.point(table, self.folders.get(table.name, {}) | added)
 
     def merge(self, table: Table, incoming: DataFrame, combine: Combine) -> None:
-        """Merge ``incoming`` by key, rewriting only small files and those that hold its keys.
+        """Merge ``incoming`` by key, rewriting only the dates that hold or gain one of its keys.
 
         ``combine`` gets stored rows, among them all with an incoming key, and the incoming rows.
         It returns what takes the place of both, and must leave rows of other keys as they are.
-
-        If the incoming keys are few enough to broadcast, the other rows of a large file are
-        copied straight to a new one, so that only the merged rows are shuffled.
         """
-        small = self._small_files(table)
-        if len(self.files_of(table)) - len(small) <= 1:
-            self.replace(table, combine(self.read(table), incoming))
+        stored, folders = self.read(table), self.folders.get(table.name)
+        if not (table.partitioned_by and folders):
+            self.replace(table, combine(stored, incoming))
+            self.merged[table.name] = stored, self.read(table)
             return
 
-        incoming = self.scratch.keep(incoming)
-        keys = incoming.select(_key_hash(table).alias("key_hash")).distinct()
-        if are_few := incoming.count() <= BROADCAST_KEYS:
-            keys = F.broadcast(keys)
-        touched = self._large_files_holding(table, keys)
-        rows = self._read(table, touched)
-
-        def merge_with(candidates: DataFrame) -> None:
-            stored = candidates.unionByName(self._read(table, small))
-            self._swap(table, small + touched, stored, combine(stored, incoming))
-
-        if touched and are_few:
-            same_key = _key_hash(table) == F.col("key_hash")
-            copies, _ = run_together(
-                self.spark,
-                lambda: self._write(table, rows.join(keys, same_key, "left_anti")),
-                lambda: merge_with(self.scratch.keep(rows.join(keys, same_key, "left_semi"))),
-            )
-            self.files[table.name] |= copies
-        else:
-            merge_with(rows)
-
-    def alters(self, table: Table) -> bool:
-        return table.name in self._effects
-
-    def alters_all_of(self, table: Table) -> bool:
-        """Whether every row went through a write, so that `effect` is no smaller than the table."""
-        added = {path for _, files in self._effects.get(table.name, []) for path in files}
-        return added >= self.files_of(table).keys()
-
-    def effect(self, table: Table) -> DataFrame:
-        """What the change did to a table: new rows with ``sign`` 1 and superseded ones with -1.
-
-        A row that was merely rewritten may appear with both signs.
-        """
-        effects = self._effects.get(table.name, [])
-        added = [path for _, files in effects for path in files]
-        rows = self._read(table, added).withColumn("sign", F.lit(1))
-        for superseded, _ in effects:
-            rows = rows.unionByName(superseded.select(*table.columns, F.lit(-1).alias("sign")))
-        return rows
-
-    def _read(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        return read_parquet(self.spark, table, paths)
+        def holding(rows: DataFrame) -> set[str]:
+            if WHOLE in folders:
+                return {WHOLE}
+            return {day for (day,) in rows.select(_part(table)).distinct().collect()} & set(folders)
 
-    def _small_files(self, table: Table) -> list[str]:
-        return [path for path, size in self.files_of(table).items() if size < SMALL_FILE_BYTES]
-
-    def _large_files_holding(self, table: Table, keys: DataFrame) -> list[str]:
-        """Find files by key, moving two numbers per row: the key's hash and the file's size.
-
-        A clash of either only adds a file. The warehouse's own files carry the hash as a column,
-        so nothing else of them is read.
-        """
-        sizes = self.files_of(table)
-        large = sizes.keys() - set(self._small_files(table))
-        parts = []
-        if own := {path for path in large if path.startswith(self._root.child("data/"))}:
-            parts.append(self._read(table.extended({"key_hash": "bigint"}), own))
-        if adopted := large - own:
-            parts.append(self._read(table, adopted).withColumn("key_hash", _key_hash(table)))
-        stored = stack(part.select("key_hash", "_metadata.file_size") for part in parts)
-        hits = stored.join(keys, "key_hash", "left_semi").select("file_size").distinct()
-        found = {row.file_size for row in hits.collect()}
-        if not found <= set(sizes.values()):
-            raise RuntimeError(f"a file of {table.name} was changed outside the warehouse")
-        return [path for path in large if sizes[path] in found]
-
-    def _swap(self, table: Table, paths: Iterable[str], old: DataFrame, new: DataFrame) -> None:
-        """Put the ``new`` rows in place of the files from which the ``old`` ones came."""
-        # Clustering takes a shuffle, which is wasted on rows that will only fill small files.
-        if table.clustered_by and estimated_bytes(new) >= SMALL_FILES_TOLERATED * SMALL_FILE_BYTES:
-            new = new.hint("rebalance", *table.clustered_by)
-        written, dropped = self._write(table, new), set(paths)
-        kept = {path: size for path, size in self.files_of(table).items() if path not in dropped}
-        self.files[table.name] = kept | written
-        self._note_effect(table, old, written)
-
-    def _note_effect(self, table: Table, superseded: DataFrame, added: FileSizes) -> None:
-        self._effects.setdefault(table.name, []).append((superseded, added))
-
-    def _write(self, table: Table, rows: DataFrame) -> FileSizes:
+        incoming = self.scratch.keep(incoming)
+        touched = holding(match_keys(stored, incoming, table.key, "left_semi"))
+        old = match_keys(self.read(table, touched), incoming, table.key, "left_semi")
+        new = self.scratch.keep(combine(old, incoming))
+        touched |= holding(new)
+        others = match_keys(self.read(table, touched), incoming, table.key, "left_anti")
+        written = self._write(table, others.unionByName(new.select(*table.columns)))
+        self.point(table, {day: folders[day] for day in folders.keys() - touched} | written)
+        self.merged[table.name] = old, new
+
+    def _write(self, table: Table, rows: DataFrame) -> Folders:
         name = f"data/{table.name}/{self.version:010d}-{uuid4().hex[:12]}"
         typed = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()))
-        if table.key:
-            typed = typed.withColumn("key_hash", _key_hash(table))
-        typed.write.parquet(self._root.child(name))
-        return {file.path: file.size_bytes for file in data_files(self._root.files(name))}
+        if not table.partitioned_by:
+            typed.write.parquet(self.root.child(name))
+            return {WHOLE: name}
+        by_date = typed.withColumn("date", _part(table)).hint("rebalance", "date")
+        by_date.write.partitionBy("date").parquet(self.root.child(name))
+        return {sub.removeprefix("date="): f"{name}/{sub}" for sub in self.root.subfolders(name)}
 
 
 class Warehouse:
@@ -203,14 +132,10 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._commits = Folder(spark, self.root.child("commits"))
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The newest snapshot, or the one that an earlier commit made."""
-        name = self._commits.last_name("*.json") if version is None else _commit_name(version)
-        if name is None or version == 0:
-            return Snapshot(self.spark, 0, {table.name: {} for table in STORED_TABLES}, {})
-        state = json.loads(self._commits.read_text(name))
-        files = _renamed(state["files"], self._absolute)
-        return Snapshot(self.spark, state["version"], files, state["progress"])
+    def snapshot(self) -> Snapshot:
+        if name := self._commits.last_name("*.json"):
+            return Snapshot(self.root, **json.loads(self._commits.read_text(name)))
+        return Snapshot(self.root, 0, {table.name: {} for table in STORED_TABLES}, {})
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -220,55 +145,15 @@ class Warehouse:
         """Commit all writes of the block at once, unless it raises or has written nothing."""
         base = self.snapshot()
         with Scratch(self.spark) as scratch:
-            change = Change(base, self.root, scratch)
+            change = Change(base, scratch)
             yield change
-        if (change.files, change.progress) == (base.files, base.progress):
+        if (change.folders, change.progress) == (base.folders, base.progress):
             return
-        files = _renamed(change.files, self._relative)
-        state = {"version": change.version, "files": files, "progress": change.progress}
+        state = {"version": change.version, "folders": change.folders, "progress": change.progress}
         draft = f"_commit-{uuid4().hex}"
-        self.root.write_text(draft, json.dumps(state, indent=1))
-        self._commits.move_in(self.root.child(draft), _commit_name(change.version))
-
-    def unused_files(self) -> list[str]:
-        """Data files that the newest snapshot does not need, for a retention job to remove.
-
-        Ask while no load is running: the files that one has written so far are listed too.
-        """
-        if not self.root.exists("data"):
-            return []
-        used = {path for files in self.snapshot().files.values() for path in files}
-        found = data_files(self.root.files("data", recursive=True))
-        return [file.path for file in found if file.path not in used]
-
-    def _relative(self, path: str) -> str:
-        """Commits name the warehouse's own files from its root, so that it can be moved."""
-        is_own = path.startswith(self.root.child("data/"))
-        return path.removeprefix(self.root.child("")) if is_own else path
-
-    def _absolute(self, path: str) -> str:
-        return self.root.child(path) if path.startswith("data/") else path
-
-
-def _renamed(files: dict[str, FileSizes], rename: Callable[[str], str]) -> dict[str, FileSizes]:
-    return {
-        table: {rename(path): size for path, size in sizes.items()}
-        for table, sizes in files.items()
-    }
-
-
-def _key_hash(table: Table) -> Column:
-    return F.xxhash64(*table.key)
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+        self.root.write_text(draft, json.dumps(state, indent=1, sort_keys=True))
+        self._commits.move_in(self.root.child(draft), f"{change.version:010d}.json")
 
 
-def data_files(files: list[FileInfo]) -> list[FileInfo]:
-    """Leave out the markers and checksums that Spark writes beside the data."""
-    return [
-        file
-        for file in files
-        if not any(part.startswith(("_", ".")) for part in file.file_name.split("/"))
-    ]
+def _part(table: Table) -> Column:
+    return F.coalesce(F.col(table.partitioned_by).cast("string"), F.lit("none"))

@@ -12,14 +12,14 @@ class Table:
         key: The columns that identify a row.
         replaced: The columns that a later arrival of a key overwrites. All others keep the
             values of the first arrival.
-        clustered_by: Rows that are equal in these columns are written to the same files.
+        partitioned_by: A date that never changes for a key. Each has a folder of its own.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     replaced: tuple[str, ...] = ()
-    clustered_by: tuple[str, ...] = ()
+    partitioned_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -61,8 +61,8 @@ DIM_STORES = Table(
     replaced=("store_name", "updated_at"),
 )
 
-# A sale's batch date never changes and most corrections concern recent batches, so clustering
-# by it lets a load leave the files of old batches alone.
+# A sale's batch date never changes and most corrections concern recent batches, so partitioning
+# by it lets a load leave the folders of old batches alone.
 FACT_SALES = Table(
     "fact_sales",
     {
@@ -77,7 +77,7 @@ FACT_SALES = Table(
     },
     key=SALE_KEY,
     replaced=("transaction_time", "amount"),
-    clustered_by=("batch_date",),
+    partitioned_by="batch_date",
 )
 
 BATCH_LOG = Table(
@@ -96,20 +96,18 @@ BATCH_LOG = Table(
 
 STORED_TABLES = (DIM_STORES, FACT_SALES, BATCH_LOG)
 
-# One row per inbox file that a load has consumed. Unlike the load log, it tells a file that is
-# merely not archived yet from a new delivery under an old name.
-CONSUMED_FILES = Table(
-    "consumed_files",
+# The inbox files that are committed but not yet known to be archived; empty between runs that
+# end well. Only while it is listed here is a file with the same content not applied again.
+UNARCHIVED_FILES = Table(
+    "unarchived_files",
     {
         "file_name": "string",
         "size_bytes": "bigint",
         "modified_ms": "bigint",
-        "kind": "string",
-        "total_rows": "bigint",
-        "valid_rows": "bigint",
-        "consumed_at": "timestamp_ntz",
+        "content_hash": "bigint",
+        "archived_as": "string",
     },
-    key=("file_name", "size_bytes", "modified_ms"),
+    key=("file_name", "size_bytes", "modified_ms", "content_hash"),
 )
 
 # The inbox records that a load skipped, as they stood in their files.
