@@ -2,17 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.folders import Folder, Location
-
-# Hadoop's names for the stores that Arrow knows under another.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from tillhouse.sources.folders import Folder, Location, arrow_location
 
 
 def empty_folder(spark: SparkSession, location: Location) -> Folder:
@@ -26,7 +21,7 @@ def empty_folder(spark: SparkSession, location: Location) -> Folder:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for random access: memory-mapped if it is mounted, else by ranged reads."""
-    file_system, path = _locate(uri)
+    file_system, path = arrow_location(uri)
     return file_system.open_input_file(path)
 
 
@@ -36,16 +31,9 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
     A lost or speculative attempt of a task thus never leaves part of a file under the real name.
     """
-    file_system, path = _locate(uri)
+    file_system, path = arrow_location(uri)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(draft, path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(use_mmap=True), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
