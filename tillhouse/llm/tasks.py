@@ -19,6 +19,8 @@ from tillhouse.sources.scratch import Scratch
 
 # The working arrays of a block take some thirty times its size.
 BLOCK_BYTES = 2 << 20
+# A batch on its way to Python is held several times, outside the heap that Spark manages.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -75,7 +77,12 @@ def map_batches(
 
 
 def equip_executors(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once, so that they need not have it installed."""
+    """Send this library's code to the executors, once, so that they need not have it installed.
+
+    Also limits the size of the session's Arrow batches, unless it has a limit of its own.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if (context := spark.sparkContext) in _equipped:
         return
     package = Path(tillhouse.__file__).parent
