@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load has more code generation units than the default 100, and a stream repeats them all.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The facts have a folder per date, and by default Spark starts a task to list each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
