@@ -4,13 +4,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import clock, money
+from tillhouse.operators import Keep
 from tillhouse.operators.aggregates import dated, dated_and_priced, store_days
+from tillhouse.operators.skew import lookup
 
 
-def shared_ids(facts: DataFrame) -> DataFrame:
+def with_repeated_ids(facts: DataFrame, keep: Keep) -> DataFrame:
+    """At least the facts whose transaction id is held more than once.
+
+    Nearly all ids are held once. A count over their hashes rules those out cheaply.
+    """
+    hashed = facts.withColumn("id_hash", F.xxhash64("transaction_id"))
+    repeated = keep(hashed.groupBy("id_hash").count().where("count > 1").select("id_hash"))
+    return lookup(hashed, repeated, ["id_hash"], "left_semi").drop("id_hash")
+
+
+def shared_ids(facts: DataFrame, keep: Keep) -> DataFrame:
     """Transaction ids stored under several stores; ``is_copy`` if the sales look the same."""
     content = F.struct("receipt_token", "transaction_time", "amount")
-    ids = facts.groupBy("transaction_id").agg(
+    candidates = with_repeated_ids(facts, keep)
+    ids = candidates.groupBy("transaction_id").agg(
         F.count("*").alias("store_count"),
         F.min("store_token").alias("first_store"),
         money.total("amount").alias("total_amount"),

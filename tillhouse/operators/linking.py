@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import Keep
+from tillhouse.operators.anomalies import with_repeated_ids
 from tillhouse.operators.components import components
 from tillhouse.operators.skew import lookup
 
@@ -29,14 +30,8 @@ def token_families(facts: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _links(facts: DataFrame, keep: Keep) -> DataFrame:
-    """Link the holders of an id to the smallest of them, which takes one link each, not all pairs.
-
-    Nearly all ids are held once. A count over their hashes rules those out cheaply.
-    """
-    sales = facts.where(F.col("transaction_id") != NIL_ID).select(
-        "transaction_id", "store_token", F.xxhash64("transaction_id").alias("id_hash")
-    )
-    repeated = keep(sales.groupBy("id_hash").count().where("count > 1").select("id_hash"))
-    shared = keep(lookup(sales, repeated, ["id_hash"], "left_semi").drop("id_hash"))
+    """Link the holders of an id to the smallest of them: one link each, not all pairs."""
+    sales = facts.where(F.col("transaction_id") != NIL_ID).select("transaction_id", "store_token")
+    shared = keep(with_repeated_ids(sales, keep))
     anchors = shared.groupBy("transaction_id").agg(F.min("store_token").alias("left"))
     return lookup(shared, anchors, ["transaction_id"]).withColumnRenamed("store_token", "right")

@@ -10,7 +10,7 @@ from tillhouse.operators.validation import SALES_RULES, STORE_RULES
 from tillhouse.plans.workspace import EXPORT_CLOCK
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.folders import Location
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import Scratch, materialize
 from tillhouse.tables import BATCH_LOG, DIM_STORES, FACT_SALES, RAW_STORES
 
 
@@ -52,7 +52,7 @@ def late_arrival_profile(spark: SparkSession, tables: Location) -> DataFrame:
 
 def shared_transaction_ids(spark: SparkSession, tables: Location) -> DataFrame:
     """Transaction ids stored under several stores, which the reports count more than once."""
-    return anomalies.shared_ids(read_table(spark, tables, FACT_SALES))
+    return anomalies.shared_ids(read_table(spark, tables, FACT_SALES), materialize)
 
 
 def double_charged_receipts(spark: SparkSession, tables: Location) -> DataFrame:
