@@ -42,3 +42,12 @@ def test_sites_can_come_from_urls(spark):
     pages = documents(spark, [(url, "Home\n" + url) for url in urls], "url string, text string")
     cleaned = drop_boilerplate(pages, host_of("url"), min_pages=2, count_as="gone")
     assert tuples(cleaned, "url", "gone") == Counter(zip(urls, [1, 1, 0, 0], strict=True))
+
+
+def test_long_pages_that_are_nearly_all_boilerplate(spark):
+    listing = "\n".join(f"entry {n}" for n in range(60_000))
+    rows = [(n, f"top {n}\n{listing}\nentry 7\nend {n}", "mirror") for n in range(5)]
+    cleaned = drop_boilerplate(documents(spark, rows, SCHEMA), count_as="gone")
+    assert tuples(cleaned, "text", "gone") == Counter(
+        (f"top {n}\nend {n}", 60_001) for n in range(5)
+    )

@@ -11,6 +11,8 @@ MAX_RATIO = 0.01
 MIN_PAGES = 5
 
 _BLANKS = " \t\x0b\x0c\r"
+# Dealing a key into buckets costs about this many times as much, per bucket, as comparing it.
+_DEALING_COST = 64
 
 
 def host_of(url: Column | str) -> Column:
@@ -35,21 +37,36 @@ def drop_boilerplate(
     line left; ``count_as`` names a column for the number of lines dropped. A null text counts as
     a page and stays null. Pages with a null host are one site.
     """
-    site, template, lines, keys, found = (
-        spare_name(stem, pages) for stem in ("site", "template", "lines", "keys", "found")
+    site, template, lines, keys, found, kept = (
+        spare_name(stem, pages) for stem in ("site", "template", "lines", "keys", "found", "kept")
     )
     split = pages.withColumns({site: F.xxhash64(host), lines: F.split("text", "\n")})
     split = split.withColumn(keys, F.transform(lines, _line_key))
     templates = _templates(split.select(site, keys).toDF("site", "keys"), max_ratio, min_pages)
-    marked = lookup(split, templates.toDF(site, template), [site], "left").withColumn(
-        found, F.coalesce(F.array_intersect(template, keys), F.array())
+    on_page = F.coalesce(F.array_intersect(template, keys), F.array())
+    # The generator keeps Spark from moving the buckets into the filter, which runs once per line.
+    marked = (
+        lookup(split, templates.toDF(site, template), [site], "left")
+        .withColumn(found, F.explode_outer(F.transform(F.array(on_page), _in_buckets)))
+        .withColumn(kept, F.filter(lines, lambda _, place: ~_holds(found, F.get(keys, place))))
     )
-
-    kept = F.filter(lines, lambda _, place: ~F.array_contains(found, F.get(keys, place)))
     results = {"text": F.array_join(kept, "\n")}
     if count_as:
         results[count_as] = F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0))
-    return marked.withColumns(results).drop(site, template, lines, keys, found)
+    return marked.withColumns(results).drop(site, template, lines, keys, found, kept)
+
+
+def _in_buckets(keys: Column) -> Column:
+    """A hash set. Spark searches arrays and maps from the front, which is slow on a long page."""
+    count = F.floor(F.sqrt(F.size(keys) / _DEALING_COST)) + 1
+    return F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda bucket: F.filter(keys, lambda key: F.pmod(key, count) == bucket),
+    )
+
+
+def _holds(buckets: str, key: Column) -> Column:
+    return F.array_contains(F.get(buckets, F.pmod(key, F.size(buckets)).cast("int")), key)
 
 
 def _line_key(line: Column) -> Column:
