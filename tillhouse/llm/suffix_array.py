@@ -35,8 +35,13 @@ class SuffixArray:
         for matched in range(depth):
             going = going[query[going + matched] != NO_MATCH]
             wanted = query[going + matched]
-            first = self._first_at_least(wanted, matched, low[going], high[going])
-            end = self._first_at_least(wanted + 1, matched, first, high[going])
+            if matched == 0:
+                first, end = self._starting_with(wanted)
+            elif matched == 1:
+                first, end = self._starting_with_pair(query[going], wanted)
+            else:
+                first = self._first_at_least(wanted, matched, low[going], high[going])
+                end = self._first_at_least(wanted + 1, matched, first, high[going])
             occurs = first < end
             going = going[occurs]
             lengths[going], low[going], high[going] = matched + 1, first[occurs], end[occurs]
@@ -65,6 +70,19 @@ class SuffixArray:
         )
         return starts, starts + shifts, lasts + lengths - starts
 
+    def _starting_with(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of the suffixes that start with each symbol."""
+        bounds = bounds_of(np.bincount(self.symbols, minlength=symbols.max(initial=0) + 1))
+        return bounds[symbols], bounds[symbols + 1]
+
+    def _starting_with_pair(
+        self, firsts: np.ndarray, seconds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The same for two symbols. Most searches end here, so they go in order, for the cache."""
+        heads = (self.symbols << 32 | np.roll(self.symbols, -1))[self.order]
+        pairs, which = np.unique(firsts.astype(np.int64) << 32 | seconds, return_inverse=True)
+        return heads.searchsorted(pairs)[which], heads.searchsorted(pairs, "right")[which]
+
     def _first_at_least(
         self, wanted: np.ndarray, offset: int, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
