@@ -19,6 +19,8 @@ from tillhouse.sources.scratch import Scratch
 
 # The working arrays of a block take some thirty times its size.
 BLOCK_BYTES = 2 << 20
+# Work on single texts, unlike tokenizing, gains nothing from words that recur in a large block.
+_COLUMN_BLOCK_BYTES = 1 << 20
 # A batch on its way to Python is held several times, outside the heap that Spark manages.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
@@ -49,7 +51,7 @@ def from_text(
     spark: SparkSession,
     compute: Callable[[pa.Array], pa.Array],
     result_type: str,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = _COLUMN_BLOCK_BYTES,
 ) -> Column:
     """A column that ``compute`` derives from blocks of the ``text`` column, one value per text."""
     equip_executors(spark)
@@ -57,7 +59,7 @@ def from_text(
     @F.arrow_udf(result_type)
     def per_block(texts: pa.Array) -> pa.Array:
         blocks = even_slices(byte_view(texts)[1], block_bytes)
-        return pa.concat_arrays([compute(texts[rows]) for rows in blocks])
+        return pa.concat_arrays(list(_releasing(compute(texts[rows]) for rows in blocks)))
 
     return per_block(whole_text())
 
@@ -70,7 +72,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Batches) -> Batches:
-        for columns in compute(batches):
+        for columns in _releasing(compute(batches)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(typed, schema)
@@ -97,3 +99,10 @@ def equip_executors(spark: SparkSession) -> None:
         folder.write_bytes(name, content.getvalue())
         context.addPyFile(folder.child(name))
     _equipped.add(context)
+
+
+def _releasing[T](results: Iterator[T]) -> Iterator[T]:
+    """Give back the working memory of each result, which Arrow would keep for a worker's life."""
+    for result in results:
+        pa.default_memory_pool().release_unused()
+        yield result
