@@ -22,6 +22,8 @@ _TREES = 200
 _TREE_ROWS = 32
 # Scores lie between 0 and 1. Thresholds are tried at this many even steps.
 _SCORE_STEPS = 10_000
+# The bitmap of labelled ids has this many words of 64 bits, however many labels there are.
+_BITMAP_WORDS = 1 << 16
 # The forest's features: the ratios that hand-written quality rules put limits on.
 _RATIOS = (
     ("word_chars", "n_words"),
@@ -75,9 +77,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
 def drop_low_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns.
 
-    The texts are counted once to fit the model and once to apply it, and so are never shuffled.
+    The labelled texts are counted to fit the model, and then all to apply it. None is shuffled.
     """
-    model = fit_quality_model(_count(docs), labels, fit_rows)
+    model = fit_quality_model(_count(_possibly_labelled(docs, labels)), labels, fit_rows)
 
     # Counting and judging in one function takes one Python worker per task instead of two.
     def is_kept(texts: pa.Array) -> pa.Array:
@@ -104,6 +106,16 @@ def fit_quality_model(
         return QualityModel(forest, _calibrate(labelled, forest))
 
 
+def _possibly_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled rows and some others, by a broadcast bitmap of the hashes of labelled ids."""
+    id_hash = F.xxhash64(F.col("doc_id").try_cast("long"))
+    word, bit = F.pmod(id_hash, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(id_hash, 58).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = labels.groupBy(word.alias("word")).agg(bits.alias("bits"))
+    is_marked = (word == F.col("word")) & (F.bit_get("bits", bit) == 1)
+    return docs.select("doc_id", "text").join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def _count(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", rule_statistics(docs.sparkSession).alias("counts"))
 
