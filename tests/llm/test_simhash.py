@@ -71,6 +71,14 @@ def test_no_link_is_lost_or_invented(spark, configure, distance, tile_rows):
     assert groups_of(prints, links) == plain_groups(prints, distance)
 
 
+def test_a_crowded_anchor_whose_grid_is_estimated(spark):
+    draw = random.Random(0)
+    prints = {draw.getrandbits(21) << 32 | 0x5EED for _ in range(1200)}
+    frame = local_frame(spark, [(bits,) for bits in prints], "fingerprint long")
+    links = near_links(frame, 3, materialize, tile_rows=256).collect()
+    assert groups_of(prints, links) == plain_groups(prints)
+
+
 def test_each_half_has_one_home_among_about_sixteen_anchors(spark):
     prints = spark.range(1000).selectExpr("xxhash64(id) as fingerprint")
     visits = anchor_visits(prints, 3)

@@ -29,6 +29,8 @@ from tillhouse.sources.frames import local_frame
 
 TILE_ROWS = 1024
 
+# A tile's worth of visitors shows as this many in the sample that sizes the grids.
+_SAMPLED_PER_TILE = 32
 _CHECK_BITS = 5
 _CODE_BITS = (1 << _CHECK_BITS) - 1
 _COVERING_RADIUS = 1
@@ -44,8 +46,8 @@ def near_links(
     The values of ``fingerprint`` must be distinct. An anchor emits one link for each member of a
     group that it finds, not the pairs, and a crowded one is compared in tiles by many tasks.
     """
-    visits = anchor_visits(fingerprints, max_distance)
-    tiles = _tile_crowded_anchors(visits, tile_rows, keep)
+    grids = keep(_grids_of_crowded_anchors(fingerprints, max_distance, tile_rows))
+    tiles = _in_tiles(anchor_visits(fingerprints, max_distance), grids)
     grouped = tiles.repartition("anchor", "tile").sortWithinPartitions(*tiles.columns)
     return map_batches(grouped, partial(_link_tiles, max_distance), "left long, right long")
 
@@ -84,13 +86,31 @@ def _syndrome(word: Column) -> Column:
     return sum(parity(check) * (1 << check) for check in range(_CHECK_BITS))
 
 
-def _tile_crowded_anchors(visits: DataFrame, tile_rows: int, keep: Keep) -> DataFrame:
-    """Cut an anchor's comparisons into a grid: its homes by rows, all visitors by columns."""
-    grids = visits.groupBy("anchor").agg(
-        F.greatest(F.ceil(F.count_if("at_home") / tile_rows), F.lit(1)).alias("height"),
-        F.ceil(F.count("*") / tile_rows).alias("width"),
+def _grids_of_crowded_anchors(
+    fingerprints: DataFrame, max_distance: int, tile_rows: int
+) -> DataFrame:
+    """The ``height`` and ``width`` in tiles of each ``anchor`` that needs more than one.
+
+    A grid of any size holds all of an anchor's comparisons, so no link depends on these numbers.
+    Estimating them from a share of the fingerprints saves shuffling all visits a second time.
+    """
+    one_in = max(tile_rows // _SAMPLED_PER_TILE, 1)
+    sample = fingerprints.where(F.hash("fingerprint") % one_in == 0)
+    homes, visitors = F.count_if("at_home") * one_in, F.count("*") * one_in
+    return (
+        anchor_visits(sample, max_distance)
+        .groupBy("anchor")
+        .agg(
+            F.greatest(F.ceil(homes / tile_rows), F.lit(1)).alias("height"),
+            F.ceil(visitors / tile_rows).alias("width"),
+        )
+        .where("width > 1")
     )
-    sized = lookup(visits, keep(grids.where("width > 1")), ["anchor"], "left")
+
+
+def _in_tiles(visits: DataFrame, grids: DataFrame) -> DataFrame:
+    """Cut an anchor's comparisons into a grid: its homes by rows, all visitors by columns."""
+    sized = lookup(visits, grids, ["anchor"], "left")
     height, width, draw = F.col("height"), F.col("width"), F.xxhash64("fingerprint")
     row_start = F.pmod(draw, height) * width
     row_end = row_start + width - 1
