@@ -103,3 +103,10 @@ def test_one_row_of_each_group_stays(spark):
     groups = zip(rows, plain_components(rows), strict=True)
     firsts = {row for row, (doc_id, _, group) in groups if doc_id == group}
     assert tuples(kept, "doc_id", "text") == Counter(firsts)
+
+
+def test_copies_without_an_id_give_way_to_one_with_an_id(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(None, prose("copied"))] * 300 + [(9, prose("copied"))] + [(None, prose("other"))] * 2
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert tuples(kept, "doc_id", "text") == Counter([(9, prose("copied")), (None, prose("other"))])

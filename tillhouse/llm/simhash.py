@@ -76,12 +76,14 @@ def drop_near_duplicates(
     print_ = fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")
     prints = materialize(rows.select(F.struct(*key).alias("identity"), print_))
     groups = _firsts_of_groups(prints, F.col("identity"), max_distance, TILE_ROWS)
-    surplus = lookup(prints, groups, ["fingerprint"]).where("identity != first")
+    later = lookup(prints, groups, ["fingerprint"]).where("identity != first")
+    # Copies without an id share one key, which would send them all to one task of the join.
+    surplus = later.select("identity.*").distinct()
 
     # Spark applies this rank filter on both sides of the shuffle, which the join then reuses.
     copies = F.row_number().over(Window.partitionBy(*key).orderBy("doc_id"))
     distinct = rows.withColumn(copy, copies).where(F.col(copy) == 1)
-    return distinct.join(surplus.select("identity.*"), key, "left_anti").drop(*key, copy)
+    return distinct.join(surplus, key, "left_anti").drop(*key, copy)
 
 
 def _firsts_of_groups(
