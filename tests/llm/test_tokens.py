@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.corpus import documents, library_ids, odd_documents, prose, tuples
 from tillhouse.llm import tokenizing
@@ -22,7 +22,7 @@ from tillhouse.llm.tokenizing import BlockTokenizer
 
 ROWS = [(n * 37 % 101, prose(n, n).title()) for n in range(101)] + odd_documents()
 PARTS = [
-    *" \n\t\r\x0b\x1c\x1f\x85\u00a0\u180e\u2003\u200b\u2028\u3000\ufeff\u0301'.7İΣé漢😀\x00",
+    *" \n\t\r\x0b\x1c\x1f\x85\u00a0\u180e\u2003\u200b\u2028\u3000\ufeff\u0301'.,:;!?7İΣé漢😀\x00",
     *("  ", "the", "s", "'LL", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=20).map("".join)
@@ -66,6 +66,22 @@ def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
     assert_same_ids(BlockTokenizer(text), Tokenizer.from_str(text), ["one\ntwo three", "", "\tx"])
 
 
+@pytest.mark.parametrize("token", ["New York", "e.g."])
+def test_no_cut_goes_through_an_added_token(token):
+    library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    library.add_tokens([token])
+    assert_same_ids(BlockTokenizer(library.to_str()), library, ["cities, e.g. New York."])
+
+
+@pytest.mark.parametrize("pre_tokenizer", [None, pre_tokenizers.WhitespaceSplit()])
+def test_no_cut_goes_where_the_model_may_merge(pre_tokenizer):
+    pieces = ["q", ".", " ", "q.", "q "]
+    vocabulary = {piece: number for number, piece in enumerate(pieces)}
+    library = Tokenizer(models.BPE(vocabulary, [("q", "."), ("q", " ")]))
+    library.pre_tokenizer = pre_tokenizer
+    assert_same_ids(BlockTokenizer(library.to_str()), library, ["q. q q"])
+
+
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4")])
 def test_files_round_trip_in_order(spark, tmp_path, end_id, id_type):
     folder = tmp_path / "odd name %20"

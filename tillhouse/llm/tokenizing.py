@@ -1,8 +1,9 @@
 """Applying a tokenizer of the `tokenizers` library to blocks of texts, each distinct word once.
 
-A text is cut into chunks, each a word with the white space before it. Tokenizers that split at
-white space treat a chunk alike wherever it stands, so the library sees only the chunks that a
-worker has not met lately. That gives the ids of whole texts several times faster.
+A text is cut into chunks: a word with the white space before it, or the punctuation after it.
+Tokenizers that split at these places treat a chunk alike wherever it stands, so the library sees
+only the chunks that a worker has not met lately. That gives the ids of whole texts several times
+faster.
 """
 
 import os
@@ -31,12 +32,17 @@ _LONGEST_REMEMBERED = 40
 # White space beyond ASCII. A tokenizer may fuse it with the blanks after it, so no cut goes there.
 _WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace() or code == 0x180E]
 _WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
+_PUNCTUATION = ".,:;!?"
+_MARK, _ASCII_LETTER = ByteClass(f"[{_PUNCTUATION}]".encode()), ByteClass(rb"[A-Za-z]")
 _PROBE_PARTS = ("the", "É", "7", ".", "'s", " ", "\n", "\N{NO-BREAK SPACE}")
 
 # Two bytes that UTF-8 never uses: one ends a pre-token, the other stands for an added token.
 _END, _ADDED_TOKEN = b"\xff", b"\xfe"
 _IN_PRE_TOKEN = ByteClass(rb"[^\xFF]")
 
+# Finds places to cut in the bytes of a block.
+type _Cut = Callable[[np.ndarray], np.ndarray]
+
 
 class SharedTokenizer:
     """A ``tokenizer.json`` file, read once and broadcast, so that executors need no copy."""
@@ -54,8 +60,8 @@ class SharedTokenizer:
 class BlockTokenizer:
     """Tokenizes as the library does by default, but adds no tokens, truncation or padding.
 
-    A tokenizer that fails on a probe text to give the same ids chunk by chunk is given whole
-    texts instead.
+    A kind of cut is made only if it changes neither the pre-tokens nor the ids of a probe text,
+    which holds every added token. A tokenizer that allows none is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -69,12 +75,12 @@ class BlockTokenizer:
         self._split_at_added = re.compile("|".join(longest_first) or "(?!)").split
 
         parts = product([*_PROBE_PARTS, *added[:1]], repeat=3)
-        self._probe = pa.array(["".join(map("".join, parts))])
+        among_words = (f"the{part}the{part} " for part in [*_PUNCTUATION, *added])
+        self._probe = pa.array(["".join([*among_words, *map("".join, parts)])])
         [self._probe_ids] = self._encode(self._probe.to_pylist())
-        by_chunk = _ChunkMemory(self._encode, cut=True).convert(self._probe)
-        cut = by_chunk[0].as_py() == self._probe_ids
-        self._ids = _ChunkMemory(self._encode, cut)
-        self._pre_tokens = _ChunkMemory(self._pre_tokenize, cut)
+        cuts = list(filter(self._allows, (_word_ends, _marks_after_letters)))
+        self._ids = _ChunkMemory(self._encode, cuts)
+        self._pre_tokens = _ChunkMemory(self._pre_tokenize, cuts)
 
     def largest_id(self) -> int:
         return max(self._library.get_vocab().values())
@@ -104,6 +110,13 @@ class BlockTokenizer:
         pieces = self.count_pieces(self.pre_tokens(self._probe).spellings())
         return pieces.sum() * ID_TYPE.itemsize == len(self._probe_ids)
 
+    def _allows(self, cut: _Cut) -> bool:
+        return all(
+            _ChunkMemory(convert, [cut]).convert(self._probe).to_pylist()
+            == list(convert(self._probe.to_pylist()))
+            for convert in (self._pre_tokenize, self._encode)
+        )
+
     def _encode(self, chunks: list[str]) -> Iterator[bytes]:
         for some in batched(chunks, 1000):
             for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
@@ -127,15 +140,16 @@ _load = lru_cache(maxsize=1)(BlockTokenizer)
 class _ChunkMemory:
     """Turns texts into bytes by converting their chunks, and remembers the recent ones."""
 
-    def __init__(self, convert_chunks: Callable[[list[str]], Iterable[bytes]], cut: bool):
-        self._convert_chunks, self._cut = convert_chunks, cut
+    def __init__(self, convert_chunks: Callable[[list[str]], Iterable[bytes]], cuts: list[_Cut]):
+        self._convert_chunks, self._cuts = convert_chunks, cuts
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def convert(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = byte_view(texts)
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[_word_ends(data)] = self._cut
+        for cut in self._cuts:
+            is_edge[cut(data)] = True
         is_edge[text_bounds] = True
         edges = np.flatnonzero(is_edge)
         ids, distinct = numbered(binary_array(data, edges))
@@ -146,15 +160,17 @@ class _ChunkMemory:
     def _recall(self, chunks: list[str]) -> list[bytes]:
         if len(self._recent) > _GENERATION_CHUNKS:
             self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        absent = [chunk for chunk in chunks if chunk not in recent]
-        unseen = [chunk for chunk in absent if chunk not in older]
-        recent.update((chunk, older.pop(chunk)) for chunk in absent if chunk in older)
-        recent.update(zip(unseen, self._convert_chunks(unseen), strict=True))
-        converted = [recent[chunk] for chunk in chunks]
-        for chunk in unseen:
-            if len(chunk) > _LONGEST_REMEMBERED:
-                del recent[chunk]
+        converted = list(map(self._recent.get, chunks))
+        absent = [place for place, known in enumerate(converted) if known is None]
+        for place in absent:
+            converted[place] = self._older.pop(chunks[place], None)
+        unseen = [place for place in absent if converted[place] is None]
+        results = self._convert_chunks([chunks[place] for place in unseen])
+        for place, result in zip(unseen, results, strict=True):
+            converted[place] = result
+        for place in absent:
+            if len(chunks[place]) <= _LONGEST_REMEMBERED:
+                self._recent[chunks[place]] = converted[place]
         return converted
 
 
@@ -164,3 +180,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
     last_two_bytes = data[ends - 2].astype(np.uint16) << 8 | data[ends - 1]
     return ends[~np.isin(last_two_bytes, _WIDE_SPACE_ENDS, kind="table")]
+
+
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """The places where punctuation follows an ASCII letter."""
+    return np.flatnonzero(_ASCII_LETTER.mask(data[:-1]) & _MARK.mask(data[1:])) + 1
