@@ -10,13 +10,16 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.site import sale_line
-from tests.support import NOW, fact, frame, values, write_tables
+from tests.support import NOW, assert_same_rows, fact, frame, query, values, write_tables
 from tillhouse.operators import sieve
-from tillhouse.plans import loading
+from tillhouse.plans import loading, publishing
 from tillhouse.plans.archive_audit import archived_deliveries
+from tillhouse.plans.sql import statement
+from tillhouse.plans.summaries import DAILY_SALES, keep_summaries
 from tillhouse.plans.workspace import open_warehouse
 from tillhouse.sources.scratch import materialize
-from tillhouse.tables import FACT_SALES, STORED_TABLES
+from tillhouse.streaming.deliveries import read_delivery_stream, stream_deliveries
+from tillhouse.tables import FACT_SALES, RAW_SALES, STORED_TABLES
 
 IDLE_FACTS = 60_000
 # Shuffling as little as the transaction ids of the idle facts, once, would take this many bytes.
@@ -97,3 +100,22 @@ def test_facts_that_lie_in_no_order_are_gathered_by_date(site):
         loading.apply_sales(change, arriving, ["n"], NOW)
     assert len(site.warehouse.read(FACT_SALES).inputFiles()) <= len(days) + 1
     assert sum(amount for (amount,) in site.stored(FACT_SALES, "amount")) == 604
+
+
+def stream_backlogs(site, *tables):
+    """Stream the awkward backlogs in, and return the `traffic`."""
+    streams = []
+    for table in tables:
+        (landing := site.inbox / table.name).mkdir()
+        write_tables(landing, {table: awkward_tables(seed=7)[table]})
+        streams.append(read_delivery_stream(site.spark, landing, table))
+    with traffic(site.spark) as moved:
+        stream_deliveries(site.warehouse, *streams, clock=lambda: NOW).awaitTermination()
+    return moved
+
+
+def test_streamed_daily_figures_shuffle_no_idle_facts(stocked, export):
+    keep_summaries(stocked.warehouse, DAILY_SALES)
+    assert 0 < stream_backlogs(stocked, RAW_SALES).shuffled_bytes < IDLE_ID_BYTES
+    found = publishing.current_daily_sales(stocked.warehouse.snapshot(), NOW)
+    assert_same_rows(found, query(export, statement("daily_sales_after_load")))

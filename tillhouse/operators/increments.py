@@ -34,6 +34,12 @@ def move_store_days(days: DataFrame, movements: DataFrame) -> DataFrame:
     return _net(days.unionByName(movements), ("store_token", "t_date"), "sale_count", "total")
 
 
+def open_store_days(movements: DataFrame) -> DataFrame:
+    """`move_store_days` for movements that are the only row of their store and day."""
+    total = F.when(F.col("priced_count") > 0, F.col("total").cast(money.TOTAL_TYPE))
+    return movements.withColumn("total", total).where("sale_count > 0")
+
+
 def move_daily_figures(figures: DataFrame, signed_days: DataFrame) -> DataFrame:
     """`daily_figures` after `signed` rows of `store_days`."""
     movements = signed_days.selectExpr(

@@ -58,14 +58,18 @@ def with_arrivals(table: Table) -> Table:
     return table.extended(numbers, replaced=("last_arrival_no",))
 
 
+def as_only_arrivals(incoming: DataFrame) -> DataFrame:
+    """Add the columns of `with_arrivals` as they are if no other row has the same key."""
+    number = F.col("arrival_no")
+    return incoming.withColumns({"first_arrival_no": number, "last_arrival_no": number})
+
+
 def upsert_unordered(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     """`upsert` by ``arrival_no`` for portions that may come in any order, or more than once.
 
     ``table`` comes from `with_arrivals`, so a straggler can be placed before or between the
     arrivals that are already merged.
     """
-    number = F.col("arrival_no")
-    numbered = incoming.withColumns({"first_arrival_no": number, "last_arrival_no": number})
-    rows = stored.unionByName(numbered.select(*table.columns))
+    rows = stored.unionByName(as_only_arrivals(incoming).select(*table.columns))
     merged = collapse(rows, table, F.struct("first_arrival_no"), F.struct("last_arrival_no"))
     return merged.select(*table.columns)

@@ -93,7 +93,8 @@ def _daily_sales(days: DataFrame) -> DataFrame:
 
 def _refresh_store_days(change: Change) -> None:
     facts = increments.signed(*change.merged[FACT_SALES.name])
-    change.merge(STORE_DAYS, increments.store_day_movements(facts), increments.move_store_days)
+    movements = increments.store_day_movements(facts)
+    change.merge(STORE_DAYS, movements, increments.move_store_days, increments.open_store_days)
 
 
 def _refresh_daily_sales(change: Change) -> None:

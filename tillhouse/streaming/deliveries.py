@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.file_names import SALES, STORES
 from tillhouse.operators.deliveries import OPEN_BATCH_LOG, accumulate_log, log_entries, row_counts
 from tillhouse.operators.joins import stack
-from tillhouse.operators.merge import upsert_unordered, with_arrivals
+from tillhouse.operators.merge import as_only_arrivals, upsert_unordered, with_arrivals
 from tillhouse.operators.validation import accepted, validate_sales, validate_stores
 from tillhouse.plans import loading
 from tillhouse.session import run_together
@@ -85,7 +85,7 @@ def _merge_stores(change: Change, raw: DataFrame, now: datetime) -> None:
 
 def _merge(change: Change, table: Table, rows: DataFrame) -> None:
     tracked = with_arrivals(table)
-    change.merge(tracked, rows, partial(upsert_unordered, table=tracked))
+    change.merge(tracked, rows, partial(upsert_unordered, table=tracked), as_only_arrivals)
 
 
 def _count_sales(change: Change, raw: DataFrame, now: datetime) -> None:
