@@ -15,11 +15,11 @@ from tillhouse.operators import sieve
 from tillhouse.plans import loading, publishing
 from tillhouse.plans.archive_audit import archived_deliveries
 from tillhouse.plans.sql import statement
-from tillhouse.plans.summaries import DAILY_SALES, keep_summaries
+from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES, keep_summaries
 from tillhouse.plans.workspace import open_warehouse
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.deliveries import read_delivery_stream, stream_deliveries
-from tillhouse.tables import FACT_SALES, RAW_SALES, STORED_TABLES
+from tillhouse.tables import FACT_SALES, RAW_SALES, RAW_STORES, STORED_TABLES
 
 IDLE_FACTS = 60_000
 # Shuffling as little as the transaction ids of the idle facts, once, would take this many bytes.
@@ -119,3 +119,10 @@ def test_streamed_daily_figures_shuffle_no_idle_facts(stocked, export):
     assert 0 < stream_backlogs(stocked, RAW_SALES).shuffled_bytes < IDLE_ID_BYTES
     found = publishing.current_daily_sales(stocked.warehouse.snapshot(), NOW)
     assert_same_rows(found, query(export, statement("daily_sales_after_load")))
+
+
+def test_a_streamed_ranking_shuffles_no_idle_facts(stocked, export):
+    keep_summaries(stocked.warehouse, TOP_STORES)
+    assert 0 < stream_backlogs(stocked, RAW_SALES, RAW_STORES).shuffled_bytes < IDLE_ID_BYTES
+    found = publishing.current_top_stores(stocked.warehouse.snapshot(), NOW)
+    assert_same_rows(found, query(export, statement("top_stores_after_load")))
