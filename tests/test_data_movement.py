@@ -126,3 +126,8 @@ def test_a_streamed_ranking_shuffles_no_idle_facts(stocked, export):
     assert 0 < stream_backlogs(stocked, RAW_SALES, RAW_STORES).shuffled_bytes < IDLE_ID_BYTES
     found = publishing.current_top_stores(stocked.warehouse.snapshot(), NOW)
     assert_same_rows(found, query(export, statement("top_stores_after_load")))
+
+
+def test_streamed_sales_shuffle_no_idle_facts(stocked, export):
+    assert 0 < stream_backlogs(stocked, RAW_SALES).shuffled_bytes < IDLE_ID_BYTES
+    assert_same_rows(stocked.warehouse.read(FACT_SALES), query(export, statement("upsert_sales")))
