@@ -12,7 +12,7 @@ from tests.awkward import awkward_tables
 from tests.site import sale_line
 from tests.support import NOW, assert_same_rows, fact, frame, query, values, write_tables
 from tillhouse.operators import sieve
-from tillhouse.plans import loading, publishing
+from tillhouse.plans import backlog, loading, publishing
 from tillhouse.plans.archive_audit import archived_deliveries
 from tillhouse.plans.sql import statement
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES, keep_summaries
@@ -131,3 +131,10 @@ def test_a_streamed_ranking_shuffles_no_idle_facts(stocked, export):
 def test_streamed_sales_shuffle_no_idle_facts(stocked, export):
     assert 0 < stream_backlogs(stocked, RAW_SALES).shuffled_bytes < IDLE_ID_BYTES
     assert_same_rows(stocked.warehouse.read(FACT_SALES), query(export, statement("upsert_sales")))
+
+
+def test_loading_and_backing_out_shuffle_no_idle_facts(spark, export):
+    with traffic(spark) as moved:
+        found = backlog.back_out_deliveries(spark, export)
+    assert_same_rows(found, query(export, statement("back_out_deliveries")))
+    assert 0 < moved.shuffled_bytes < 2 * IDLE_ID_BYTES

@@ -11,6 +11,7 @@ from tillhouse.operators.aggregates import store_days
 from tillhouse.operators.deliveries import DELIVERY
 from tillhouse.operators.joins import differences, match_keys
 from tillhouse.operators.merge import collapse, upsert
+from tillhouse.operators.sieve import keys_of
 from tillhouse.operators.skew import lookup
 from tillhouse.operators.validation import accepted, validate_sales, validate_stores
 from tillhouse.plans import loading
@@ -141,11 +142,13 @@ def back_out_deliveries(
         if not target.snapshot().folders_of(FACT_SALES):
             open_warehouse(spark, tables, target.root.path, FACT_SALES)
             with loading.load(target) as change:
-                loading.apply_sales(change, rows, _BY_ARRIVAL, now)
+                loading.apply_sales(change, rows, _BY_ARRIVAL, now, is_kept=True)
         withdrawn = history.delivered_between(first_day, last_day)
-        fixes = materialize(history.repairs(read_table(spark, tables, FACT_SALES), rows, withdrawn))
+        affected = keys_of(rows.where(withdrawn), FACT_SALES.key, scratch.keep)
+        facts = affected.likely(read_table(spark, tables, FACT_SALES))
+        fixes = materialize(history.repairs(facts, affected.likely(rows), withdrawn))
     with loading.load(target) as change:
-        change.merge(FACT_SALES, fixes, history.apply_repairs)
+        change.merge(FACT_SALES, fixes, history.apply_repairs, is_kept=True)
     return fixes
 
 
