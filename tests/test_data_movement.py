@@ -2,7 +2,7 @@
 
 import random
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -17,6 +17,7 @@ from tillhouse.plans.archive_audit import archived_deliveries
 from tillhouse.plans.sql import statement
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES, keep_summaries
 from tillhouse.plans.workspace import open_warehouse
+from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.deliveries import read_delivery_stream, stream_deliveries
 from tillhouse.tables import FACT_SALES, RAW_SALES, RAW_STORES, STORED_TABLES
@@ -138,3 +139,24 @@ def test_loading_and_backing_out_shuffle_no_idle_facts(spark, export):
         found = backlog.back_out_deliveries(spark, export)
     assert_same_rows(found, query(export, statement("back_out_deliveries")))
     assert 0 < moved.shuffled_bytes < 2 * IDLE_ID_BYTES
+
+
+def amounts_loaded_at(site, moment):
+    facts = site.warehouse.read(FACT_SALES)
+    return values(facts.where(f"loaded_at = TIMESTAMP_NTZ '{moment}'"), "amount")
+
+
+def test_a_resumed_run_shuffles_no_idle_facts(stocked, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    now = datetime(2026, 1, 1)
+    for day in "12":
+        stocked.deliver(f"sales_2025110{day}.csv", sale_line(1, 1, day))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Inbox, "archive", stop)
+        stocked.loader(files_per_commit=1).drain(now)
+    with traffic(stocked.spark) as moved:
+        stocked.loader().drain(now)
+    assert amounts_loaded_at(stocked, now) == [(2,)] and stocked.pending() == []
+    assert 0 < moved.shuffled_bytes < IDLE_ID_BYTES
