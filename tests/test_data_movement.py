@@ -160,3 +160,10 @@ def test_a_resumed_run_shuffles_no_idle_facts(stocked, monkeypatch):
         stocked.loader().drain(now)
     assert amounts_loaded_at(stocked, now) == [(2,)] and stocked.pending() == []
     assert 0 < moved.shuffled_bytes < IDLE_ID_BYTES
+
+
+def test_refreshing_daily_figures_shuffles_no_idle_facts(spark, export):
+    with traffic(spark) as moved:
+        found = backlog.refresh_daily_sales(spark, export)
+    assert_same_rows(found, query(export, statement("refresh_daily_sales")))
+    assert 0 < moved.shuffled_bytes < IDLE_ID_BYTES
