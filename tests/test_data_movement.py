@@ -20,6 +20,7 @@ from tillhouse.plans.workspace import open_warehouse
 from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.deliveries import read_delivery_stream, stream_deliveries
+from tillhouse.streaming.inbox import InboxWatcher
 from tillhouse.tables import FACT_SALES, RAW_SALES, RAW_STORES, STORED_TABLES
 
 IDLE_FACTS = 60_000
@@ -167,3 +168,13 @@ def test_refreshing_daily_figures_shuffles_no_idle_facts(spark, export):
         found = backlog.refresh_daily_sales(spark, export)
     assert_same_rows(found, query(export, statement("refresh_daily_sales")))
     assert 0 < moved.shuffled_bytes < IDLE_ID_BYTES
+
+
+def test_a_watcher_writes_a_new_sale_as_line_record_and_fact_only(stocked):
+    now, sales, stored = datetime(2026, 1, 1), 5_000, stocked.warehouse.read(FACT_SALES).count()
+    stocked.deliver("sales_new.csv", *(sale_line(1, number) for number in range(sales)))
+    with traffic(stocked.spark) as moved:
+        InboxWatcher(stocked.loader(), clock=lambda: now).drain()
+    assert amounts_loaded_at(stocked, now) == [(1,)] * sales
+    assert moved.written_rows < stored + 4 * sales
+    assert 0 < moved.shuffled_bytes < IDLE_ID_BYTES
