@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
@@ -178,3 +179,12 @@ def test_a_watcher_writes_a_new_sale_as_line_record_and_fact_only(stocked):
     assert amounts_loaded_at(stocked, now) == [(1,)] * sales
     assert moved.written_rows < stored + 4 * sales
     assert 0 < moved.shuffled_bytes < IDLE_ID_BYTES
+
+
+def test_an_upsert_shuffles_no_idle_facts_and_stores_them_compactly(spark, export, tmp_path):
+    with traffic(spark) as moved:
+        found = backlog.upsert_sales(spark, export, tmp_path)
+    assert_same_rows(found, query(export, statement("upsert_sales")))
+    assert 0 < moved.shuffled_bytes < IDLE_ID_BYTES
+    largest = max(tmp_path.rglob("*.parquet"), key=lambda path: path.stat().st_size)
+    assert largest.stat().st_size < 24 * pq.read_metadata(largest).num_rows
