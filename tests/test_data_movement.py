@@ -3,6 +3,7 @@
 import random
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from types import SimpleNamespace
 from uuid import uuid4
 
@@ -14,7 +15,7 @@ from tests.site import sale_line
 from tests.support import NOW, assert_same_rows, fact, frame, query, values, write_tables
 from tillhouse.operators import sieve
 from tillhouse.plans import backlog, loading, publishing
-from tillhouse.plans.archive_audit import archived_deliveries
+from tillhouse.plans.archive_audit import archived_deliveries, audit_archive
 from tillhouse.plans.sql import statement
 from tillhouse.plans.summaries import DAILY_SALES, TOP_STORES, keep_summaries
 from tillhouse.plans.workspace import open_warehouse
@@ -188,3 +189,16 @@ def test_an_upsert_shuffles_no_idle_facts_and_stores_them_compactly(spark, expor
     assert 0 < moved.shuffled_bytes < IDLE_ID_BYTES
     largest = max(tmp_path.rglob("*.parquet"), key=lambda path: path.stat().st_size)
     assert largest.stat().st_size < 24 * pq.read_metadata(largest).num_rows
+
+
+def test_auditing_the_archive_shuffles_only_the_facts_that_it_names(stocked):
+    stocked.deliver("sales_new.csv", sale_line(1, 1, "1"), sale_line(1, 2, "2"))
+    stocked.deliver("misnamed.csv", sale_line(1, 2, "3"), sale_line(1, 3, "4.50"))
+    stocked.loader().drain(NOW)
+    with traffic(stocked.spark) as moved:
+        found = audit_archive(stocked.loader().inbox.history, stocked.warehouse.snapshot())
+        assert values(found, *found.columns) == [
+            ("misnamed.csv", "sales", 1, 0, 1, Decimal("4.50")),
+            ("sales_new.csv", "sales", 0, 2, 0, 0),
+        ]
+    assert 0 < moved.shuffled_bytes < IDLE_FACTS
