@@ -12,7 +12,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.site import sale_line
-from tests.support import NOW, assert_same_rows, fact, frame, query, values, write_tables
+from tests.support import NOW, assert_same_rows, fact, frame, key, query, values, write_tables
 from tillhouse.operators import sieve
 from tillhouse.plans import backlog, loading, publishing
 from tillhouse.plans.archive_audit import archived_deliveries, audit_archive
@@ -23,7 +23,7 @@ from tillhouse.sources.inbox import Inbox
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.deliveries import read_delivery_stream, stream_deliveries
 from tillhouse.streaming.inbox import InboxWatcher
-from tillhouse.tables import FACT_SALES, RAW_SALES, RAW_STORES, STORED_TABLES
+from tillhouse.tables import DIM_STORES, FACT_SALES, RAW_SALES, RAW_STORES, STORED_TABLES
 
 IDLE_FACTS = 60_000
 # Shuffling as little as the transaction ids of the idle facts, once, would take this many bytes.
@@ -51,7 +51,7 @@ def stocked(site, export):
 
 @contextmanager
 def traffic(spark):
-    """After the block, the ``shuffled_bytes`` and ``written_rows`` of its jobs in all threads."""
+    """After the block, what its jobs in all threads have shuffled and written."""
     context, moved = spark.sparkContext, SimpleNamespace()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
 
@@ -67,6 +67,7 @@ def traffic(spark):
     numbers = filter(tracker.getStageInfo, range(first, next_stage()))
     stages = [store.lastStageAttempt(number) for number in numbers]
     moved.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    moved.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     moved.written_rows = sum(stage.outputRecords() for stage in stages)
 
 
@@ -132,6 +133,42 @@ def test_a_streamed_ranking_shuffles_no_idle_facts(stocked, export):
     assert_same_rows(found, query(export, statement("top_stores_after_load")))
 
 
+def stock_store_days(site, facts, stores):
+    """Start the warehouse from facts and numbered stores, with store days but no ranking."""
+    tables = {FACT_SALES: facts, DIM_STORES: [{"store_token": key(store)} for store in stores]}
+    site.output.mkdir()
+    open_warehouse(site.spark, write_tables(site.output, tables), site.warehouse.root.path, *tables)
+    keep_summaries(site.warehouse)
+
+
+def test_ranking_against_a_large_dimension_shuffles_only_the_leading_store_days(site):
+    days = [date(2025, 10, 1) + timedelta(days=number) for number in range(30)]
+    facts = [fact(store, n, str(day), store) for n, day in enumerate(days) for store in range(2001)]
+    stock_store_days(site, facts, range(2000))
+    newcomer = frame(site.spark, RAW_STORES, [{"arrival_no": 1, "store_token": key(2000)}])
+    with traffic(site.spark) as moved:
+        keep_summaries(site.warehouse, TOP_STORES)
+        with loading.load(site.warehouse) as change:
+            loading.apply_stores(change, newcomer, ["arrival_no"], NOW)
+    assert sorted(site.stored(TOP_STORES, "t_date", "rnk", "store_token")) == [
+        (day, rank, key(2001 - rank)) for day in days for rank in range(1, 6)
+    ]
+    assert 0 < moved.shuffled_rows < len(facts)
+
+
+def test_known_stores_are_ranked_however_many_unknown_ones_outsell_them(site):
+    # Stores 0 to 13 are known and tie in pairs. Per day, so many of them outsell all unknown ones.
+    ahead = {None: 2, "2025-11-01": 0, "2025-11-02": 8, "2025-11-03": 10, "2025-11-04": 14}
+    facts = [fact(3, 9, "2025-11-05", None), fact(4, 9, "2025-11-05"), fact(99, 9, "2025-11-05")]
+    for n, (day, count) in enumerate(ahead.items()):
+        facts += [fact(store, n, day, store // 2 + 1000 * (store < count)) for store in range(300)]
+    stock_store_days(site, facts, range(14))
+    keep_summaries(site.warehouse, TOP_STORES)
+    found = publishing.current_top_stores(site.warehouse.snapshot(), NOW)
+    assert found.count() == 10 * len(ahead) + 2
+    assert_same_rows(found, query(site.output, statement("report_top_stores")))
+
+
 def test_streamed_sales_shuffle_no_idle_facts(stocked, export):
     assert 0 < stream_backlogs(stocked, RAW_SALES).shuffled_bytes < IDLE_ID_BYTES
     assert_same_rows(stocked.warehouse.read(FACT_SALES), query(export, statement("upsert_sales")))

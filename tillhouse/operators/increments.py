@@ -4,8 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.operators import aggregates
-from tillhouse.operators.reports import daily_top_stores
+from tillhouse.operators import Keep, aggregates
+from tillhouse.operators.ranking import top_ranks
+from tillhouse.operators.reports import TOP_RANKS, daily_top_stores
+from tillhouse.operators.sieve import keys_of
+from tillhouse.operators.skew import is_small
+
+_STORE_TOTAL = ("store_token", "t_date", "total")
+# So many of a day's highest totals are looked up in a large dimension first. No rank depends on it.
+_LEADING_RANKS = 10 * TOP_RANKS
 
 
 def signed(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -53,20 +60,44 @@ def move_daily_figures(figures: DataFrame, signed_days: DataFrame) -> DataFrame:
     return aggregates.daily_figures(totals)
 
 
+def rank_stored_days(days: DataFrame, stores: DataFrame, keep: Keep) -> DataFrame:
+    """`daily_top_stores` for store days that may be read twice.
+
+    A dimension too large to broadcast meets only the leading totals of each date. The others are
+    shuffled to it only on dates where the known stores among these do not fill all ranks.
+    """
+    if is_small(stores):
+        return daily_top_stores(days, stores)
+    leaders = keep(top_ranks(days.select(*_STORE_TOTAL), ["t_date"], _LEADING_RANKS))
+    best = keep(daily_top_stores(leaders, stores))
+    crowded = leaders.where(F.col("rnk") == _LEADING_RANKS).select("t_date")
+    filled = best.where(F.col("rnk") == TOP_RANKS).select("t_date")
+    is_short = _on_dates(crowded.subtract(filled))
+    settled = best.where(~is_short.eqNullSafe(True))
+    return settled.union(daily_top_stores(days.where(is_short), stores))
+
+
 def rank_again(
-    top: DataFrame, days: DataFrame, moved: DataFrame, old_stores: DataFrame, stores: DataFrame
+    top: DataFrame,
+    days: DataFrame,
+    moved: DataFrame,
+    old_stores: DataFrame,
+    stores: DataFrame,
+    keep: Keep,
 ) -> DataFrame:
     """`daily_top_stores` for the new ``days`` and ``stores``, from the earlier ranking ``top``.
 
-    Only the dates in ``moved`` and those with sales of a newly known store are ranked from all
-    their totals. On the others, nothing but the names can change.
+    Only the dates in ``moved`` and those that may have sales of a newly known store are ranked
+    from all their totals. On the others, nothing but the names can change.
     """
     newcomers = stores.join(old_stores, "store_token", "left_anti")
-    their_days = days.join(newcomers, "store_token", "left_semi")
+    if is_small(stores):
+        their_days = days.join(newcomers, "store_token", "left_semi")
+    else:
+        their_days = keys_of(newcomers, ["store_token"], keep).likely(days)
     is_open = _on_dates(moved.select("t_date").union(their_days.select("t_date")))
-    columns = ("store_token", "t_date", "total")
-    holders = top.where(~is_open.eqNullSafe(True)).select(*columns)
-    return daily_top_stores(days.where(is_open).select(*columns).union(holders), stores)
+    holders = top.where(~is_open.eqNullSafe(True)).select(*_STORE_TOTAL)
+    return rank_stored_days(days.where(is_open).select(*_STORE_TOTAL).union(holders), stores, keep)
 
 
 def _net(rows: DataFrame, key: tuple[str, ...], count: str, total: str) -> DataFrame:

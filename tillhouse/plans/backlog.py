@@ -210,8 +210,8 @@ def refresh_top_stores(
     changes = increments.signed(known, upsert(known, sales, FACT_SALES, _BY_ARRIVAL))
     movements = keep(increments.store_day_movements(changes))
     new_days = increments.move_store_days(days, movements)
-    before = keep(reports.daily_top_stores(days, stores))
-    after = increments.rank_again(before, new_days, movements, stores, new_stores)
+    before = keep(increments.rank_stored_days(days, stores, keep))
+    after = increments.rank_again(before, new_days, movements, stores, new_stores, keep)
     shown = {"rnk": "rnk", "total": "total", "store_name": "name"}
     return differences(before, after, ["t_date", "store_token"], list(shown)).select(
         "t_date",

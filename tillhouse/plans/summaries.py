@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import aggregates, increments
-from tillhouse.operators.reports import daily_top_stores
 from tillhouse.sources.warehouse import Change, Warehouse
 from tillhouse.tables import DIM_STORES, FACT_SALES, Table
 
@@ -80,15 +79,24 @@ class _Summary:
 
     table: Table
     sources: tuple[Table, ...]
-    build: Callable[..., DataFrame]
+    build: Callable[[Change], DataFrame]
     refresh: Callable[[Change], None]
 
     def rebuild(self, change: Change) -> None:
-        change.replace(self.table, self.build(*map(change.read, self.sources)))
+        change.replace(self.table, self.build(change))
 
 
-def _daily_sales(days: DataFrame) -> DataFrame:
-    return aggregates.daily_figures(aggregates.daily_totals(days))
+def _store_days(change: Change) -> DataFrame:
+    return aggregates.store_days(change.read(FACT_SALES))
+
+
+def _daily_sales(change: Change) -> DataFrame:
+    return aggregates.daily_figures(aggregates.daily_totals(change.read(STORE_DAYS)))
+
+
+def _top_stores(change: Change) -> DataFrame:
+    days, stores = change.read(STORE_DAYS), change.read(DIM_STORES)
+    return increments.rank_stored_days(days, stores, change.scratch.keep)
 
 
 def _refresh_store_days(change: Change) -> None:
@@ -106,11 +114,12 @@ def _refresh_top_stores(change: Change) -> None:
     days, merged = change.read(STORE_DAYS), change.merged.get(STORE_DAYS.name)
     moved = increments.signed(*merged) if merged else days.limit(0)
     stores = change.base.read(DIM_STORES), change.read(DIM_STORES)
-    change.replace(TOP_STORES, increments.rank_again(change.read(TOP_STORES), days, moved, *stores))
+    top = increments.rank_again(change.read(TOP_STORES), days, moved, *stores, change.scratch.keep)
+    change.replace(TOP_STORES, top)
 
 
 _SUMMARIES = (
-    _Summary(STORE_DAYS, (FACT_SALES,), aggregates.store_days, _refresh_store_days),
+    _Summary(STORE_DAYS, (FACT_SALES,), _store_days, _refresh_store_days),
     _Summary(DAILY_SALES, (STORE_DAYS,), _daily_sales, _refresh_daily_sales),
-    _Summary(TOP_STORES, (STORE_DAYS, DIM_STORES), daily_top_stores, _refresh_top_stores),
+    _Summary(TOP_STORES, (STORE_DAYS, DIM_STORES), _top_stores, _refresh_top_stores),
 )
